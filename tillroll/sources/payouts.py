@@ -69,7 +69,7 @@ def judge_node(nodes: DataFrame) -> DataFrame:
     amounts = [to_money(_field(node, path)["amount"]).alias(name) for name, path in AMOUNT_COLUMNS]
     typed = nodes.select(
         node["legacyResourceId"].alias("payout_id"), node["id"].alias("graphql_id"),
-        "shop_id", "landed_at", "response_id",
+        "shop_id", "landed_at", "response_id", "position",
         to_instant(node["issuedAt"]).alias("issued_ts"),
         node["status"].alias("status"), node["transactionType"].alias("transaction_type"),
         *amounts,
@@ -82,11 +82,14 @@ def judge_node(nodes: DataFrame) -> DataFrame:
 
 
 def latest_payouts(payout_responses: DataFrame) -> DataFrame:
-    """Newest node of every payout id (by landing time, then response id), judged."""
-    nodes = payout_nodes(payout_responses).withColumn("_pid", F.col("node.legacyResourceId"))
-    newest = latest(nodes, ["_pid"], [F.col("landed_at").desc(), F.col("response_id").desc(),
-                                      F.col("position").asc()])
-    return judge_node(newest)
+    """Newest node of every payout id (by landing time, then response id), judged.
+
+    Nodes are typed into flat columns first, so the de-duplication shuffles
+    only the fields the record needs.
+    """
+    judged = judge_node(payout_nodes(payout_responses))
+    return latest(judged, ["payout_id"], [F.col("landed_at").desc(), F.col("response_id").desc(),
+                                          F.col("position").asc()])
 
 
 PAYOUT_COLUMNS = ["payout_id", "graphql_id", "shop_id", "issued_ts", "status", "transaction_type",
