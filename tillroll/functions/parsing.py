@@ -83,11 +83,32 @@ def half_up(value: Column, scale: int, type_: str | None = None) -> Column:
     return F.round(value, scale).cast(type_ or f"decimal(18,{scale})")
 
 
-def ratio(numerator: Column, denominator: Column, scale: int = 2, times: int = 1) -> Column:
-    """numerator / denominator × times, rounded half-up; 0 unless the denominator is > 0."""
-    num = numerator.cast("decimal(38,10)") * F.lit(times)
-    den = denominator.cast("decimal(38,10)")
-    return F.when(denominator > 0, half_up(num / den, scale)).otherwise(F.lit(0).cast(f"decimal(18,{scale})"))
+def ratio(numerator: Column, denominator: Column, scale: int = 2, times: int = 1,
+          numerator_scale: int = 2, denominator_scale: int = 2) -> Column:
+    """numerator ÷ denominator × times, rounded half-up to ``scale`` places; 0 unless the denominator is > 0.
+
+    Both sides are exact decimals with the given scales (0 for counts). The
+    quotient is taken on whole numbers, so no intermediate rounding occurs.
+    """
+    a = (numerator * F.lit(10 ** numerator_scale)).cast("decimal(38,0)") \
+        * F.lit(10 ** (denominator_scale + scale) * times).cast("decimal(38,0)")
+    b = (denominator * F.lit(10 ** denominator_scale)).cast("decimal(38,0)") \
+        * F.lit(10 ** numerator_scale).cast("decimal(38,0)")
+    q = exact_half_up(a, b)
+    value = (q.cast(f"decimal(38,{scale})") / F.lit(10 ** scale)).cast(f"decimal(18,{scale})")
+    return F.when(denominator > 0, value).otherwise(F.lit(0).cast(f"decimal(18,{scale})"))
+
+
+def exact_half_up(a: Column, b: Column) -> Column:
+    """Whole-number a ÷ b (b > 0) rounded half away from zero, computed exactly."""
+    twice = F.abs(a) * 2 + b
+    quotient = _int_div(twice, b * 2)
+    return F.signum(a).cast("decimal(38,0)") * quotient
+
+
+def _int_div(x: Column, y: Column) -> Column:
+    """Exact integral division of non-negative whole decimals."""
+    return ((x - F.pmod(x, y)) / y).cast("decimal(38,0)")
 
 
 def money_sum(c) -> Column:

@@ -72,7 +72,7 @@ def _sales_columns() -> list[Column]:
     sales = F.coalesce(F.col("sales"), F.lit(0)).cast(MONEY)
     orders = F.coalesce(F.col("orders"), F.lit(0)).cast("bigint")
     return [sales.alias("shopify_sales"), orders.alias("shopify_orders"),
-            ratio(sales, orders).alias("shopify_aov"),
+            ratio(sales, orders, denominator_scale=0).alias("shopify_aov"),
             F.coalesce(F.col("shipping"), F.lit(0)).cast(MONEY).alias("shopify_shipping")]
 
 
@@ -134,7 +134,7 @@ def _ad_columns() -> list[Column]:
     zero = F.lit(0).cast(MONEY)
     has = F.col("spend").isNotNull()
     roas = F.when((F.col("purchase_value") > 0) & (F.col("spend") > 0),
-                  half_up(F.col("purchase_value").cast("decimal(38,10)") / F.col("spend"), 2))
+                  ratio(F.col("purchase_value"), F.col("spend")))
     return [F.coalesce("spend", zero).alias("meta_ad_spend"),
             F.coalesce("impressions", F.lit(0).cast("bigint")).alias("meta_impressions"),
             F.coalesce("clicks", F.lit(0).cast("bigint")).alias("meta_clicks"),
@@ -252,15 +252,19 @@ def validate_daily_sales(shop_orders: DataFrame, shops: DataFrame, start=None, e
 
 
 def with_profit(df: DataFrame) -> DataFrame:
-    """Ad spend in USD and profit in USD and EUR; rounded only at the end."""
+    """Ad spend in USD and profit in USD and EUR, each rounded half-up once at the end.
+
+    With rate r > 0: spend_usd = spend / r and profit_eur = (sales - cogs) * r - spend,
+    which is exact, and profit_usd = profit_eur / r; with no rate nothing is converted.
+    """
     r = F.col("exchange_rate")
-    spend = F.col("meta_ad_spend").cast("decimal(30,10)")
-    spend_usd = F.when(r > 0, spend / r).otherwise(spend)
-    profit_usd = F.col("shopify_sales") - spend_usd - F.col("printify_cogs")
-    profit_eur = F.when(r > 0, profit_usd * r).otherwise(profit_usd)
-    return (df.withColumn("meta_ad_spend_usd", half_up(spend_usd, 2))
-            .withColumn("profit_usd", half_up(profit_usd, 2))
-            .withColumn("profit_eur", half_up(profit_eur, 2)))
+    spend, sales, cogs = F.col("meta_ad_spend"), F.col("shopify_sales"), F.col("printify_cogs")
+    profit_eur_exact = (sales - cogs) * r - spend  # scale 8: cents times rate micro-units
+    unconverted = (sales - spend - cogs).cast(MONEY)
+    return (df.withColumn("meta_ad_spend_usd", F.when(r > 0, ratio(spend, r, 2, 1, 2, 6)).otherwise(spend))
+            .withColumn("profit_usd", F.when(r > 0, ratio(profit_eur_exact, r, 2, 1, 8, 6)).otherwise(unconverted))
+            .withColumn("profit_eur", F.when(r > 0, ratio(profit_eur_exact, F.lit(1), 2, 1, 8, 0))
+                        .otherwise(unconverted)))
 
 
 def join_daily_sources(shop_orders, ad_insights, production_orders, shops, fx_rates, start=None, end=None):

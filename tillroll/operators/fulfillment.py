@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.lookups import (CATEGORY_KEYWORDS, DOMESTIC_COUNTRIES,
                                         OTHER_CATEGORY, PROVIDER_NAMES, lookup)
-from tillroll.functions.parsing import MONEY, half_up, nonempty, ratio, strip_ws, written_date
+from tillroll.functions.parsing import MONEY, nonempty, ratio, strip_ws, written_date
 from tillroll.operators.orders import in_range
 from tillroll.sources.production import cents, valid_production
 
@@ -35,7 +35,7 @@ def with_margins(orders: DataFrame) -> DataFrame:
             .withColumn("net_profit", (F.col("total_revenue") - F.col("total_cogs")).cast(MONEY))
             .withColumn("gross_margin", ratio(F.col("gross_profit"), F.col("total_revenue"), 1, 100))
             .withColumn("net_margin", ratio(F.col("net_profit"), F.col("total_revenue"), 1, 100))
-            .withColumn("average_item_cost", ratio(F.col("product_cogs"), lines)))
+            .withColumn("average_item_cost", ratio(F.col("product_cogs"), lines, denominator_scale=0)))
 
 
 MARGIN_COLUMNS = ["total_revenue", "product_cogs", "shipping_cogs", "tax_amount", "total_cogs", "gross_profit",
@@ -46,24 +46,30 @@ def fulfillment_margins(production_orders: DataFrame) -> DataFrame:
     return with_margins(valid_production(production_orders)).select("production_id", *MARGIN_COLUMNS)
 
 
-def lead_hours(created: Column, sent: Column) -> Column:
-    """Exact hours between two instants as a decimal; null when either is null."""
-    return (F.unix_micros(sent) - F.unix_micros(created)).cast("decimal(38,6)") / F.lit(3_600_000_000)
+MICROS_PER_HOUR = 3_600_000_000
 
 
-def speed_rating(hours: Column, fast_up_to: int = 24, average_up_to: int = 72) -> Column:
-    return (F.when(hours.isNull(), "unknown").when(hours <= fast_up_to, "fast")
-            .when(hours <= average_up_to, "average").otherwise("slow"))
+def lead_micros(created: Column, sent: Column) -> Column:
+    """Microseconds from creation to production; null when either instant is missing."""
+    return F.unix_micros(sent) - F.unix_micros(created)
+
+
+def speed_rating(micros: Column, fast_up_to_hours: int = 24, average_up_to_hours: int = 72) -> Column:
+    """Rating on the exact (unrounded) lead time."""
+    return (F.when(micros.isNull(), "unknown").when(micros <= fast_up_to_hours * MICROS_PER_HOUR, "fast")
+            .when(micros <= average_up_to_hours * MICROS_PER_HOUR, "average").otherwise("slow"))
 
 
 def with_lead_time(orders: DataFrame) -> DataFrame:
-    hours = lead_hours(F.col("created_ts"), F.col("sent_ts"))
+    micros = lead_micros(F.col("created_ts"), F.col("sent_ts"))
     sent = F.col("sent_to_production_at")
-    return (orders.withColumn("lead_hours", hours)
-            .withColumn("lead_time_hours", half_up(F.col("lead_hours"), 1))
-            .withColumn("provider_performance", speed_rating(F.col("lead_hours")))
+    return (orders.withColumn("_lead_micros", micros)
+            .withColumn("lead_hours", F.col("_lead_micros").cast("double") / MICROS_PER_HOUR)
+            .withColumn("lead_time_hours", ratio(F.col("_lead_micros"), F.lit(MICROS_PER_HOUR), 1, 1, 0, 0))
+            .withColumn("provider_performance", speed_rating(F.col("_lead_micros")))
             .withColumn("processing_status",
-                        F.when(sent.isNotNull() & (sent != ""), "complete").otherwise("pending")))
+                        F.when(sent.isNotNull() & (sent != ""), "complete").otherwise("pending"))
+            .drop("_lead_micros"))
 
 
 def production_lead_time(production_orders: DataFrame) -> DataFrame:

@@ -242,4 +242,4 @@ def daily_order_summary(shop_orders: DataFrame, start=None, end=None) -> DataFra
     orders = in_range(financial_orders(shop_orders), "day", start, end)
     agg = orders.groupBy("shop_id", "day").agg(F.count("*").alias("orders"),
                                                F.sum("total_revenue").cast(MONEY).alias("total_revenue"))
-    return agg.withColumn("average_order_value", ratio(F.col("total_revenue"), F.col("orders")))
+    return agg.withColumn("average_order_value", ratio(F.col("total_revenue"), F.col("orders"), denominator_scale=0))
