@@ -1,0 +1,88 @@
+"""Per-key state functions for ``applyInPandasWithState``.
+
+Each key keeps only the newest landing it has seen; when a newer landing
+arrives, the function emits a signed retraction of the old contribution and
+the new one, so downstream sums stay exact under superseding and removal.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+
+
+def latest_version_deltas(value_columns: list[str], group_columns: list[str]):
+    """State function: newest landing per key, emitting (-old, +new) contributions.
+
+    Input rows carry ``landed_us`` (landing time, µs), ``contributes`` and the
+    group and value columns. State is one tuple: landed time, contributes,
+    group values, value values. Older or equal landings than the state's are
+    ignored, so late rows of any age are safe.
+    """
+    out_columns = ["sign", *group_columns, *value_columns]
+
+    def fn(key, frames: Iterator[pd.DataFrame], state):
+        batch = pd.concat(list(frames), ignore_index=True)
+        newest = batch.loc[batch["landed_us"].idxmax()]
+        old = state.get if state.exists else None
+        if old is not None and int(old[0]) >= int(newest["landed_us"]):
+            return
+        rows = []
+        width = len(group_columns)
+        if old is not None and bool(old[1]):
+            groups, values = list(old[2:2 + width]), list(old[2 + width:])
+            rows.append([-1, *groups, *[-int(v) for v in values]])
+        contributes = bool(newest["contributes"])
+        groups = [None if pd.isna(newest[c]) else int(newest[c]) for c in group_columns]
+        values = [0 if pd.isna(newest[c]) else int(newest[c]) for c in value_columns]
+        if contributes:
+            rows.append([1, *groups, *values])
+        state.update((int(newest["landed_us"]), contributes, *groups, *values))
+        if rows:
+            yield pd.DataFrame(rows, columns=out_columns)
+
+    return fn
+
+
+def customer_day_label_deltas():
+    """State function per (shop, customer): per-day counts of valid and counted orders.
+
+    Emits changes to (day, new, returning): a customer is new on their first
+    valid day and returning on later days on which they have a counted order.
+    State size is bounded by the customer's distinct order days. Built as a
+    closure so it ships to the workers with the job.
+    """
+
+    def labels(table):
+        valid_days = [d for d, (v, _) in table.items() if v > 0]
+        if not valid_days:
+            return {}
+        first = min(valid_days)
+        return {d: ("new" if d == first else "returning") for d, (_, c) in table.items() if c > 0}
+
+    def fn(key, frames: Iterator[pd.DataFrame], state):
+        shop_id, customer_id = key
+        batch = pd.concat(list(frames), ignore_index=True)
+        days: dict[int, list[int]] = {}
+        if state.exists:
+            stored_days, stored_valid, stored_counted = state.get
+            days = {int(d): [int(v), int(c)] for d, v, c in zip(stored_days, stored_valid, stored_counted)}
+        before = labels(days)
+        for row in batch.itertuples(index=False):
+            entry = days.setdefault(int(row.day), [0, 0])
+            entry[0] += int(row.valid)
+            entry[1] += int(row.counted)
+        days = {d: vc for d, vc in days.items() if vc[0] != 0 or vc[1] != 0}
+        after = labels(days)
+        changes: dict[int, list[int]] = {}
+        for table, sign in ((before, -1), (after, 1)):
+            for d, label in table.items():
+                delta = changes.setdefault(d, [0, 0])
+                delta[0 if label == "new" else 1] += sign
+        state.update((list(days.keys()), [v for v, _ in days.values()], [c for _, c in days.values()]))
+        rows = [(shop_id, d, n, r) for d, (n, r) in changes.items() if n or r]
+        if rows:
+            yield pd.DataFrame(rows, columns=["shop_id", "day", "new_customers", "returning_customers"])
+
+    return fn
