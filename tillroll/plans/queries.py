@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import analytics, daily, fulfillment, identity, kpi_store, orders, pages, payouts, quality
+from tillroll.operators import analytics, daily, forecast, fulfillment, identity, kpi_store, orders, pages, payouts
+from tillroll.operators import propensity, quality
 from tillroll.operators import stores, traffic
 from tillroll.session import apply_settings, new_run_dir, shared_dir
 from tillroll.sources import ads, catalog, fx, production, shop_orders as shop_order_source
@@ -442,3 +443,19 @@ def customer_identity_graph(spark, folder):
 def quarantine_summary(spark, folder):
     t = _tables(spark, folder)
     return quality.quarantine_summary(t.shop_orders, t.production_orders, t.ad_insights, t.payout_responses)
+
+
+# ---------------------------------------------------------------- models
+
+def daily_sales_forecast(spark, folder, horizon: int = 28):
+    """Next ``horizon`` days of sales and orders per shop, from the daily sales history."""
+    return forecast.seasonal_forecast(daily_sales(spark, folder), horizon)
+
+
+def repeat_purchase_propensity(spark, folder, window: int = 90):
+    """Each shop customer's probability of ordering again within ``window`` days of the last order day."""
+    t = _tables(spark, folder)
+    history = orders.with_attributes(orders.financial_orders(t.shop_orders)).filter(F.col("customer_id").isNotNull())
+    end_day = history.agg(F.max("day")).first()[0]
+    scored, _ = propensity.fit_and_score(history, end_day, window)
+    return scored
