@@ -22,46 +22,75 @@ ACC = "decimal(38,2)"
 RATE = "decimal(18,6)"
 
 
+# ---------------------------------------------------------------- orders per shop day
+
+def _refunds_total() -> Column:
+    """Σ refunds[].refund_line_items[].subtotal of one order (null or bad subtotals count 0)."""
+    return F.aggregate(
+        "refunds", F.lit(0).cast(ACC),
+        lambda acc, r: (acc + F.aggregate(r["refund_line_items"], F.lit(0).cast(ACC),
+                                          lambda a, li: (a + F.coalesce(to_money(li["subtotal"]), F.lit(0))).cast(ACC))
+                        ).cast(ACC))
+
+
+def order_days(shop_orders: DataFrame) -> DataFrame:
+    """One row per shop and business day with at least one valid order, built in a single pass.
+
+    Valid orders are reduced to (shop, customer, day) groups, so a frequent
+    customer or the guests of a shop add at most one row per day; each
+    customer's first day comes from a window over those groups, and a final
+    aggregation yields per day: valid orders, the money sums of orders whose
+    shipping prices parse (the counted orders), and new and returning
+    customers. The result is written once to the shared checkpoint folder, as
+    the day spine and the KPI joins both read it.
+    """
+    orders = with_financials(valid_orders(shop_orders))
+    counted = F.col("shipping_ok")
+
+    def counted_sum(c):
+        return F.sum(F.when(counted, c))
+
+    fee = F.col("total") * F.lit(0.029).cast("decimal(4,3)") + F.lit(0.30).cast("decimal(3,2)")
+    groups = orders.groupBy("shop_id", "customer_id", "day").agg(
+        F.count("*").alias("valid_orders"),
+        F.count_if(counted).alias("orders"),
+        counted_sum(F.col("subtotal")).alias("sales"),
+        counted_sum(F.col("shipping_cost")).alias("shipping"),
+        counted_sum(F.col("discount_amount")).alias("discounts"),
+        counted_sum(_refunds_total()).alias("refunds"),
+        counted_sum(fee).alias("fees"),
+        counted_sum(F.col("total")).alias("total_revenue"))
+    first = F.min("day").over(Window.partitionBy("shop_id", "customer_id"))
+    member = F.col("customer_id").isNotNull() & (F.col("orders") > 0)
+    days = groups.withColumn("first_day", first).groupBy("shop_id", "day").agg(
+        F.sum("valid_orders").alias("valid_orders"), F.sum("orders").alias("orders"),
+        F.sum("sales").alias("sales"), F.sum("shipping").alias("shipping"),
+        F.sum("discounts").alias("discounts"), F.sum("refunds").alias("refunds"), F.sum("fees").alias("fees"),
+        F.sum("total_revenue").alias("total_revenue"),
+        F.count_if(member & (F.col("first_day") == F.col("day"))).alias("new_customers"),
+        F.count_if(member & (F.col("first_day") < F.col("day"))).alias("returning_customers"))
+    return days.checkpoint(eager=True)
+
+
 # ---------------------------------------------------------------- day spine
 
-def shop_days(shops: DataFrame, valid: DataFrame, start=None, end=None) -> DataFrame:
+def shop_days(shops: DataFrame, days: DataFrame, start=None, end=None) -> DataFrame:
     """Every shop with every date from max(start, opened_on) to end.
 
     Open bounds default to the earliest and latest business day of any valid
-    order; that is a one-row global aggregate attached to the shop list.
+    order, read from ``days`` (the per-day order table): a one-row global
+    aggregate attached to the shop list by a one-row broadcast.
     """
     if start is None or end is None:
-        bounds = valid.agg(F.min("day").alias("_lo"), F.max("day").alias("_hi"), F.lit(1).alias("_one"))
-        # The bounds are a single row, so this equi-join broadcasts exactly one row.
+        bounds = days.agg(F.min("day").alias("_lo"), F.max("day").alias("_hi"), F.lit(1).alias("_one"))
         frame = shops.withColumn("_one", F.lit(1)).join(F.broadcast(bounds), "_one").drop("_one")
     else:
         frame = shops.withColumn("_lo", F.lit(None).cast("date")).withColumn("_hi", F.lit(None).cast("date"))
     lo = F.lit(start).cast("date") if start is not None else F.col("_lo")
     hi = F.lit(end).cast("date") if end is not None else F.col("_hi")
     first = F.greatest(lo, F.col("opened_on"))
-    days = F.when(first <= hi, F.sequence(first, hi)).otherwise(F.array().cast("array<date>"))
-    return frame.select("shop_id", F.explode(days).alias("day"))
-
-
-# ---------------------------------------------------------------- per-order day totals
-
-def order_day_totals(orders: DataFrame) -> DataFrame:
-    """One row per shop and business day over orders with money columns (partial aggregation)."""
-    refunds = F.aggregate(
-        "refunds", F.lit(0).cast(ACC),
-        lambda acc, r: (acc + F.aggregate(r["refund_line_items"], F.lit(0).cast(ACC),
-                                          lambda a, li: (a + F.coalesce(to_money(li["subtotal"]), F.lit(0))).cast(ACC))
-                        ).cast(ACC))
-    fee = F.col("total") * F.lit(0.029).cast("decimal(4,3)") + F.lit(0.30).cast("decimal(3,2)")
-    return orders.groupBy("shop_id", "day").agg(
-        F.sum("subtotal").alias("sales"),
-        F.count("*").alias("orders"),
-        F.sum("shipping_cost").alias("shipping"),
-        F.sum("discount_amount").alias("discounts"),
-        F.sum(refunds).alias("refunds"),
-        F.sum(fee).alias("fees"),
-        F.sum("total").alias("total_revenue"),
-    )
+    span = F.when(first <= hi, F.sequence(first, hi)).otherwise(F.array().cast("array<date>"))
+    return frame.select("shop_id", F.explode(span).alias("day"))
 
 
 def _fill(spine: DataFrame, totals: DataFrame) -> DataFrame:
@@ -84,48 +113,26 @@ def _deduction_columns() -> list[Column]:
             half_up(F.coalesce(F.col("fees"), F.lit(0)), 2).alias("shopify_fees")]
 
 
-def daily_sales(shop_orders: DataFrame, shops: DataFrame, start=None, end=None) -> DataFrame:
-    valid = valid_orders(shop_orders)
-    spine = shop_days(shops, valid, start, end)
-    totals = order_day_totals(with_financials(valid).filter("shipping_ok"))
-    return _fill(spine, totals).select("shop_id", "day", *_sales_columns())
+def _customer_columns() -> list[Column]:
+    return [F.coalesce("new_customers", F.lit(0)).cast("bigint").alias("new_customers"),
+            F.coalesce("returning_customers", F.lit(0)).cast("bigint").alias("returning_customers")]
 
 
-def daily_deductions(shop_orders: DataFrame, shops: DataFrame, start=None, end=None) -> DataFrame:
-    valid = valid_orders(shop_orders)
-    spine = shop_days(shops, valid, start, end)
-    totals = order_day_totals(with_financials(valid).filter("shipping_ok"))
-    return _fill(spine, totals).select("shop_id", "day", *_deduction_columns())
+def _filled_days(shop_orders: DataFrame, shops: DataFrame, start, end) -> DataFrame:
+    days = order_days(shop_orders)
+    return _fill(shop_days(shops, days, start, end), days)
 
 
-# ---------------------------------------------------------------- new and returning customers
+def daily_sales(shop_orders: DataFrame, shops: DataFrame, start=None, end=None) -> DataFrame:
+    return _filled_days(shop_orders, shops, start, end).select("shop_id", "day", *_sales_columns())
 
-def customer_day_counts(valid: DataFrame) -> DataFrame:
-    """New and returning customers per shop and day.
 
-    A customer is returning on a day when the shop has a valid order of theirs
-    before that business day began, i.e. their first business day is earlier.
-    History is every valid order; days are counted from orders whose money
-    columns parse. Only distinct (shop, customer, day) rows are shuffled by
-    customer, so a frequent customer adds at most one row per day.
-    """
-    customer_days = (with_financials(valid).filter(F.col("customer_id").isNotNull())
-                     .groupBy("shop_id", "customer_id", "day")
-                     .agg(F.max(F.col("shipping_ok").cast("int")).alias("counted")))
-    first = F.min("day").over(Window.partitionBy("shop_id", "customer_id"))
-    labelled = customer_days.withColumn("first_day", first).filter("counted = 1")
-    return labelled.groupBy("shop_id", "day").agg(
-        F.count_if(F.col("first_day") == F.col("day")).alias("new_customers"),
-        F.count_if(F.col("first_day") < F.col("day")).alias("returning_customers"))
+def daily_deductions(shop_orders: DataFrame, shops: DataFrame, start=None, end=None) -> DataFrame:
+    return _filled_days(shop_orders, shops, start, end).select("shop_id", "day", *_deduction_columns())
 
 
 def daily_new_returning(shop_orders: DataFrame, shops: DataFrame, start=None, end=None) -> DataFrame:
-    valid = valid_orders(shop_orders)
-    spine = shop_days(shops, valid, start, end)
-    return _fill(spine, customer_day_counts(valid)).select(
-        "shop_id", "day",
-        F.coalesce("new_customers", F.lit(0)).cast("bigint").alias("new_customers"),
-        F.coalesce("returning_customers", F.lit(0)).cast("bigint").alias("returning_customers"))
+    return _filled_days(shop_orders, shops, start, end).select("shop_id", "day", *_customer_columns())
 
 
 # ---------------------------------------------------------------- ads
@@ -146,7 +153,7 @@ def _ad_columns() -> list[Column]:
 
 def daily_ad_kpis(ad_insights: DataFrame, shop_orders: DataFrame, shops: DataFrame,
                   start=None, end=None) -> DataFrame:
-    spine = shop_days(shops, valid_orders(shop_orders), start, end)
+    spine = shop_days(shops, order_days(shop_orders), start, end)
     return _fill(spine, read_ad_insights(ad_insights)).select("shop_id", "day", *_ad_columns())
 
 
@@ -159,7 +166,7 @@ def _cost_columns() -> list[Column]:
 
 def daily_cogs(production_orders: DataFrame, shop_orders: DataFrame, shops: DataFrame, start=None, end=None,
                include_shipping: bool = True, include_tax: bool = False, date_field: str = "created_at") -> DataFrame:
-    spine = shop_days(shops, valid_orders(shop_orders), start, end)
+    spine = shop_days(shops, order_days(shop_orders), start, end)
     costs = daily_cost_totals(production_orders, include_shipping, include_tax, date_field)
     return _fill(spine, costs).select("shop_id", "day", *_cost_columns())
 
@@ -211,24 +218,18 @@ def fx_rate_as_of(fx_rates: DataFrame, start=None, end=None) -> DataFrame:
 def daily_frame(shop_orders: DataFrame, ad_insights: DataFrame, production_orders: DataFrame,
                 shops: DataFrame, fx_rates: DataFrame, start=None, end=None) -> DataFrame:
     """Every shop day with all KPI columns, the rate, profit and the validation verdict."""
-    valid = valid_orders(shop_orders)
-    spine = shop_days(shops, valid, start, end)
-    totals = order_day_totals(with_financials(valid).filter("shipping_ok"))
-    customers = customer_day_counts(valid)
+    days = order_days(shop_orders)
+    spine = shop_days(shops, days, start, end)
     ads = read_ad_insights(ad_insights)
     costs = daily_cost_totals(production_orders)
     # One row per calendar day of the span: a bounded table, safe to broadcast.
     rates = F.broadcast(rate_as_of(spine.select("day"), fx_rates).select("day", "exchange_rate"))
-    wide = (spine.join(totals, ["shop_id", "day"], "left")
-            .join(customers, ["shop_id", "day"], "left")
+    wide = (spine.join(days, ["shop_id", "day"], "left")
             .join(ads, ["shop_id", "day"], "left")
             .join(costs, ["shop_id", "day"], "left")
             .join(rates, "day", "left"))
-    wide = wide.select(
-        "shop_id", "day", *_sales_columns(), *_deduction_columns(),
-        F.coalesce("new_customers", F.lit(0)).cast("bigint").alias("new_customers"),
-        F.coalesce("returning_customers", F.lit(0)).cast("bigint").alias("returning_customers"),
-        *_ad_columns(), *_cost_columns(), "exchange_rate")
+    wide = wide.select("shop_id", "day", *_sales_columns(), *_deduction_columns(), *_customer_columns(),
+                       *_ad_columns(), *_cost_columns(), "exchange_rate")
     return with_profit(with_verdict(wide))
 
 

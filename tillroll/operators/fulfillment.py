@@ -24,18 +24,24 @@ def _units(c: Column) -> Column:
 
 def with_margins(orders: DataFrame) -> DataFrame:
     lines = F.size("line_items")
-    return (orders
-            .withColumn("total_revenue", cents("total_price"))
-            .withColumn("tax_amount", cents("total_tax"))
-            .withColumn("shipping_revenue", cents("total_shipping"))
-            .withColumn("product_cogs", _units(_line_cents("cost")))
-            .withColumn("shipping_cogs", _units(_line_cents("shipping_cost")))
-            .withColumn("total_cogs", (F.col("product_cogs") + F.col("shipping_cogs") + F.col("tax_amount")).cast(MONEY))
-            .withColumn("gross_profit", (F.col("total_revenue") - F.col("product_cogs")).cast(MONEY))
-            .withColumn("net_profit", (F.col("total_revenue") - F.col("total_cogs")).cast(MONEY))
-            .withColumn("gross_margin", ratio(F.col("gross_profit"), F.col("total_revenue"), 1, 100))
-            .withColumn("net_margin", ratio(F.col("net_profit"), F.col("total_revenue"), 1, 100))
-            .withColumn("average_item_cost", ratio(F.col("product_cogs"), lines, denominator_scale=0)))
+    base = orders.withColumns({
+        "total_revenue": cents("total_price"),
+        "tax_amount": cents("total_tax"),
+        "shipping_revenue": cents("total_shipping"),
+        "product_cogs": _units(_line_cents("cost")),
+        "shipping_cogs": _units(_line_cents("shipping_cost")),
+    })
+    base = base.withColumn("total_cogs", (F.col("product_cogs") + F.col("shipping_cogs") + F.col("tax_amount"))
+                           .cast(MONEY))
+    profit = base.withColumns({
+        "gross_profit": (F.col("total_revenue") - F.col("product_cogs")).cast(MONEY),
+        "net_profit": (F.col("total_revenue") - F.col("total_cogs")).cast(MONEY),
+        "average_item_cost": ratio(F.col("product_cogs"), lines, denominator_scale=0),
+    })
+    return profit.withColumns({
+        "gross_margin": ratio(F.col("gross_profit"), F.col("total_revenue"), 1, 100),
+        "net_margin": ratio(F.col("net_profit"), F.col("total_revenue"), 1, 100),
+    })
 
 
 MARGIN_COLUMNS = ["total_revenue", "product_cogs", "shipping_cogs", "tax_amount", "total_cogs", "gross_profit",
@@ -63,13 +69,12 @@ def speed_rating(micros: Column, fast_up_to_hours: int = 24, average_up_to_hours
 def with_lead_time(orders: DataFrame) -> DataFrame:
     micros = lead_micros(F.col("created_ts"), F.col("sent_ts"))
     sent = F.col("sent_to_production_at")
-    return (orders.withColumn("_lead_micros", micros)
-            .withColumn("lead_hours", F.col("_lead_micros").cast("double") / MICROS_PER_HOUR)
-            .withColumn("lead_time_hours", ratio(F.col("_lead_micros"), F.lit(MICROS_PER_HOUR), 1, 1, 0, 0))
-            .withColumn("provider_performance", speed_rating(F.col("_lead_micros")))
-            .withColumn("processing_status",
-                        F.when(sent.isNotNull() & (sent != ""), "complete").otherwise("pending"))
-            .drop("_lead_micros"))
+    return orders.withColumn("_lead_micros", micros).withColumns({
+        "lead_hours": F.col("_lead_micros").cast("double") / MICROS_PER_HOUR,
+        "lead_time_hours": ratio(F.col("_lead_micros"), F.lit(MICROS_PER_HOUR), 1, 1, 0, 0),
+        "provider_performance": speed_rating(F.col("_lead_micros")),
+        "processing_status": F.when(sent.isNotNull() & (sent != ""), "complete").otherwise("pending"),
+    }).drop("_lead_micros")
 
 
 def production_lead_time(production_orders: DataFrame) -> DataFrame:
@@ -96,8 +101,8 @@ def with_primary_category(orders: DataFrame) -> DataFrame:
     titled = F.filter("line_items", _has_product)
     titles = F.transform(titled, lambda l: F.coalesce(
         nonempty(l["title"]), F.concat(F.lit("Product "), F.substring(l["product_id"], 1, 8))))
-    return (orders.withColumn("product_titles", titles)
-            .withColumn("primary_category", category_of(F.lower(F.array_join("product_titles", " ")))))
+    return orders.withColumn("product_titles", titles).withColumn(
+        "primary_category", category_of(F.lower(F.array_join("product_titles", " "))))
 
 
 def primary_category(production_orders: DataFrame) -> DataFrame:
@@ -114,10 +119,12 @@ def with_destination(orders: DataFrame) -> DataFrame:
     a = F.col("address_to")
     name = strip_ws(F.concat(F.coalesce(a["first_name"], F.lit("")), F.lit(" "),
                              F.coalesce(a["last_name"], F.lit(""))))
-    return (orders.withColumn("customer_name", F.when(name == "", "Unknown").otherwise(name))
-            .withColumn("customer_country", F.coalesce(a["country"], F.lit("Unknown")))
-            .withColumn("customer_state", F.coalesce(a["region"], F.lit("")))
-            .withColumn("shipping_zone", shipping_zone(a["country"])))
+    return orders.withColumns({
+        "customer_name": F.when(name == "", "Unknown").otherwise(name),
+        "customer_country": F.coalesce(a["country"], F.lit("Unknown")),
+        "customer_state": F.coalesce(a["region"], F.lit("")),
+        "shipping_zone": shipping_zone(a["country"]),
+    })
 
 
 def shipping_destination(production_orders: DataFrame) -> DataFrame:
@@ -154,18 +161,19 @@ def production_records(orders: DataFrame, shops: DataFrame) -> DataFrame:
     enriched = with_provider(with_destination(with_primary_category(with_lead_time(with_margins(orders)))))
     names = shops.select("shop_id", F.col("title").alias("shop_name"))
     lines = F.size("line_items").cast("bigint")
-    return (enriched.join(names, "shop_id", "left")
-            .withColumn("order_id", F.col("production_id"))
-            .withColumn("date", F.col("created_at"))
-            .withColumn("shopify_order_id", F.coalesce("shop_order_id", F.lit("")))
-            .withColumn("status", F.coalesce("status", F.lit("unknown")))
-            .withColumn("fulfillment_type", F.coalesce("fulfilment_type", F.lit("ordinary")))
-            .withColumn("order_type", F.coalesce(F.col("metadata.order_type"), F.lit("regular")))
-            .withColumn("shipping_method", F.coalesce("shipping_method", F.lit("standard")))
-            .withColumn("sent_to_production", F.coalesce("sent_to_production_at", F.lit("")))
-            .withColumn("items_count", lines).withColumn("variant_count", lines)
-            .withColumn("blueprint_ids", F.array_repeat(F.lit(""), F.size("product_titles")))
-            .select(*FULFILLMENT_FACT_COLUMNS))
+    return enriched.join(names, "shop_id", "left").withColumns({
+        "order_id": F.col("production_id"),
+        "date": F.col("created_at"),
+        "shopify_order_id": F.coalesce("shop_order_id", F.lit("")),
+        "status": F.coalesce("status", F.lit("unknown")),
+        "fulfillment_type": F.coalesce("fulfilment_type", F.lit("ordinary")),
+        "order_type": F.coalesce(F.col("metadata.order_type"), F.lit("regular")),
+        "shipping_method": F.coalesce("shipping_method", F.lit("standard")),
+        "sent_to_production": F.coalesce("sent_to_production_at", F.lit("")),
+        "items_count": lines,
+        "variant_count": lines,
+        "blueprint_ids": F.array_repeat(F.lit(""), F.size("product_titles")),
+    }).select(*FULFILLMENT_FACT_COLUMNS)
 
 
 def fulfillment_facts(production_orders: DataFrame, shops: DataFrame, start=None, end=None) -> DataFrame:

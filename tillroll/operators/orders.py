@@ -26,13 +26,14 @@ def _sum_money(items: Column, amount) -> Column:
 def with_financials(orders: DataFrame) -> DataFrame:
     """Money columns; ``shipping_ok`` is false when a non-null shipping price is not an amount."""
     bad_shipping = F.exists("shipping_lines", lambda s: s["price"].isNotNull() & to_money(s["price"]).isNull())
-    return (orders
-            .withColumn("total_revenue", F.col("total"))
-            .withColumn("tax_amount", F.col("tax"))
-            .withColumn("discount_amount", F.col("discount"))
-            .withColumn("shipping_cost", _sum_money(F.col("shipping_lines"), lambda s: s["price"]).cast(MONEY))
-            .withColumn("net_revenue", (F.col("total") - F.col("discount")).cast(MONEY))
-            .withColumn("shipping_ok", ~bad_shipping))
+    return orders.withColumns({
+        "total_revenue": F.col("total"),
+        "tax_amount": F.col("tax"),
+        "discount_amount": F.col("discount"),
+        "shipping_cost": _sum_money(F.col("shipping_lines"), lambda s: s["price"]).cast(MONEY),
+        "net_revenue": (F.col("total") - F.col("discount")).cast(MONEY),
+        "shipping_ok": ~bad_shipping,
+    })
 
 
 def financial_orders(shop_orders: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def with_customer_identity(orders: DataFrame) -> DataFrame:
             .otherwise(_joined_name(address["first_name"], address["last_name"])))
     name = F.when(name == "", F.concat(F.lit("Guest Customer #"), F.col("order_number").cast("string"))) \
         .otherwise(name)
-    return orders.withColumn("customer_email", email).withColumn("customer_name", name)
+    return orders.withColumns({"customer_email": email, "customer_name": name})
 
 
 def customer_identity(shop_orders: DataFrame) -> DataFrame:
@@ -75,9 +76,9 @@ def _unknown_if_empty(c: Column) -> Column:
 
 def with_geography(orders: DataFrame) -> DataFrame:
     a = F.col("shipping_address")
-    return (orders.withColumn("country", _unknown_if_empty(a["country"]))
-            .withColumn("state_province", _unknown_if_empty(a["province"]))
-            .withColumn("city", _unknown_if_empty(a["city"])))
+    return orders.withColumns({"country": _unknown_if_empty(a["country"]),
+                               "state_province": _unknown_if_empty(a["province"]),
+                               "city": _unknown_if_empty(a["city"])})
 
 
 def order_geography(shop_orders: DataFrame) -> DataFrame:
@@ -104,15 +105,16 @@ def tags_exact(c) -> Column:
 
 
 def with_attributes(orders: DataFrame) -> DataFrame:
-    return (orders
-            .withColumn("date_created", F.col("created_at"))
-            .withColumn("order_status", F.coalesce("financial_status", F.lit("unknown")))
-            .withColumn("fulfillment_status", F.coalesce("fulfillment_status", F.lit("unfulfilled")))
-            .withColumn("items_count", F.size("line_items").cast("bigint"))
-            .withColumn("tags", tags_exact("tags"))
-            .withColumn("has_refund", F.size("refunds") > 0)
-            .withColumn("payment_method", F.lit("credit_card"))
-            .withColumn("traffic_source", F.lit("web")))
+    return orders.withColumns({
+        "date_created": F.col("created_at"),
+        "order_status": F.coalesce("financial_status", F.lit("unknown")),
+        "fulfillment_status": F.coalesce("fulfillment_status", F.lit("unfulfilled")),
+        "items_count": F.size("line_items").cast("bigint"),
+        "tags": tags_exact("tags"),
+        "has_refund": F.size("refunds") > 0,
+        "payment_method": F.lit("credit_card"),
+        "traffic_source": F.lit("web"),
+    })
 
 
 ATTRIBUTE_COLUMNS = ["order_id", "order_number", "date_created", "order_status", "fulfillment_status",

@@ -28,6 +28,7 @@ DEFAULT_CUTOFF = "2025-11-01 00:00:00"
 
 def _tables(spark: SparkSession, folder: str) -> Tables:
     apply_settings(spark)
+    shared_dir(spark)
     return Tables(spark, folder)
 
 

@@ -19,6 +19,12 @@ SESSION_SETTINGS = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
+# Settings fixed when a session starts: skip capturing a Python call site for
+# every column expression built (large plans build thousands of them).
+STATIC_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, app_name: str = "tillroll",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
@@ -30,7 +36,7 @@ def build_session(master: str | None = None, app_name: str = "tillroll",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in SESSION_SETTINGS.items():
+    for key, value in {**SESSION_SETTINGS, **STATIC_SETTINGS}.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

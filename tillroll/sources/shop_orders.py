@@ -33,14 +33,14 @@ def judge_orders(rows: DataFrame, offset_seconds: int = BUSINESS_DAY_OFFSET_SECO
               .when(F.col("total").isNull(), "bad_total")
               .when(F.col("total_tax").isNotNull() & F.col("_tax").isNull(), "bad_tax")
               .when(F.col("total_discounts").isNotNull() & F.col("_discount").isNull(), "bad_discount"))
-    return (typed
-            .withColumn("reject_reason", reason)
-            .withColumn("order_id", F.col("id"))
-            .withColumn("tax", F.coalesce("_tax", F.lit(0).cast("decimal(18,2)")))
-            .withColumn("discount", F.coalesce("_discount", F.lit(0).cast("decimal(18,2)")))
-            .withColumn("customer_id", F.when(F.col("customer.id") != 0, F.col("customer.id")))
-            .withColumn("day", day_at_offset("created_ts", offset_seconds))
-            .drop("_tax", "_discount"))
+    return typed.withColumns({
+        "reject_reason": reason,
+        "order_id": F.col("id"),
+        "tax": F.coalesce("_tax", F.lit(0).cast("decimal(18,2)")),
+        "discount": F.coalesce("_discount", F.lit(0).cast("decimal(18,2)")),
+        "customer_id": F.when(F.col("customer.id") != 0, F.col("customer.id")),
+        "day": day_at_offset("created_ts", offset_seconds),
+    }).drop("_tax", "_discount")
 
 
 def latest_orders(shop_orders: DataFrame) -> DataFrame:
