@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.lookups import METRIC_LABELS
-from tillroll.functions.parsing import MONEY, half_up, money_sum, ratio, to_money
+from tillroll.functions.parsing import MONEY, half_up, ratio, to_money
+from tillroll.session import materialize
 from tillroll.operators.fulfillment import daily_cost_totals
 from tillroll.operators.orders import with_financials
 from tillroll.sources.ads import read_ad_insights
@@ -33,7 +34,7 @@ def _refunds_total() -> Column:
                         ).cast(ACC))
 
 
-def order_days(shop_orders: DataFrame) -> DataFrame:
+def order_days(shop_orders: DataFrame, shared: bool = True) -> DataFrame:
     """One row per shop and business day with at least one valid order, built in a single pass.
 
     Valid orders are reduced to (shop, customer, day) groups, so a frequent
@@ -41,8 +42,8 @@ def order_days(shop_orders: DataFrame) -> DataFrame:
     customer's first day comes from a window over those groups, and a final
     aggregation yields per day: valid orders, the money sums of orders whose
     shipping prices parse (the counted orders), and new and returning
-    customers. The result is written once to the shared checkpoint folder, as
-    the day spine and the KPI joins both read it.
+    customers. With ``shared`` the small result is written once to the shared
+    folder, for plans where both the day spine and the joins read it.
     """
     orders = with_financials(valid_orders(shop_orders))
     counted = F.col("shipping_ok")
@@ -69,7 +70,7 @@ def order_days(shop_orders: DataFrame) -> DataFrame:
         F.sum("total_revenue").alias("total_revenue"),
         F.count_if(member & (F.col("first_day") == F.col("day"))).alias("new_customers"),
         F.count_if(member & (F.col("first_day") < F.col("day"))).alias("returning_customers"))
-    return days.checkpoint(eager=True)
+    return materialize(days, "order-days") if shared else days
 
 
 # ---------------------------------------------------------------- day spine
@@ -119,7 +120,7 @@ def _customer_columns() -> list[Column]:
 
 
 def _filled_days(shop_orders: DataFrame, shops: DataFrame, start, end) -> DataFrame:
-    days = order_days(shop_orders)
+    days = order_days(shop_orders, shared=start is None or end is None)
     return _fill(shop_days(shops, days, start, end), days)
 
 
@@ -153,7 +154,7 @@ def _ad_columns() -> list[Column]:
 
 def daily_ad_kpis(ad_insights: DataFrame, shop_orders: DataFrame, shops: DataFrame,
                   start=None, end=None) -> DataFrame:
-    spine = shop_days(shops, order_days(shop_orders), start, end)
+    spine = shop_days(shops, order_days(shop_orders, shared=False), start, end)
     return _fill(spine, read_ad_insights(ad_insights)).select("shop_id", "day", *_ad_columns())
 
 
@@ -166,7 +167,7 @@ def _cost_columns() -> list[Column]:
 
 def daily_cogs(production_orders: DataFrame, shop_orders: DataFrame, shops: DataFrame, start=None, end=None,
                include_shipping: bool = True, include_tax: bool = False, date_field: str = "created_at") -> DataFrame:
-    spine = shop_days(shops, order_days(shop_orders), start, end)
+    spine = shop_days(shops, order_days(shop_orders, shared=False), start, end)
     costs = daily_cost_totals(production_orders, include_shipping, include_tax, date_field)
     return _fill(spine, costs).select("shop_id", "day", *_cost_columns())
 
@@ -218,7 +219,7 @@ def fx_rate_as_of(fx_rates: DataFrame, start=None, end=None) -> DataFrame:
 def daily_frame(shop_orders: DataFrame, ad_insights: DataFrame, production_orders: DataFrame,
                 shops: DataFrame, fx_rates: DataFrame, start=None, end=None) -> DataFrame:
     """Every shop day with all KPI columns, the rate, profit and the validation verdict."""
-    days = order_days(shop_orders)
+    days = order_days(shop_orders, shared=start is None or end is None)
     spine = shop_days(shops, days, start, end)
     ads = read_ad_insights(ad_insights)
     costs = daily_cost_totals(production_orders)

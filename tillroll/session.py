@@ -80,3 +80,14 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df, name: str):
+    """Write ``df`` once to a fresh folder under the shared folder and read it back.
+
+    Used for small intermediate tables that several parts of a plan read:
+    one computation, lineage cut, and the copy survives executor loss.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
