@@ -15,7 +15,7 @@ def normalise(value):
     if isinstance(value, Decimal):
         return format(value.normalize(), "f") if value == value else "nan"
     if isinstance(value, float):
-        return format(Decimal(repr(round(value, 6))).normalize(), "f")
+        return format(Decimal(repr(round(value, 4))).normalize(), "f")
     if isinstance(value, bool) or value is None or isinstance(value, (int, str)):
         return value
     if isinstance(value, dt.datetime):

@@ -43,7 +43,7 @@ def compose(text: str) -> str:
     for name in needs:
         visit(name)
     if not ordered:
-        return body
+        return body if body.lstrip().upper().startswith(("SELECT", "WITH")) else f"WITH {body}"
     blocks = ",\n".join(_block(name)[1] for name in ordered)
     if body.lstrip().upper().startswith("SELECT"):
         return f"WITH {blocks}\n{body}"
