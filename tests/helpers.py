@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 from decimal import Decimal
 
@@ -11,11 +12,24 @@ import duckdb
 from tillroll.schemas import RAW_TABLES
 
 
+class Approx(float):
+    """A double compared with a relative tolerance; hashing and ordering ignore it."""
+
+    def __eq__(self, other):
+        return isinstance(other, float) and math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-9)
+
+    def __hash__(self):
+        return 0
+
+    def __repr__(self):
+        return "~"
+
+
 def normalise(value):
     if isinstance(value, Decimal):
         return format(value.normalize(), "f") if value == value else "nan"
     if isinstance(value, float):
-        return format(Decimal(repr(round(value, 4))).normalize(), "f")
+        return Approx(value)
     if isinstance(value, bool) or value is None or isinstance(value, (int, str)):
         return value
     if isinstance(value, dt.datetime):
@@ -48,8 +62,6 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 
 
 def diff(expected: list[tuple], actual: list[tuple], limit: int = 5) -> str:
-    from collections import Counter
-    e, a = Counter(expected), Counter(actual)
-    missing = list((e - a).elements())[:limit]
-    extra = list((a - e).elements())[:limit]
+    missing = [r for r in expected if r not in actual][:limit]
+    extra = [r for r in actual if r not in expected][:limit]
     return f"missing {missing}\nextra {extra}"
