@@ -144,19 +144,29 @@ def _spread_key(orders: DataFrame) -> Column:
     return F.coalesce(F.col("customer_id"), -1 - F.pmod(F.xxhash64("order_id"), F.lit(4096)))
 
 
-def with_customer_type(orders: DataFrame, history: DataFrame) -> DataFrame:
-    """Guest, New Customer or Returning Customer, judged against the whole ``history``.
+def customer_types(orders: DataFrame, history: DataFrame) -> DataFrame:
+    """(order_id, customer_type) for ``orders``: Guest, New Customer or Returning Customer.
 
-    History is reduced to one row per customer before the join; guests never
-    match and are spread over partitions so they cannot form a hot key.
+    ``history`` is reduced to one row per customer before the join; guests
+    never match and are spread over partitions so they cannot form a hot key.
+    Only narrow columns are shuffled here.
     """
     firsts = first_order_times(history).withColumnRenamed("customer_id", "_ckey")
-    keyed = orders.withColumn("_ckey", _spread_key(orders))
+    keyed = orders.select("order_id", "shop_id", "customer_id", "created_ts").withColumn("_ckey", _spread_key(orders))
     joined = keyed.join(firsts, ["shop_id", "_ckey"], "left")
     label = (F.when(F.col("customer_id").isNull(), "Guest")
              .when(F.col("first_ts") < F.col("created_ts"), "Returning Customer")
              .otherwise("New Customer"))
-    return joined.withColumn("customer_type", label).drop("_ckey", "first_ts")
+    return joined.select("order_id", label.alias("customer_type"))
+
+
+def with_customer_type(orders: DataFrame, history: DataFrame) -> DataFrame:
+    """Attach the customer type, judged for every order of ``history`` (which contains ``orders``).
+
+    Labels are computed on narrow history rows and joined to the wide rows on
+    their id, which is how the wide rows are already partitioned.
+    """
+    return orders.join(customer_types(history, history), "order_id", "left")
 
 
 def customer_type(shop_orders: DataFrame) -> DataFrame:
@@ -172,14 +182,18 @@ def product_category_lists(shop_products: DataFrame) -> DataFrame:
     return products.select("product_id", values.alias("values"))
 
 
-def with_product_categories(orders: DataFrame, shop_products: DataFrame) -> DataFrame:
-    """Sorted distinct product types and tags of the catalogue products an order contains."""
+def product_categories(orders: DataFrame, shop_products: DataFrame) -> DataFrame:
+    """(order_id, categories) for orders with at least one catalogued product, sorted and distinct."""
     lines = (orders.select("order_id", F.explode("line_items.product_id").alias("product_id"))
              .filter(F.col("product_id").isNotNull()).distinct())
-    per_order = (lines.join(product_category_lists(shop_products), "product_id")
-                 .groupBy("order_id")
-                 .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("values")))).alias("_cats")))
-    return (orders.join(per_order, "order_id", "left")
+    return (lines.join(product_category_lists(shop_products), "product_id")
+            .groupBy("order_id")
+            .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("values")))).alias("_cats")))
+
+
+def with_product_categories(orders: DataFrame, shop_products: DataFrame) -> DataFrame:
+    """Sorted distinct product types and tags of the catalogue products an order contains ([] if none)."""
+    return (orders.join(product_categories(orders, shop_products), "order_id", "left")
             .withColumn("product_categories", F.coalesce("_cats", F.array().cast("array<string>")))
             .drop("_cats"))
 
