@@ -157,7 +157,7 @@ FULFILLMENT_FACT_COLUMNS = [
 
 
 def production_records(orders: DataFrame, shops: DataFrame) -> DataFrame:
-    """The production-store record for each of ``orders`` (judged valid production rows)."""
+    """The production-store record for each of ``orders`` (assessed valid production rows)."""
     enriched = with_provider(with_destination(with_primary_category(with_lead_time(with_margins(orders)))))
     names = shops.select("shop_id", F.col("title").alias("shop_name"))
     lines = F.size("line_items").cast("bigint")

@@ -161,7 +161,7 @@ def customer_types(orders: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def with_customer_type(orders: DataFrame, history: DataFrame) -> DataFrame:
-    """Attach the customer type, judged for every order of ``history`` (which contains ``orders``).
+    """Attach the customer type, assessed for every order of ``history`` (which contains ``orders``).
 
     Labels are computed on narrow history rows and joined to the wide rows on
     their id, which is how the wide rows are already partitioned.
@@ -237,7 +237,7 @@ def order_records(orders: DataFrame, history: DataFrame, shop_products: DataFram
 def order_facts(shop_orders: DataFrame, shop_products: DataFrame, start=None, end=None) -> DataFrame:
     """The 25-column order record for valid orders whose business day is in range.
 
-    Customer type is judged over all history, not only the range.
+    Customer type is assessed over all history, not only the range.
     """
     valid = valid_orders(shop_orders)
     orders = in_range(with_financials(valid).filter("shipping_ok"), "day", start, end)
@@ -246,9 +246,9 @@ def order_facts(shop_orders: DataFrame, shop_products: DataFrame, start=None, en
 
 def order_rejects(shop_orders: DataFrame) -> DataFrame:
     """Every set-aside shop order with its reason, including unparseable shipping prices."""
-    judged = latest_orders(shop_orders)
-    invalid = judged.filter(F.col("reject_reason").isNotNull())
-    bad_shipping = (with_financials(judged.filter(F.col("reject_reason").isNull()))
+    assessed = latest_orders(shop_orders)
+    invalid = assessed.filter(F.col("reject_reason").isNotNull())
+    bad_shipping = (with_financials(assessed.filter(F.col("reject_reason").isNull()))
                     .filter(~F.col("shipping_ok")).withColumn("reject_reason", F.lit("bad_shipping_price")))
     cols = ["shop_id", "order_id", "landed_at", "created_at", "reject_reason"]
     return invalid.select(*cols).unionByName(bad_shipping.select(*cols))

@@ -17,7 +17,7 @@ def _count_or_zero(c):
     return F.when(c.isNull(), F.lit(0).cast("bigint")).otherwise(to_count(c))
 
 
-def judge_insights(rows: DataFrame, purchase_action: str = "purchase") -> DataFrame:
+def assess_insights(rows: DataFrame, purchase_action: str = "purchase") -> DataFrame:
     """Typed metrics of the first data element, with ``reject_reason`` when a number is bad."""
     first = F.get(F.col("data"), 0)
     purchase = F.get(F.filter(first["actions"], lambda a: a["action_type"] == purchase_action), 0)
@@ -39,7 +39,7 @@ def latest_insights(ad_insights: DataFrame, purchase_action: str = "purchase") -
     # (shop_id, day, landed_at) ties are exact copies, so the newest landing is one record.
     newest = ad_insights.groupBy("shop_id", "day").agg(
         F.max_by(F.col("data"), F.col("landed_at")).alias("data"), F.max("landed_at").alias("landed_at"))
-    return judge_insights(newest, purchase_action)
+    return assess_insights(newest, purchase_action)
 
 
 def read_ad_insights(ad_insights: DataFrame, purchase_action: str = "purchase") -> DataFrame:

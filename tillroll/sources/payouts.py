@@ -33,7 +33,7 @@ def _field(c, path: str):
     return c
 
 
-def judge_responses(payout_responses: DataFrame) -> DataFrame:
+def assess_responses(payout_responses: DataFrame) -> DataFrame:
     """Each response with ``reject_reason`` ('bad_json', 'api_error' or null) and its nodes."""
     keys = F.expr("json_object_keys(body)")
     parsed = F.from_json("body", PAYOUT_BODY)
@@ -52,18 +52,18 @@ def judge_responses(payout_responses: DataFrame) -> DataFrame:
 
 def quarantine_payout_responses(payout_responses: DataFrame) -> DataFrame:
     """Responses that cannot be used at all, with the raw text kept."""
-    return (judge_responses(payout_responses).filter(F.col("reject_reason").isNotNull())
+    return (assess_responses(payout_responses).filter(F.col("reject_reason").isNotNull())
             .select("response_id", "shop_id", "landed_at", "reject_reason", "body"))
 
 
 def payout_nodes(payout_responses: DataFrame) -> DataFrame:
     """One row per payout node occurrence in a usable response."""
-    judged = judge_responses(payout_responses).filter(F.col("reject_reason").isNull())
-    return judged.select("response_id", "shop_id", "landed_at",
+    assessed = assess_responses(payout_responses).filter(F.col("reject_reason").isNull())
+    return assessed.select("response_id", "shop_id", "landed_at",
                          F.posexplode("nodes").alias("position", "node"))
 
 
-def judge_node(nodes: DataFrame) -> DataFrame:
+def assess_node(nodes: DataFrame) -> DataFrame:
     """Typed payout columns with ``reject_reason`` 'bad_amount' for an unusable node."""
     node = F.col("node")
     amounts = [to_money(_field(node, path)["amount"]).alias(name) for name, path in AMOUNT_COLUMNS]
@@ -82,13 +82,13 @@ def judge_node(nodes: DataFrame) -> DataFrame:
 
 
 def latest_payouts(payout_responses: DataFrame) -> DataFrame:
-    """Newest node of every payout id (by landing time, then response id), judged.
+    """Newest node of every payout id (by landing time, then response id), assessed.
 
     Nodes are typed into flat columns first, so the de-duplication shuffles
     only the fields the record needs.
     """
-    judged = judge_node(payout_nodes(payout_responses))
-    return latest(judged, ["payout_id"], [F.col("landed_at").desc(), F.col("response_id").desc(),
+    assessed = assess_node(payout_nodes(payout_responses))
+    return latest(assessed, ["payout_id"], [F.col("landed_at").desc(), F.col("response_id").desc(),
                                           F.col("position").asc()])
 
 

@@ -15,7 +15,7 @@ def cents(c) -> "F.Column":
     return (F.coalesce(F.col(c), F.lit(0)).cast("decimal(20,0)") / 100).cast("decimal(18,2)")
 
 
-def judge_production(rows: DataFrame) -> DataFrame:
+def assess_production(rows: DataFrame) -> DataFrame:
     """Add typed columns and ``reject_reason`` (null when valid) to landed production rows."""
     created_ts = to_instant("created_at", allow_fraction=False)
     return rows.select(
@@ -31,7 +31,7 @@ def judge_production(rows: DataFrame) -> DataFrame:
 
 def latest_production(production_orders: DataFrame) -> DataFrame:
     newest = latest(production_orders, ["id"], [F.col("landed_at").desc()])
-    return judge_production(newest)
+    return assess_production(newest)
 
 
 def valid_production(production_orders: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ BUSINESS_DAY_OFFSET_SECONDS = 2 * 3600
 REJECT_REASONS = ["bad_created_at", "bad_subtotal", "bad_total", "bad_tax", "bad_discount"]
 
 
-def judge_orders(rows: DataFrame, offset_seconds: int = BUSINESS_DAY_OFFSET_SECONDS) -> DataFrame:
+def assess_orders(rows: DataFrame, offset_seconds: int = BUSINESS_DAY_OFFSET_SECONDS) -> DataFrame:
     """Add typed columns and ``reject_reason`` (null when valid) to landed order rows."""
     typed = rows.select(
         "*",
@@ -44,9 +44,9 @@ def judge_orders(rows: DataFrame, offset_seconds: int = BUSINESS_DAY_OFFSET_SECO
 
 
 def latest_orders(shop_orders: DataFrame) -> DataFrame:
-    """The newest landing of every order id, judged."""
+    """The newest landing of every order id, assessed."""
     newest = latest(shop_orders, ["id"], [F.col("landed_at").desc()])
-    return judge_orders(newest)
+    return assess_orders(newest)
 
 
 def valid_orders(shop_orders: DataFrame) -> DataFrame:

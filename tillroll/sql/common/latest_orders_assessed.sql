@@ -1,4 +1,4 @@
-latest_orders_judged AS (
+latest_orders_assessed AS (
     SELECT shop_id, id AS order_id, landed_at, created_at, shipping_lines,
         CASE WHEN NOT coalesce(regexp_full_match(created_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})'), false)
                   OR try_cast(created_at AS TIMESTAMPTZ) IS NULL THEN 'bad_created_at'

@@ -25,7 +25,7 @@ newest_nodes AS (
         SELECT *, row_number() OVER (PARTITION BY payout_id ORDER BY landed_at DESC, response_id DESC, position) AS rn
         FROM typed_nodes) WHERE rn = 1
 ),
-judged_payouts AS (
+assessed_payouts AS (
     SELECT payout_id, graphql_id, shop_id, landed_at,
            CASE WHEN regexp_full_match(issued_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})')
                 THEN timezone('UTC', try_cast(issued_text AS TIMESTAMPTZ)) END AS issued_ts,
@@ -45,5 +45,5 @@ judged_payouts AS (
     FROM newest_nodes
 ),
 latest_payouts AS (
-    SELECT * FROM judged_payouts WHERE issued_ts IS NOT NULL AND net_amount IS NOT NULL AND charges_gross IS NOT NULL AND charges_fee IS NOT NULL AND refunds_fee_gross IS NOT NULL AND refunds_fee IS NOT NULL AND adjustments_gross IS NOT NULL AND adjustments_fee IS NOT NULL AND reserved_funds_gross IS NOT NULL AND reserved_funds_fee IS NOT NULL AND retried_payouts_gross IS NOT NULL AND retried_payouts_fee IS NOT NULL
+    SELECT * FROM assessed_payouts WHERE issued_ts IS NOT NULL AND net_amount IS NOT NULL AND charges_gross IS NOT NULL AND charges_fee IS NOT NULL AND refunds_fee_gross IS NOT NULL AND refunds_fee IS NOT NULL AND adjustments_gross IS NOT NULL AND adjustments_fee IS NOT NULL AND reserved_funds_gross IS NOT NULL AND reserved_funds_fee IS NOT NULL AND retried_payouts_gross IS NOT NULL AND retried_payouts_fee IS NOT NULL
 )

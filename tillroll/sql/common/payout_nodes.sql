@@ -1,4 +1,4 @@
-judged_responses AS (
+assessed_responses AS (
     SELECT response_id, shop_id, landed_at, body,
            CASE WHEN NOT coalesce(json_valid(body), false) THEN 'bad_json'
                 WHEN json_type(body) = 'OBJECT' AND list_contains(json_keys(body), 'errors') THEN 'api_error' END AS reject_reason
@@ -10,7 +10,7 @@ response_nodes AS (
                coalesce(CASE WHEN json_type(body) = 'OBJECT'
                              THEN CAST(json_extract(body, '$.data.shopifyPaymentsAccount.payouts.edges[*].node') AS JSON[]) END, []),
                coalesce(CASE WHEN json_type(body) = 'OBJECT' THEN [json_extract(body, '$.data.node')] END, [])) AS nodes
-    FROM judged_responses WHERE reject_reason IS NULL
+    FROM assessed_responses WHERE reject_reason IS NULL
 ),
 payout_nodes AS (
     SELECT response_id, shop_id, landed_at, i AS position, nodes[i] AS node

@@ -1,14 +1,14 @@
--- needs: latest_orders_judged, financial_orders, valid_production, payout_nodes, latest_payouts
+-- needs: latest_orders_assessed, financial_orders, valid_production, payout_nodes, latest_payouts
 keys AS (
     SELECT 'orders' AS database, CAST(order_id AS VARCHAR) AS record_key,
            order_id IN (SELECT order_id FROM financial_orders) AS usable
-    FROM latest_orders_judged
+    FROM latest_orders_assessed
     UNION ALL
     SELECT 'production_orders', id, id IN (SELECT production_id FROM valid_production)
     FROM (SELECT DISTINCT id FROM production_orders)
     UNION ALL
     SELECT 'payouts', payout_id, payout_id IN (SELECT payout_id FROM latest_payouts)
-    FROM (SELECT DISTINCT payout_id FROM judged_payouts)
+    FROM (SELECT DISTINCT payout_id FROM assessed_payouts)
 ), stored AS (
     SELECT DISTINCT database, title FROM sink_pages WHERE NOT archived
 ), counted AS (

@@ -1,3 +1,3 @@
 -- needs: payout_nodes
 SELECT response_id, shop_id, timezone('UTC', landed_at) AS landed_at, reject_reason, body
-FROM judged_responses WHERE reject_reason IS NOT NULL
+FROM assessed_responses WHERE reject_reason IS NOT NULL

@@ -1,3 +1,3 @@
--- needs: latest_orders_judged
+-- needs: latest_orders_assessed
 SELECT shop_id, order_id, timezone('UTC', landed_at) AS landed_at, created_at, reject_reason
-FROM latest_orders_judged WHERE reject_reason IS NOT NULL
+FROM latest_orders_assessed WHERE reject_reason IS NOT NULL

@@ -17,8 +17,8 @@ from tillroll.functions.parsing import MONEY, ratio
 from tillroll.operators.fulfillment import with_margins
 from tillroll.operators.orders import with_financials
 from tillroll.schemas import PRODUCTION_ORDERS, SHOP_ORDERS
-from tillroll.sources.production import judge_production
-from tillroll.sources.shop_orders import judge_orders
+from tillroll.sources.production import assess_production
+from tillroll.sources.shop_orders import assess_orders
 from tillroll.streaming.common import landing_stream, read_batches, run_to_end, write_batch
 from tillroll.streaming.state import customer_day_label_deltas, latest_version_deltas
 
@@ -50,8 +50,8 @@ def _latest_per_key(rows: DataFrame, key: str, value_columns: list[str], group_c
 def run_daily_sales_stream(spark: SparkSession, landing_glob: str, out_dir: str, checkpoint: str,
                            files_per_batch: int | None = 1) -> None:
     """Consume landed shop orders and append per-day sales changes under ``out_dir``."""
-    judged = with_financials(judge_orders(landing_stream(spark, landing_glob, SHOP_ORDERS, files_per_batch)))
-    compact = judged.select(
+    assessed = with_financials(assess_orders(landing_stream(spark, landing_glob, SHOP_ORDERS, files_per_batch)))
+    compact = assessed.select(
         F.col("id").alias("order_id"), F.unix_micros("landed_at").alias("landed_us"),
         (F.col("reject_reason").isNull() & F.coalesce(F.col("shipping_ok"), F.lit(False))).alias("contributes"),
         "shop_id", F.unix_date("day").alias("day"), F.lit(1).cast("bigint").alias("orders"),
@@ -85,8 +85,8 @@ def current_daily_sales(spark: SparkSession, out_dir: str) -> DataFrame:
 def run_production_cost_stream(spark: SparkSession, landing_glob: str, out_dir: str, checkpoint: str,
                                files_per_batch: int | None = 1) -> None:
     """Consume landed production orders and append per-day production charge changes."""
-    judged = with_margins(judge_production(landing_stream(spark, landing_glob, PRODUCTION_ORDERS, files_per_batch)))
-    compact = judged.select(
+    assessed = with_margins(assess_production(landing_stream(spark, landing_glob, PRODUCTION_ORDERS, files_per_batch)))
+    compact = assessed.select(
         F.col("id").alias("production_id"), F.unix_micros("landed_at").alias("landed_us"),
         F.col("reject_reason").isNull().alias("contributes"), "shop_id",
         F.unix_date("written_day").alias("day"), _cents("total_cogs").alias("cogs_cents"))
@@ -119,9 +119,9 @@ def run_new_returning_streams(spark: SparkSession, landing_glob: str, out_dir: s
     customer, counts per day, and emits changes of new and returning counts,
     revising later days when an earlier order arrives late.
     """
-    judged = with_financials(judge_orders(landing_stream(spark, landing_glob, SHOP_ORDERS, files_per_batch)))
+    assessed = with_financials(assess_orders(landing_stream(spark, landing_glob, SHOP_ORDERS, files_per_batch)))
     valid = F.col("reject_reason").isNull()
-    compact = judged.select(
+    compact = assessed.select(
         F.col("id").alias("order_id"), F.unix_micros("landed_at").alias("landed_us"),
         (valid & F.col("customer_id").isNotNull()).alias("contributes"), "shop_id", "customer_id",
         F.unix_date("day").alias("day"), F.lit(1).cast("bigint").alias("valid"),

@@ -1,6 +1,6 @@
 """Store syncs: turn newly landed rows into records and insert the keys the store lacks.
 
-Each landed row is judged on its own. Within a micro-batch the earliest
+Each landed row is checked on its own. Within a micro-batch the earliest
 valid landing of a key is the candidate; keys already in the store (its
 initial pages plus every committed batch) are skipped, so the first write
 wins and nothing is ever updated. Every batch also writes its rejects and a
@@ -22,9 +22,9 @@ from tillroll.operators.payouts import PAYOUT_FACT_COLUMNS, payout_records, summ
 from tillroll.operators.stores import stored_keys
 from tillroll.operators.traffic import session_records
 from tillroll.schemas import PAYOUT_RESPONSES, PRODUCTION_ORDERS, SHOP_ORDERS
-from tillroll.sources.payouts import judge_node, judge_responses
-from tillroll.sources.production import judge_production
-from tillroll.sources.shop_orders import judge_orders
+from tillroll.sources.payouts import assess_node, assess_responses
+from tillroll.sources.production import assess_production
+from tillroll.sources.shop_orders import assess_orders
 from tillroll.streaming.common import landing_stream, read_batches, run_to_end, write_batch
 
 REPORT = "successful long, skipped long, failed long, total long"
@@ -81,17 +81,17 @@ def run_order_sync(spark: SparkSession, landing_glob: str, store_dir: str, check
                    initial_pages: DataFrame, shop_products: DataFrame, files_per_batch: int | None = 1, wait: bool = True):
     """Insert order-store records for newly landed orders whose id the store does not hold.
 
-    Customer type and categories are judged against the orders of the batch.
+    Customer type and categories are derived from the orders of the batch.
     """
     initial = stored_keys(initial_pages, "orders")
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        judged = with_financials(judge_orders(batch)).checkpoint(eager=True)
+        assessed = with_financials(assess_orders(batch)).checkpoint(eager=True)
         ok = F.col("reject_reason").isNull() & F.col("shipping_ok")
-        bad = judged.filter(~ok).withColumn("reject_reason", F.coalesce("reject_reason", F.lit("bad_shipping_price")))
+        bad = assessed.filter(~ok).withColumn("reject_reason", F.coalesce("reject_reason", F.lit("bad_shipping_price")))
         write_batch(bad.select("shop_id", "order_id", "landed_at", "created_at", "reject_reason"),
                     f"{store_dir}/quarantine", batch_id)
-        valid = judged.filter(ok)
+        valid = assessed.filter(ok)
         candidates = earliest(valid, "order_id", [F.col("landed_at")]) \
             .withColumn("record_key", F.col("order_id").cast("string"))
 
@@ -103,7 +103,7 @@ def run_order_sync(spark: SparkSession, landing_glob: str, store_dir: str, check
                 "written_from", "customer_type")
 
         insert_unseen(spark, store_dir, batch_id, initial, candidates,
-                      bad.select("order_id").distinct().count(), judged.select("order_id").distinct().count(), build)
+                      bad.select("order_id").distinct().count(), assessed.select("order_id").distinct().count(), build)
 
     stream = landing_stream(spark, landing_glob, SHOP_ORDERS, files_per_batch)
     return run_to_end(stream.writeStream.foreachBatch(batch_fn), checkpoint, wait)
@@ -125,12 +125,12 @@ def run_session_sync(spark: SparkSession, landing_glob: str, store_dir: str, che
     initial = shops.sparkSession.createDataFrame([], "record_key string")
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        judged = judge_orders(batch).checkpoint(eager=True)
+        assessed = assess_orders(batch).checkpoint(eager=True)
         ok = F.col("reject_reason").isNull()
-        bad = judged.filter(~ok)
+        bad = assessed.filter(~ok)
         write_batch(bad.select("shop_id", "order_id", "landed_at", "created_at", "reject_reason"),
                     f"{store_dir}/quarantine", batch_id)
-        first = earliest(judged.filter(ok), "order_id", [F.col("landed_at")])
+        first = earliest(assessed.filter(ok), "order_id", [F.col("landed_at")])
         sessions = session_records(first, shops).join(
             first.select("order_id", F.col("landed_at").alias("written_from")), "order_id")
         stored_orders = read_batches(spark, f"{store_dir}/records",
@@ -145,7 +145,7 @@ def run_session_sync(spark: SparkSession, landing_glob: str, store_dir: str, che
                                 "source_details", "order_value", "written_from")
 
         insert_unseen(spark, store_dir, batch_id, initial, candidates,
-                      bad.select("order_id").distinct().count(), judged.select("order_id").distinct().count(), build)
+                      bad.select("order_id").distinct().count(), assessed.select("order_id").distinct().count(), build)
 
     stream = landing_stream(spark, landing_glob, SHOP_ORDERS, files_per_batch)
     return run_to_end(stream.writeStream.foreachBatch(batch_fn), checkpoint, wait)
@@ -163,12 +163,12 @@ def run_production_sync(spark: SparkSession, landing_glob: str, store_dir: str,
     initial = stored_keys(initial_pages, "production_orders")
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        judged = judge_production(batch).checkpoint(eager=True)
+        assessed = assess_production(batch).checkpoint(eager=True)
         ok = F.col("reject_reason").isNull()
-        bad = judged.filter(~ok)
+        bad = assessed.filter(~ok)
         write_batch(bad.select("shop_id", "production_id", "landed_at", "created_at", "reject_reason"),
                     f"{store_dir}/quarantine", batch_id)
-        candidates = earliest(judged.filter(ok), "production_id", [F.col("landed_at")]) \
+        candidates = earliest(assessed.filter(ok), "production_id", [F.col("landed_at")]) \
             .withColumn("record_key", F.col("production_id"))
 
         def build(fresh: DataFrame) -> DataFrame:
@@ -179,7 +179,7 @@ def run_production_sync(spark: SparkSession, landing_glob: str, store_dir: str,
 
         insert_unseen(spark, store_dir, batch_id, initial, candidates,
                       bad.select("production_id").distinct().count(),
-                      judged.select("production_id").distinct().count(), build)
+                      assessed.select("production_id").distinct().count(), build)
 
     stream = landing_stream(spark, landing_glob, PRODUCTION_ORDERS, files_per_batch)
     return run_to_end(stream.writeStream.foreachBatch(batch_fn), checkpoint, wait)
@@ -201,11 +201,11 @@ def run_payout_sync(spark: SparkSession, landing_glob: str, store_dir: str, chec
     initial = stored_keys(initial_pages, "payouts")
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        responses = judge_responses(batch).checkpoint(eager=True)
+        responses = assess_responses(batch).checkpoint(eager=True)
         rejected = responses.filter(F.col("reject_reason").isNotNull())
         write_batch(rejected.select("response_id", "shop_id", "landed_at", "reject_reason", "body"),
                     f"{store_dir}/quarantine_responses", batch_id)
-        nodes = judge_node(responses.filter(F.col("reject_reason").isNull())
+        nodes = assess_node(responses.filter(F.col("reject_reason").isNull())
                            .select("response_id", "shop_id", "landed_at",
                                    F.posexplode("nodes").alias("position", "node")))
         bad = nodes.filter(F.col("reject_reason").isNotNull())
