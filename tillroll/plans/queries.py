@@ -280,12 +280,7 @@ def replace_days(spark, folder, days: list | None = None, cutoff=DEFAULT_CUTOFF)
                                kpi_store.landed_before(t.production_orders, cutoff), t.shops,
                                kpi_store.landed_before(t.fx_rates, cutoff, "fetched_at"))
     kpi_store.write_kpis(before, table, alerts)
-    if days is None:
-        stale = kpi_store.late_order_restatement(*_kpi_inputs(t), cutoff)
-        days = [r["day"] for r in stale.select("day").distinct().collect()]
-    chosen = spark.createDataFrame([(d,) for d in days], "day date")
-    now = daily.daily_frame(*_kpi_inputs(t)).join(F.broadcast(chosen), "day", "left_semi")
-    kpi_store.write_kpis(now, table, alerts, replace=True)
+    kpi_store.refresh_stale_days(daily.daily_frame(*_kpi_inputs(t)), table, alerts, days)
     return spark.read.parquet(table).select("shop_id", "day", "shopify_sales", "shopify_orders", "profit_usd")
 
 
