@@ -259,12 +259,19 @@ def platform_metrics(spark, folder, start=None, end=None):
     return daily.platform_metrics(*_kpi_inputs(_tables(spark, folder)), start, end)
 
 
-def store_daily_kpis(spark, folder, table_path: str, alert_path: str, start=None, end=None, replace=False):
-    """The daily KPI job: accepted days to the KPI table, rejected days to the alert table."""
+def store_daily_kpis(spark, folder, table_path: str | None = None, alert_path: str | None = None, start=None,
+                     end=None, replace=False):
+    """The daily KPI job: accepted days to the KPI table (partitioned by day), rejected days to the alert table.
+
+    Days already stored are skipped unless ``replace`` is set. Returns the KPI table after the run.
+    """
     shared_dir(spark)
+    if table_path is None or alert_path is None:
+        run = new_run_dir(spark, "kpis")
+        table_path, alert_path = table_path or f"{run}/daily_kpis", alert_path or f"{run}/alerts"
     frame = daily.daily_frame(*_kpi_inputs(_tables(spark, folder)), start, end)
     kpi_store.write_kpis(frame, table_path, alert_path, replace)
-    return spark.read.parquet(table_path)
+    return spark.read.parquet(table_path).select(*daily.KPI_COLUMNS)
 
 
 def replace_days(spark, folder, days: list | None = None, cutoff=DEFAULT_CUTOFF):
