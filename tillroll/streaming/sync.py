@@ -78,9 +78,13 @@ ORDER_STORE = ("record_key string, shop_id long, order_id string, order_status s
 
 
 def run_order_sync(spark: SparkSession, landing_glob: str, store_dir: str, checkpoint: str,
-                   initial_pages: DataFrame, shop_products: DataFrame, files_per_batch: int | None = 1, wait: bool = True):
+                   initial_pages: DataFrame, shop_products: DataFrame, files_per_batch: int | None = 1, wait: bool = True,
+                   business_day=None):
     """Insert order-store records for newly landed orders whose id the store does not hold.
 
+    With ``business_day`` only orders of that business day are written (a
+    daily run, which needs its own checkpoint, since the stream's progress
+    moves past the other days' rows); otherwise every newly landed order is.
     Customer type and categories are derived from the orders of the batch.
     """
     initial = stored_keys(initial_pages, "orders")
@@ -92,6 +96,8 @@ def run_order_sync(spark: SparkSession, landing_glob: str, store_dir: str, check
         write_batch(bad.select("shop_id", "order_id", "landed_at", "created_at", "reject_reason"),
                     f"{store_dir}/quarantine", batch_id)
         valid = assessed.filter(ok)
+        if business_day is not None:
+            valid = valid.filter(F.col("day") == F.lit(business_day).cast("date"))
         candidates = earliest(valid, "order_id", [F.col("landed_at")]) \
             .withColumn("record_key", F.col("order_id").cast("string"))
 
