@@ -106,3 +106,12 @@ def test_tags_and_categories(spark):
     assert cats == {1: ["Gift", "Tee", "a", "b,c", "gift"], 2: []}
     tags = {r.order_id: r.tags for r in ops.order_attributes(df).collect()}
     assert tags == {1: ["x", "y", " z"], 2: []}
+
+
+def test_customer_type_with_repeated_landings_in_history(spark):
+    landed_twice = [{"id": 1, "customer": {"id": 5}}, {"id": 1, "customer": {"id": 5},
+                                                      "landed_at": dt.datetime(2025, 8, 12)}]
+    history = source.assess_orders(orders(spark, landed_twice))
+    single = source.valid_orders(orders(spark, landed_twice))
+    typed = ops.with_customer_type(single, history)
+    assert typed.count() == 1 and typed.first().customer_type == "New Customer"

@@ -161,12 +161,13 @@ def customer_types(orders: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def with_customer_type(orders: DataFrame, history: DataFrame) -> DataFrame:
-    """Attach the customer type, assessed for every order of ``history`` (which contains ``orders``).
+    """Attach the customer type of each of ``orders`` (one row per order id), evaluated against ``history``.
 
-    Labels are computed on narrow history rows and joined to the wide rows on
-    their id, which is how the wide rows are already partitioned.
+    Labels are computed on narrow columns and joined to the wide rows on
+    their id, which is how the wide rows are already partitioned. ``history``
+    may hold several landings of an order; only its first instants matter.
     """
-    return orders.join(customer_types(history, history), "order_id", "left")
+    return orders.join(customer_types(orders, history), "order_id", "left")
 
 
 def customer_type(shop_orders: DataFrame) -> DataFrame:
