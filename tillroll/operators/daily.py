@@ -79,19 +79,19 @@ def shop_days(shops: DataFrame, days: DataFrame, start=None, end=None) -> DataFr
     """Every shop with every date from max(start, opened_on) to end.
 
     Open bounds default to the earliest and latest business day of any valid
-    order, read from ``days`` (the per-day order table): a one-row global
-    aggregate attached to the shop list by a one-row broadcast.
+    order, read as two scalars from ``days`` (the small per-day order table)
+    and used as literal dates.
     """
     if start is None or end is None:
-        bounds = days.agg(F.min("day").alias("_lo"), F.max("day").alias("_hi"), F.lit(1).alias("_one"))
-        frame = shops.withColumn("_one", F.lit(1)).join(F.broadcast(bounds), "_one").drop("_one")
-    else:
-        frame = shops.withColumn("_lo", F.lit(None).cast("date")).withColumn("_hi", F.lit(None).cast("date"))
-    lo = F.lit(start).cast("date") if start is not None else F.col("_lo")
-    hi = F.lit(end).cast("date") if end is not None else F.col("_hi")
-    first = F.greatest(lo, F.col("opened_on"))
+        lo, hi = days.agg(F.min("day"), F.max("day")).first()
+        start = lo if start is None else start
+        end = hi if end is None else end
+    if start is None or end is None:
+        return shops.select("shop_id", F.lit(None).cast("date").alias("day")).limit(0)
+    first = F.greatest(F.lit(start).cast("date"), F.col("opened_on"))
+    hi = F.lit(end).cast("date")
     span = F.when(first <= hi, F.sequence(first, hi)).otherwise(F.array().cast("array<date>"))
-    return frame.select("shop_id", F.explode(span).alias("day"))
+    return shops.select("shop_id", F.explode(span).alias("day"))
 
 
 def _fill(spine: DataFrame, totals: DataFrame) -> DataFrame:

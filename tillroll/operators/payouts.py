@@ -97,13 +97,12 @@ def payout_summary(payout_responses: DataFrame, shops: DataFrame, as_of, start=N
                     zero.alias("total_refunds"), zero.alias("total_adjustments"),
                     F.lit(0).cast("decimal(18,2)").alias("average_fee_rate")))
     out = per_currency.unionByName(idle)
-    if start is not None:
-        out = out.withColumn("date_range", F.lit(f"{start} to {end}"))
+    if start is None:
+        lo, hi = facts.agg(F.min("settlement_date_formatted"), F.max("settlement_date_formatted")).first()
+        label = f"{lo} to {hi}" if lo is not None else None
     else:
-        span = facts.agg(F.concat_ws(" to ", F.min("settlement_date_formatted"),
-                                     F.max("settlement_date_formatted")).alias("date_range"), F.lit(1).alias("_one"))
-        # One-row global aggregate: the equi-join broadcasts a single row.
-        out = out.withColumn("_one", F.lit(1)).join(F.broadcast(span), "_one").drop("_one")
+        label = f"{start} to {end}"
+    out = out.withColumn("date_range", F.lit(label).cast("string"))
     return out.select("shop_id", "currency", "total_payouts", "total_gross_sales", "total_processing_fees",
                       "total_net_amount", "average_fee_rate", "total_refunds", "total_adjustments", "date_range")
 
