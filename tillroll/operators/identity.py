@@ -2,8 +2,8 @@
 
 Orders are linked through shared keys: the customer id and the normalised
 e-mail. Components are found on the key graph (one edge per order that has
-both keys) by iterative minimum-label propagation, with the lineage cut by a
-checkpoint every few rounds so long chains stay cheap to plan and to recover.
+both keys) by iterative minimum-label propagation; each round's labels are written to
+the shared folder, so long chains stay cheap to plan and to recover.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.orders import with_customer_identity
-from tillroll.session import shared_dir
+from tillroll.session import materialize, shared_dir
 from tillroll.sources.shop_orders import valid_orders
 
 
@@ -26,22 +26,22 @@ def _order_keys(orders: DataFrame) -> DataFrame:
     return keyed
 
 
-def components(edges: DataFrame, labels: DataFrame, checkpoint_every: int = 4, max_rounds: int = 200) -> DataFrame:
+def components(edges: DataFrame, labels: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Minimum label over each connected component.
 
     ``edges``: (shop_id, a, b) undirected; ``labels``: (shop_id, key, label)
     initial labels. Returns (shop_id, key, label) with the component minimum.
+    Each round's labels are written once to the shared folder, which cuts the
+    lineage and lets a lost executor recompute only the current round.
     """
-    both = edges.select("shop_id", "a", "b").unionByName(edges.select("shop_id", F.col("b").alias("a"),
-                                                                      F.col("a").alias("b"))).distinct()
-    both = both.checkpoint(eager=True)
-    current = labels
-    for round_ in range(max_rounds):
+    both = materialize(edges.select("shop_id", "a", "b").unionByName(
+        edges.select("shop_id", F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "identity-edges")
+    current = materialize(labels, "identity-labels")
+    for _ in range(max_rounds):
         offered = (both.join(current.withColumnRenamed("key", "b"), ["shop_id", "b"])
                    .select("shop_id", F.col("a").alias("key"), "label"))
-        updated = current.unionByName(offered).groupBy("shop_id", "key").agg(F.min("label").alias("label"))
-        if round_ % checkpoint_every == checkpoint_every - 1:
-            updated = updated.checkpoint(eager=True)
+        updated = materialize(current.unionByName(offered).groupBy("shop_id", "key")
+                              .agg(F.min("label").alias("label")), "identity-labels")
         changed = (updated.alias("n").join(current.alias("o"), ["shop_id", "key"])
                    .filter(F.col("n.label") < F.col("o.label")).limit(1).count())
         current = updated
