@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import analytics, daily, forecast, fulfillment, identity, kpi_store, orders, pages, payouts
 from tillroll.operators import propensity, quality
 from tillroll.operators import stores, traffic
-from tillroll.session import apply_settings, new_run_dir, shared_dir
+from tillroll.session import apply_settings, materialize, new_run_dir, shared_dir
 from tillroll.sources import ads, catalog, fx, production, shop_orders as shop_order_source
 from tillroll.sources import payouts as payout_source
 from tillroll.sources.tables import Tables
@@ -300,7 +300,7 @@ def append_metrics(spark, folder, runs: int = 2, table_path: str | None = None):
     path = table_path or f"{new_run_dir(spark, 'metrics')}/platform_metrics"
     metrics = daily.platform_metrics(*_kpi_inputs(_tables(spark, folder)))
     shared_dir(spark)
-    metrics = metrics.checkpoint(eager=True)
+    metrics = materialize(metrics, "job")
     for _ in range(runs):
         stores.append_metric_rows(metrics, path)
     return spark.read.parquet(path)
@@ -365,8 +365,8 @@ def append_new(spark, folder, loads: int = 2, as_of=DEFAULT_AS_OF):
     shared_dir(spark)
     path = f"{new_run_dir(spark, 'store')}/pages"
     stores.copy_store(spark, t.sink_pages, path)
-    before = spark.read.parquet(path).select("page_id").checkpoint(eager=True)
-    records = stores.new_records(*_store_inputs(t), as_of).checkpoint(eager=True)
+    before = materialize(spark.read.parquet(path).select("page_id"), "job")
+    records = materialize(stores.new_records(*_store_inputs(t), as_of), "job")
     for _ in range(loads):
         stores.append_new(path, records, as_of)
     after = spark.read.parquet(path)

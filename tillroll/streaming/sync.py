@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import materialize
+
 from tillroll.operators.fulfillment import production_records
 from tillroll.operators.orders import order_records, with_financials
 from tillroll.operators.payouts import PAYOUT_FACT_COLUMNS, payout_records, summarise_payouts
@@ -51,8 +53,8 @@ def insert_unseen(spark: SparkSession, store_dir: str, batch_id: int, initial: D
     The unseen candidates are materialised before counting and writing, so the
     report is taken before the write and a replay computes the same rows.
     """
-    fresh = candidates.join(held_keys(spark, store_dir, initial, batch_id), "record_key", "left_anti") \
-        .checkpoint(eager=True)
+    fresh = materialize(candidates.join(held_keys(spark, store_dir, initial, batch_id), "record_key", "left_anti"),
+                        "sync")
     successful = fresh.count()
     skipped = candidates.count() - successful
     write_batch(build(fresh), f"{store_dir}/records", batch_id)
@@ -90,7 +92,7 @@ def run_order_sync(spark: SparkSession, landing_glob: str, store_dir: str, check
     initial = stored_keys(initial_pages, "orders")
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        assessed = with_financials(assess_orders(batch)).checkpoint(eager=True)
+        assessed = materialize(with_financials(assess_orders(batch)), "sync")
         ok = F.col("reject_reason").isNull() & F.col("shipping_ok")
         bad = assessed.filter(~ok).withColumn("reject_reason", F.coalesce("reject_reason", F.lit("bad_shipping_price")))
         write_batch(bad.select("shop_id", "order_id", "landed_at", "created_at", "reject_reason"),
@@ -131,7 +133,7 @@ def run_session_sync(spark: SparkSession, landing_glob: str, store_dir: str, che
     initial = shops.sparkSession.createDataFrame([], "record_key string")
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        assessed = assess_orders(batch).checkpoint(eager=True)
+        assessed = materialize(assess_orders(batch), "sync")
         ok = F.col("reject_reason").isNull()
         bad = assessed.filter(~ok)
         write_batch(bad.select("shop_id", "order_id", "landed_at", "created_at", "reject_reason"),
@@ -169,7 +171,7 @@ def run_production_sync(spark: SparkSession, landing_glob: str, store_dir: str,
     initial = stored_keys(initial_pages, "production_orders")
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        assessed = assess_production(batch).checkpoint(eager=True)
+        assessed = materialize(assess_production(batch), "sync")
         ok = F.col("reject_reason").isNull()
         bad = assessed.filter(~ok)
         write_batch(bad.select("shop_id", "production_id", "landed_at", "created_at", "reject_reason"),
@@ -207,7 +209,7 @@ def run_payout_sync(spark: SparkSession, landing_glob: str, store_dir: str, chec
     initial = stored_keys(initial_pages, "payouts")
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        responses = assess_responses(batch).checkpoint(eager=True)
+        responses = materialize(assess_responses(batch), "sync")
         rejected = responses.filter(F.col("reject_reason").isNotNull())
         write_batch(rejected.select("response_id", "shop_id", "landed_at", "reject_reason", "body"),
                     f"{store_dir}/quarantine_responses", batch_id)
