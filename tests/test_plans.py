@@ -18,7 +18,8 @@ def plan_text(df) -> str:
 
 @pytest.mark.parametrize("name", ["daily_kpis", "order_facts", "traffic_sessions", "fulfillment_facts",
                                   "payout_facts", "campaign_performance", "load_report", "customer_cohorts",
-                                  "product_type_sales", "monthly_profit_and_loss"])
+                                  "product_type_sales", "monthly_profit_and_loss", "daily_sales", "payout_summary",
+                                  "customer_identity_graph"])
 def test_batch_jobs_stay_in_the_jvm_without_pair_joins(spark, sf0001, name):
     plan = plan_text(getattr(queries, name)(spark, sf0001))
     assert not [n for n in PYTHON_NODES + PAIR_NODES if n in plan], name
