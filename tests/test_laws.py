@@ -109,3 +109,20 @@ def test_identity_graph_matches_union_find(spark, sf0001):
     got = {r.order_id: (r.identity_id, r.identity_orders, r.identity_customers)
            for r in queries.customer_identity_graph(spark, sf0001).collect()}
     assert got == want
+
+
+def test_restatement_days_are_the_days_a_refresh_replaces(spark, sf0001):
+    from tillroll.operators import daily, kpi_store
+    from tillroll.plans.queries import DEFAULT_CUTOFF as cutoff
+    from tillroll.session import new_run_dir
+    t = Tables(spark, sf0001)
+    run = new_run_dir(spark, "restatement-test")
+    lb = kpi_store.landed_before
+    before = daily.daily_frame(lb(t.shop_orders, cutoff), lb(t.ad_insights, cutoff), lb(t.production_orders, cutoff),
+                               t.shops, lb(t.fx_rates, cutoff, "fetched_at"))
+    kpi_store.write_kpis(before, f"{run}/kpis", f"{run}/alerts")
+    replaced = kpi_store.refresh_stale_days(
+        daily.daily_frame(t.shop_orders, t.ad_insights, t.production_orders, t.shops, t.fx_rates),
+        f"{run}/kpis", f"{run}/alerts")
+    stale = {r.day for r in queries.late_order_restatement(spark, sf0001).select("day").distinct().collect()}
+    assert set(replaced) == stale
