@@ -1,9 +1,8 @@
 """Linking a shop's orders that belong to one person (connected components).
 
 Orders are linked through shared keys: the customer id and the normalised
-e-mail. Components are found on the key graph (one edge per order that has
-both keys) by iterative minimum-label propagation; each round's labels are written to
-the shared folder, so long chains stay cheap to plan and to recover.
+e-mail. Components are found on the key graph, which has one edge per order
+that has both keys.
 """
 
 from __future__ import annotations
@@ -11,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.components import connected_components
 from tillroll.operators.orders import with_customer_identity
-from tillroll.session import materialize, shared_dir
 from tillroll.sources.shop_orders import valid_orders
 
 
@@ -26,41 +25,20 @@ def _order_keys(orders: DataFrame) -> DataFrame:
     return keyed
 
 
-def components(edges: DataFrame, labels: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Minimum label over each connected component.
-
-    ``edges``: (shop_id, a, b) undirected; ``labels``: (shop_id, key, label)
-    initial labels. Returns (shop_id, key, label) with the component minimum.
-    Each round's labels are written once to the shared folder, which cuts the
-    lineage and lets a lost executor recompute only the current round.
-    """
-    both = materialize(edges.select("shop_id", "a", "b").unionByName(
-        edges.select("shop_id", F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "identity-edges")
-    current = materialize(labels, "identity-labels")
-    for _ in range(max_rounds):
-        offered = (both.join(current.withColumnRenamed("key", "b"), ["shop_id", "b"])
-                   .select("shop_id", F.col("a").alias("key"), "label"))
-        updated = materialize(current.unionByName(offered).groupBy("shop_id", "key")
-                              .agg(F.min("label").alias("label")), "identity-labels")
-        changed = (updated.alias("n").join(current.alias("o"), ["shop_id", "key"])
-                   .filter(F.col("n.label") < F.col("o.label")).limit(1).count())
-        current = updated
-        if changed == 0:
-            return current
-    raise RuntimeError("identity components did not converge")
-
-
 def customer_identity_graph(shop_orders: DataFrame) -> DataFrame:
     orders = with_customer_identity(valid_orders(shop_orders))
-    shared_dir(orders.sparkSession)
     keyed = _order_keys(orders)
     key_rows = (keyed.select("shop_id", "order_id", F.col("ck").alias("key"))
                 .unionByName(keyed.select("shop_id", "order_id", F.col("ek").alias("key")))
                 .filter(F.col("key").isNotNull()))
-    labels = key_rows.groupBy("shop_id", "key").agg(F.min("order_id").alias("label"))
-    edges = keyed.filter(F.col("ck").isNotNull() & F.col("ek").isNotNull()) \
-        .select("shop_id", F.col("ck").alias("a"), F.col("ek").alias("b")).distinct()
-    final = components(edges, labels)
+    in_shop = lambda key: F.concat_ws("/", F.col("shop_id").cast("string"), key)
+    linked = connected_components(keyed.filter(F.col("ck").isNotNull() & F.col("ek").isNotNull())
+                                  .select(in_shop("ck").alias("a"), in_shop("ek").alias("b")).distinct())
+    grouped = (key_rows.groupBy("shop_id", "key").agg(F.min("order_id").alias("first_order"))
+               .join(linked, in_shop("key") == F.col("node"), "left")
+               .withColumn("component", F.coalesce("component", in_shop("key"))))
+    least = grouped.groupBy("component").agg(F.min("first_order").alias("label"))
+    final = grouped.join(least, "component").select("shop_id", "key", "label")
     # Each order takes the label of its keys (all keys of an order share a component).
     order_label = (key_rows.join(final, ["shop_id", "key"]).groupBy("shop_id", "order_id")
                    .agg(F.min("label").alias("identity_id")))

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session time, ANSI arithmetic, adaptive
 # execution with skew-join splitting and partition coalescing.
@@ -79,19 +79,40 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named folder under the shared folder for one run."""
-    path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A unique folder name under the shared folder for one run; writers create it."""
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, name: str):
-    """Write ``df`` once to a fresh folder under the shared folder and read it back.
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
-    Used for small intermediate tables that several parts of a plan read:
-    one computation, lineage cut, and the copy survives executor loss.
+
+class Intermediate:
+    """A table of one run, written once to the shared folder.
+
+    ``frame`` reads the copy, which cuts the lineage and survives the loss of
+    executors. ``drop()`` deletes the copy as soon as no later step reads it;
+    copies that were not dropped go when the session ends.
+    """
+
+    def __init__(self, df: DataFrame, name: str):
+        self._spark = df.sparkSession
+        self._path = new_run_dir(self._spark, name)
+        df.write.parquet(self._path)
+        files, path = _file_system(self._spark, self._path)
+        files.deleteOnExit(path)
+        self.frame = self._spark.read.schema(df.schema).parquet(self._path)
+
+    def drop(self) -> None:
+        files, path = _file_system(self._spark, self._path)
+        files.delete(path, True)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back.
+
+    For intermediate tables that several parts of a plan read. The copy is
+    deleted when the session ends; use :class:`Intermediate` to delete it sooner.
     """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return Intermediate(df, name).frame
