@@ -29,7 +29,7 @@ def test_leaves_reach_their_budgets(spark):
     rows += [(5000, None, None, None, 0), (5001, "", "en", "big", 0)]
     docs = spark.createDataFrame(rows, SCHEMA)
     total = sum(-(-len(r[1] or "") // 4) for r in rows)
-    for parts in (50, 20_000):
+    for parts in (50, 2_000):
         chosen = mix_sources(docs, ["lang", "source"], {("en", "small"): 3.0}, max_epochs=3,
                              rows_per_part=parts).collect()
         used = Counter()

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm import classifier, exact, mixing, personal, rules
+from tillroll.llm import classifier, exact, mixing, near, personal, rules
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,6 +19,11 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return exact.exact_duplicates(_table(spark, folder, "documents"))
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document its group of near copies, by runs of four words and a similarity of 0.85."""
+    return near.near_duplicates(_table(spark, folder, "documents"), size=4, percent=85)
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data and credentials in every document."""
     return personal.find_personal_data(_table(spark, folder, "documents"))

@@ -57,7 +57,7 @@ def share_out(budget: float, supply: Mapping[Path, float], weights: Mapping[Path
 
 
 def mix_sources(docs: DataFrame, levels: Sequence[str], weights: Mapping[Path, float], budget_share: float = 1.0,
-                max_epochs: int = 1, seed: int = 0, rows_per_part: int = 20_000) -> DataFrame:
+                max_epochs: int = 1, seed: int = 0, rows_per_part: int = 2_000) -> DataFrame:
     """Choose documents so that groups reach their target weights.
 
     ``levels`` names the columns of the tree from the top; ``weights`` as in
