@@ -5,9 +5,13 @@ Each job reads the whole tables it names (Parquet, ``<folder>/<table>.parquet``)
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm import classifier, exact, mixing, near, personal, rules
+from tillroll.llm import classifier, exact, lines, mixing, near, personal, pieces, repeats, rules
+
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,6 +38,22 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return rules.quality_report(_table(spark, folder, "documents"))
 
 
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without strings of 100 bytes that the corpus held before."""
+    return repeats.remove_repeats(_table(spark, folder, "documents"), length=100).drop("kept")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without passages of 50 words or more, in whole lines, that came before."""
+    return lines.drop_repeated_passages(_table(spark, folder, "documents"))
+
+
+def sampled_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document; ``tokenizers`` is the model's folder, by default TOKENIZER_DIR."""
+    model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    return pieces.encode_texts(_table(spark, folder, "documents"), model)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The documents chosen for a training mix with target weights by domain, language and source."""
     return mixing.mix_corpus(_table(spark, folder, "documents"))

@@ -96,10 +96,13 @@ def _fragments(docs: DataFrame, size: int) -> DataFrame:
 
 def _possible_partners(first: DataFrame, percent: int) -> DataFrame:
     """doc_id of the documents that share enough of their first n-grams with others."""
-    ngrams = first.select("doc_id", "n", F.explode("first").alias("ngram"))
+    # Six of the eight bytes are enough here: a chance match only keeps a document for the next step.
+    ngrams = first.select("doc_id", F.explode("first").alias("ngram")).select(
+        "doc_id", F.shiftright("ngram", 16).alias("ngram"))
     common = ngrams.groupBy("ngram").count().filter("count > 1").select("ngram")
     least = _shared_column(F.floor((F.col("n") * percent + 99) / 100))
-    return ngrams.join(common, "ngram").groupBy("doc_id", "n").count().filter(F.col("count") >= least).select("doc_id")
+    shared = ngrams.join(common, "ngram").groupBy("doc_id").count()
+    return shared.join(first.select("doc_id", "n"), "doc_id").filter(F.col("count") >= least).select("doc_id").distinct()
 
 
 def _shared_column(n: Column) -> Column:
@@ -125,10 +128,14 @@ def _rarest(fragments: DataFrame, percent: int) -> DataFrame:
 
 
 def _can_match(percent: int) -> Column:
-    """Sizes close enough, and no more n-grams already missed than similar sets can differ in."""
-    small, large = F.least("n", "other_n"), F.greatest("n", "other_n")
-    return (100 * small >= percent * large) & (
-        (100 + percent) * (F.col("place") + F.col("other_place")) <= (100 - percent) * (small + large))
+    """Whether two sets can still overlap enough when this is the first n-gram that they share.
+
+    All n-grams before it are missing from the other set, which bounds the overlap
+    by what is left of either set, and the difference by what is missed on both sides.
+    """
+    both, missed = F.col("n") + F.col("other_n"), F.col("place") + F.col("other_place")
+    left = F.least(F.col("n") - F.col("place"), F.col("other_n") - F.col("other_place"))
+    return ((100 + percent) * left >= percent * both) & ((100 + percent) * missed <= (100 - percent) * both)
 
 
 def _similar(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
