@@ -92,7 +92,7 @@ def _extend(pairs: DataFrame) -> DataFrame:
     return pairs.mapInArrow(compute, "doc_id long, first long, last long")
 
 
-def repeated_runs(docs: DataFrame, min_words: int = 50, window: int = 2) -> DataFrame:
+def repeated_runs(docs: DataFrame, min_words: int = 50, window: int = 1) -> DataFrame:
     """(doc_id, runs): runs of lines, first and last included, that an earlier place also holds."""
     table = materialize(_line_table(docs.filter("doc_id is not null"), min_words, window), "lines")
     prints = table.select("doc_id", F.explode("prints").alias("p")).select("doc_id", "p.gram", "p.line").distinct()
@@ -105,13 +105,13 @@ def repeated_runs(docs: DataFrame, min_words: int = 50, window: int = 2) -> Data
     return runs.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
 
 
-def drop_repeated_passages(docs: DataFrame, min_words: int = 50, window: int = 2) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, min_words: int = 50, window: int = 1) -> DataFrame:
     """Every text without the lines of passages that came before in the corpus.
 
     A passage is a run of whole lines with at least ``min_words`` words. Its first
-    place, by doc_id and line, stays. A copy is compared with the first place of each of its
-    selected grams, so up to ``window - 1`` lines at the edge of a copy can stay where that
-    place holds less of the passage than a later one. Returns doc_id, n_lines, n_removed and text. Null and empty texts
+    place, by doc_id and line, stays. With a ``window`` of 1 every gram is a fingerprint and no
+    copy is missed. A larger one selects fewer, and is sure to find passages that hold as many
+    grams as the window. Returns doc_id, n_lines, n_removed and text. Null and empty texts
     become one empty line, repeated rows are cut alike, rows without a doc_id stay whole.
     """
 
