@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.text import Texts, factors, mix, slices
-from tillroll.session import materialize
+from tillroll.session import Intermediate, release_shuffles
 
 GRAM = 32
 BUCKET_ROWS = 10_000
@@ -219,30 +219,42 @@ def repeated_ranges(docs: DataFrame, length: int = 100) -> DataFrame:
     one. Ranges may overlap. Matches never cross documents; null texts have none.
     """
     docs = docs.filter("doc_id is not null")
+
+    def keep(df: DataFrame, name: str, *finished: Intermediate) -> Intermediate:
+        """Write a step and free the disk of those before it."""
+        written = Intermediate(df, f"repeats-{name}")
+        for step in finished:
+            step.drop()
+        release_shuffles(docs.sparkSession)
+        return written
+
     regions = _region_rows(docs, length)
     prints = regions.groupBy("print").agg(F.count("*").alias("n"), F.max("several").alias("any")).filter("n > 1 or any")
-    shared = materialize(regions.join(prints.select("print"), "print"), "repeats-shared")
-    classes = materialize(shared.groupBy("print", "content", "windows").agg(
-        F.min(F.struct("doc_id", "first")).alias("earliest"), F.max("several").alias("several")), "repeats-classes")
-    copies = shared.join(classes.drop("several"), ["print", "content", "windows"]).filter(
+    shared = keep(regions.join(prints.select("print"), "print"), "shared")
+    classes = keep(shared.frame.groupBy("print", "content", "windows").agg(
+        F.min(F.struct("doc_id", "first")).alias("earliest"), F.max("several").alias("several"),
+        F.count("*").alias("places")), "classes")
+    copied = classes.frame.filter("places > 1").drop("several", "places")
+    copies = keep(shared.frame.join(copied, ["print", "content", "windows"]).filter(
         F.struct("doc_id", "first") != F.col("earliest")).select(
-        "doc_id", F.col("first").alias("start"), (F.col("first") + F.col("windows") + length - 1).alias("end"))
+        "doc_id", F.col("first").alias("start"), (F.col("first") + F.col("windows") + length - 1).alias("end")),
+        "copies", shared)
 
     # A print with very many different regions is split: every two of its shards meet in a bucket of their own.
-    differing = classes.groupBy("print").agg(F.count("*").alias("n"), F.max("several").alias("any")) \
+    differing = classes.frame.groupBy("print").agg(F.count("*").alias("n"), F.max("several").alias("any")) \
         .filter("n > 1 or any").select("print", (1 + F.floor(F.col("n") / BUCKET_ROWS)).alias("shards"))
-    wanted = classes.join(differing, "print").select(
+    wanted = classes.frame.join(differing, "print").select(
         F.col("earliest.doc_id").alias("doc_id"), "print", F.col("earliest.first").alias("first"), "windows", "shards")
-    pieces = materialize(_pieces(docs, wanted, length), "repeats-pieces")
-    buckets = 1 + pieces.count() // BUCKET_ROWS
+    pieces = keep(_pieces(docs, wanted, length), "pieces", classes)
+    buckets = 1 + pieces.frame.count() // BUCKET_ROWS
     own = F.pmod(F.xxhash64("doc_id", "first"), F.col("shards"))
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1), lambda other: F.xxhash64(
         "print", F.least(own, other), F.greatest(own, other)))
-    dealt = pieces.withColumn("bucket", F.explode(
+    dealt = pieces.frame.withColumn("bucket", F.explode(
         F.when(F.col("shards") == 1, F.array(F.pmod("print", F.lit(buckets)))).otherwise(pairs)))
-    borders = dealt.select("bucket", "doc_id", "first", "piece").groupBy("bucket").applyInArrow(
-        _bucket_repeats(length), "doc_id long, start long, end long")
-    return copies.union(borders)
+    borders = keep(dealt.select("bucket", "doc_id", "first", "piece").groupBy("bucket").applyInArrow(
+        _bucket_repeats(length), "doc_id long, start long, end long"), "borders", pieces)
+    return copies.frame.union(borders.frame)
 
 
 def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
