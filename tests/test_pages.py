@@ -30,11 +30,11 @@ def test_order_pages_omit_empty_email_and_lists(spark, sf0001):
         page = json.loads(row.properties)
         record = records[row.order_id]
         assert ("Customer Email" in page) == (record.customer_email != "")
-        assert ("Tags" in page) == any(t != "" for t in record.tags[:10])
+        assert ("Tags" in page) == any(t != "" for t in record.tags)
         assert len(page) <= 24
 
 
 def test_fulfillment_pages_keep_nulls(spark, sf0001):
     pages = [json.loads(r.properties) for r in queries.export_fulfillment_pages(spark, sf0001).collect()]
     assert all(len(p) == 34 for p in pages)
-    assert any(p["Sent to Production"] == {"date": {"start": None}} for p in pages)
+    assert any(p["Sent to Production"] == {"date": None} for p in pages)

@@ -6,13 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Decimal amount as the sources send it: optional minus, digits, optional point and digits.
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # Whole number made of digits only.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 # ISO-8601 instant: date, 'T' or one space, time with seconds, optional fraction, Z or +hh:mm.
-INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 # The same without a fractional part, as production timestamps are written.
-INSTANT_SECONDS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})$"
+INSTANT_SECONDS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 MONEY = "decimal(18,2)"
 
@@ -53,8 +53,15 @@ def to_instant(c, allow_fraction: bool = True) -> Column:
 
 
 def written_date(c) -> Column:
-    """The date as written: the first ten characters read as a date, else null."""
-    return F.substring(col_(c), 1, 10).try_cast("date")
+    """The date as written: the first ten characters when they are a whole date, else null."""
+    text = F.substring(col_(c), 1, 10)
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
+
+
+def is_json(c) -> Column:
+    """Whether the text is one JSON value with nothing after it."""
+    wrapped = F.concat(F.lit("["), col_(c), F.lit("]"))
+    return F.coalesce(F.try_parse_json(wrapped).isNotNull() & (F.json_array_length(wrapped) == 1), F.lit(False))
 
 
 def strip_ws(c) -> Column:
@@ -114,7 +121,3 @@ def _int_div(x: Column, y: Column) -> Column:
 def money_sum(c) -> Column:
     """Σ of a decimal(18,2) column as decimal(18,2), 0 when there are no values."""
     return F.coalesce(F.sum(col_(c)), F.lit(0)).cast(MONEY)
-
-
-def zero_money() -> Column:
-    return F.lit(0).cast(MONEY)

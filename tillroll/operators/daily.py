@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.lookups import METRIC_LABELS
-from tillroll.functions.parsing import MONEY, half_up, ratio, to_money
+from tillroll.functions.parsing import exact_half_up, MONEY, half_up, ratio, to_money
 from tillroll.session import materialize
 from tillroll.operators.fulfillment import daily_cost_totals
 from tillroll.operators.orders import with_financials
@@ -223,8 +223,7 @@ def daily_frame(shop_orders: DataFrame, ad_insights: DataFrame, production_order
     spine = shop_days(shops, days, start, end)
     ads = read_ad_insights(ad_insights)
     costs = daily_cost_totals(production_orders)
-    # One row per calendar day of the span: a bounded table, safe to broadcast.
-    rates = F.broadcast(rate_as_of(spine.select("day"), fx_rates).select("day", "exchange_rate"))
+    rates = rate_as_of(spine.select("day"), fx_rates).select("day", "exchange_rate")
     wide = (spine.join(days, ["shop_id", "day"], "left")
             .join(ads, ["shop_id", "day"], "left")
             .join(costs, ["shop_id", "day"], "left")
@@ -261,11 +260,18 @@ def with_profit(df: DataFrame) -> DataFrame:
     """
     r = F.col("exchange_rate")
     spend, sales, cogs = F.col("meta_ad_spend"), F.col("shopify_sales"), F.col("printify_cogs")
-    profit_eur_exact = (sales - cogs) * r - spend  # scale 8: cents times rate micro-units
+    # Whole numbers throughout: cents times millionths of the rate, so nothing is rounded on the way.
+    millionths = (r * 1_000_000).cast("decimal(14,0)")
+    exact = (((sales - cogs) * 100).cast("decimal(20,0)") * millionths
+             - (spend * 100_000_000).cast("decimal(30,0)")).cast("decimal(38,0)")
+
+    def money(divisor):
+        return (exact_half_up(exact, divisor.cast("decimal(38,0)")) / 100).cast(MONEY)
+
     unconverted = (sales - spend - cogs).cast(MONEY)
     return (df.withColumn("meta_ad_spend_usd", F.when(r > 0, ratio(spend, r, 2, 1, 2, 6)).otherwise(spend))
-            .withColumn("profit_usd", F.when(r > 0, ratio(profit_eur_exact, r, 2, 1, 8, 6)).otherwise(unconverted))
-            .withColumn("profit_eur", F.when(r > 0, ratio(profit_eur_exact, F.lit(1), 2, 1, 8, 0))
+            .withColumn("profit_usd", F.when(r > 0, money(millionths)).otherwise(unconverted))
+            .withColumn("profit_eur", F.when(r > 0, money(F.lit(1_000_000)))
                         .otherwise(unconverted)))
 
 

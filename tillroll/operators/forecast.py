@@ -1,7 +1,7 @@
 """Daily sales forecasts per shop from the KPI history.
 
-Method: a seasonal (day-of-week) mean over the trailing weeks, scaled by the
-ratio of the most recent weeks' level to that window's level. It is computed
+Method: a seasonal (day-of-week) mean over the whole history in which older weeks
+count less, scaled by the ratio of the most recent weeks' level to the mean level. It is computed
 with window-free aggregations per shop and weekday, so it scales with the
 number of shop days and never gathers a shop's history into one place.
 """
@@ -19,23 +19,28 @@ def _with_position(history: DataFrame, last_day: DataFrame) -> DataFrame:
     return history.join(last_day, "shop_id").withColumn("age", F.datediff("last_day", "day"))
 
 
-def seasonal_forecast(history: DataFrame, horizon: int = 28, weeks: int = 8, recent_weeks: int = 2) -> DataFrame:
+def seasonal_forecast(history: DataFrame, horizon: int = 28, weeks: int = 4, recent_weeks: int = 2) -> DataFrame:
     """Forecast ``shopify_sales`` and ``shopify_orders`` for ``horizon`` days after each shop's history.
 
     ``history`` has one row per shop day (shop_id, day, shopify_sales,
     shopify_orders), zeros included. The forecast for a future day is the
-    mean of the same weekday over the last ``weeks`` weeks, times the level
-    of the last ``recent_weeks`` weeks relative to the whole window.
+    mean of the same weekday, times the level of the last ``recent_weeks`` weeks
+    relative to the mean level. A day's weight falls to half every ``weeks`` weeks.
     """
     last_day = history.groupBy("shop_id").agg(F.max("day").alias("last_day"))
-    window = _with_position(history, last_day).filter(F.col("age") < weeks * 7)
+    aged = _with_position(history, last_day)
+    weight = F.pow(F.lit(0.5), F.col("age") / (7 * weeks))
+
+    def mean(value):
+        return F.sum(value * weight) / F.sum(weight)
+
     sales, orders = F.col("shopify_sales").cast("double"), F.col("shopify_orders").cast("double")
     recent = F.col("age") < recent_weeks * 7
-    level = window.groupBy("shop_id").agg(
-        F.avg(sales).alias("all_sales"), F.avg(orders).alias("all_orders"),
+    level = aged.groupBy("shop_id").agg(
+        mean(sales).alias("all_sales"), mean(orders).alias("all_orders"),
         F.avg(F.when(recent, sales)).alias("recent_sales"), F.avg(F.when(recent, orders)).alias("recent_orders"))
-    profile = window.groupBy("shop_id", F.dayofweek("day").alias("weekday")).agg(
-        F.avg(sales).alias("weekday_sales"), F.avg(orders).alias("weekday_orders"))
+    profile = aged.groupBy("shop_id", F.dayofweek("day").alias("weekday")).agg(
+        mean(sales).alias("weekday_sales"), mean(orders).alias("weekday_orders"))
 
     def scale(recent_col, all_col):
         return F.when(F.col(all_col) > 0, F.col(recent_col) / F.col(all_col)).otherwise(F.lit(1.0))

@@ -28,7 +28,7 @@ def number(value: Column) -> Column:
 
 
 def date(value: Column) -> Column:
-    return F.struct(F.struct(value.alias("start")).alias("date"))
+    return F.struct(F.when(value.isNotNull(), F.struct(value.alias("start"))).alias("date"))
 
 
 def select(value: Column) -> Column:
@@ -154,9 +154,14 @@ def read_payout_pages(pages: DataFrame, as_of, days_back: int = 7) -> DataFrame:
 
 # ---------------------------------------------------------------- order, session and production pages
 
-def _nonempty_list(values: Column, limit: int = 10) -> Column:
-    """Cut to ``limit`` first, then drop blanks; null when nothing is left (property omitted)."""
-    kept = F.filter(F.slice(values, 1, limit), lambda v: v != "")
+def known(make, value: Column) -> Column:
+    """The property, or null when its value is unknown, so that it is omitted."""
+    return F.when(value.isNotNull(), make(value))
+
+
+def _nonempty_list(values: Column) -> Column:
+    """All values without blanks; null when nothing is left (property omitted)."""
+    kept = F.filter(values, lambda v: v != "")
     return F.when(F.size(kept) > 0, multi_select(kept))
 
 
@@ -181,27 +186,27 @@ def export_order_pages(records: DataFrame) -> DataFrame:
 
 
 def export_session_pages(records: DataFrame) -> DataFrame:
-    """Traffic-store pages: up to 30 properties; names cut to 100 characters."""
+    """Traffic-store pages: up to 30 properties; unknown values are omitted."""
     c = F.col
-    props = [("Session ID", title(F.substring(c("session_id"), 1, 100))),
-             ("Date", date(F.substring(c("date"), 1, 10))), ("Visitor Type", select(c("visitor_type"))),
-             ("Traffic Source", select(c("traffic_source"))), ("Medium", select(c("medium"))),
-             ("Campaign Name", rich_text(c("utm_campaign"))),
+    props = [("Session ID", title(c("session_id"))),
+             ("Date", date(F.substring(c("date"), 1, 10))), ("Visitor Type", known(select, c("visitor_type"))),
+             ("Traffic Source", known(select, c("traffic_source"))), ("Medium", known(select, c("medium"))),
+             ("Campaign Name", known(rich_text, c("utm_campaign"))),
              ("Order Number", rich_text(c("order_number").cast("string"))),
              ("Source Details", rich_text(F.when(c("traffic_source") == "referral", c("referral_website"))
                                           .otherwise(c("source_details")))),
-             ("UTM Parameters", rich_text(c("utm_parameters"))), ("Device Type", select(c("device_type"))),
-             ("Operating System", select(c("operating_system"))), ("Browser", select(c("browser"))),
-             ("Screen Resolution", rich_text(c("screen_resolution"))), ("Country", select(c("country"))),
-             ("State/Province", rich_text(c("state_province"))), ("City", rich_text(c("city"))),
-             ("Timezone", select(c("timezone"))), ("Page Views", number(c("pages_viewed"))),
-             ("Session Duration", number(c("session_duration"))), ("Bounce Rate", checkbox(c("bounce_rate"))),
-             ("Entry Page", rich_text(c("entry_page"))), ("Exit Page URL", rich_text(c("exit_page"))),
-             ("Converted", checkbox(c("converted"))), ("Order Value", number(c("order_value"))),
+             ("UTM Parameters", known(rich_text, c("utm_parameters"))), ("Device Type", known(select, c("device_type"))),
+             ("Operating System", known(select, c("operating_system"))), ("Browser", known(select, c("browser"))),
+             ("Screen Resolution", known(rich_text, c("screen_resolution"))), ("Country", known(select, c("country"))),
+             ("State/Province", known(rich_text, c("state_province"))), ("City", known(rich_text, c("city"))),
+             ("Timezone", known(select, c("timezone"))), ("Page Views", known(number, c("pages_viewed"))),
+             ("Session Duration", known(number, c("session_duration"))), ("Bounce Rate", known(checkbox, c("bounce_rate"))),
+             ("Entry Page", known(rich_text, c("entry_page"))), ("Exit Page URL", known(rich_text, c("exit_page"))),
+             ("Converted", known(checkbox, c("converted"))), ("Order Value", known(number, c("order_value"))),
              ("Product Categories", _nonempty_list(c("products_viewed"))),
-             ("Cart Added", checkbox(c("cart_added"))), ("Checkout Started", checkbox(c("checkout_started"))),
-             ("Page Load Time", number(c("page_load_time"))), ("Purchase Time", number(c("time_to_purchase"))),
-             ("Touch Points", number(c("touch_points")))]
+             ("Cart Added", known(checkbox, c("cart_added"))), ("Checkout Started", known(checkbox, c("checkout_started"))),
+             ("Page Load Time", known(number, c("page_load_time"))), ("Purchase Time", known(number, c("time_to_purchase"))),
+             ("Touch Points", known(number, c("touch_points")))]
     return records.select("session_id", encode(props).alias("properties"))
 
 
@@ -210,9 +215,9 @@ def export_fulfillment_pages(records: DataFrame) -> DataFrame:
     c = F.col
 
     def listed(col):
-        return multi_select(F.filter(F.slice(c(col), 1, 10), lambda v: v != ""))
+        return multi_select(F.filter(c(col), lambda v: v != ""))
 
-    props = [("Order ID", title(F.substring(c("order_id"), 1, 100))), ("Date", date(c("date"))),
+    props = [("Order ID", title(c("order_id"))), ("Date", date(c("date"))),
              ("Created At", date(c("created_at"))),
              ("Sent to Production", date(F.when(c("sent_to_production") != "", c("sent_to_production")))),
              ("Shopify Order ID", rich_text(c("shopify_order_id"))), ("Print Provider", rich_text(c("print_provider"))),

@@ -116,7 +116,7 @@ def recent_payouts(payout_responses: DataFrame, as_of, days_back: int = 7) -> Da
     since = F.date_sub(F.lit(as_of).cast("date"), days_back)
     facts = payout_records(read_payouts(payout_responses), as_of) \
         .filter(F.col("settlement_date_formatted").cast("date") >= since)
-    order = Window.orderBy(F.col("issued_ts").desc(), F.col("payout_id").cast("decimal(38,0)").asc(),
+    order = Window.orderBy(F.col("issued_ts").desc(), F.col("payout_id").try_cast("decimal(38,0)").asc(),
                            F.col("payout_id").asc())
     return facts.select(F.row_number().over(order).cast("bigint").alias("position"), "payout_id",
                         "settlement_date_formatted", "gross_sales", "net_amount", "currency", "payout_status",

@@ -36,29 +36,43 @@ def _kpi_inputs(t: Tables):
     return t.shop_orders, t.ad_insights, t.production_orders, t.shops, t.fx_rates
 
 
+def _set_aside(rejected: DataFrame, name: str, path: str | None) -> DataFrame:
+    """Write rejected records to their quarantine table and return what it holds."""
+    path = path or f"{new_run_dir(rejected.sparkSession, 'quarantine')}/{name}"
+    rejected.write.mode("overwrite").parquet(path)
+    return rejected.sparkSession.read.schema(rejected.schema).parquet(path)
+
+
 # ---------------------------------------------------------------- sources
 
-def read_shop_orders(spark, folder):
-    return shop_order_source.read_shop_orders(_tables(spark, folder).shop_orders)
+def read_shop_orders(spark, folder, quarantine_path: str | None = None):
+    """Valid orders; those that cannot be used go to the quarantine table."""
+    landed = _tables(spark, folder).shop_orders
+    _set_aside(shop_order_source.quarantine_shop_orders(landed), "shop_orders", quarantine_path)
+    return shop_order_source.read_shop_orders(landed)
 
 
 def quarantine_shop_orders(spark, folder, quarantine_path: str | None = None):
     rejected = shop_order_source.quarantine_shop_orders(_tables(spark, folder).shop_orders)
-    path = quarantine_path or f"{new_run_dir(spark, 'quarantine')}/shop_orders"
-    rejected.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return _set_aside(rejected, "shop_orders", quarantine_path)
 
 
 def read_products(spark, folder):
     return catalog.read_products(_tables(spark, folder).shop_products)
 
 
-def read_ad_insights(spark, folder):
-    return ads.read_ad_insights(_tables(spark, folder).ad_insights)
+def read_ad_insights(spark, folder, quarantine_path: str | None = None):
+    """One insight per shop and day; days whose numbers do not parse go to the quarantine table."""
+    landed = _tables(spark, folder).ad_insights
+    _set_aside(ads.quarantine_ad_insights(landed), "ad_insights", quarantine_path)
+    return ads.read_ad_insights(landed)
 
 
-def read_production_orders(spark, folder):
-    return production.read_production_orders(_tables(spark, folder).production_orders)
+def read_production_orders(spark, folder, quarantine_path: str | None = None):
+    """Valid production orders; those that cannot be used go to the quarantine table."""
+    landed = _tables(spark, folder).production_orders
+    _set_aside(production.quarantine_production(landed), "production_orders", quarantine_path)
+    return production.read_production_orders(landed)
 
 
 def select_shop(spark, folder, shop: int | None = None):
@@ -66,15 +80,17 @@ def select_shop(spark, folder, shop: int | None = None):
     return production.select_shop(t.production_orders, t.shops, shop)
 
 
-def read_payouts(spark, folder):
-    return payout_source.read_payouts(_tables(spark, folder).payout_responses)
+def read_payouts(spark, folder, quarantine_path: str | None = None, payout_quarantine_path: str | None = None):
+    """Latest payouts; unusable responses and payouts go to a quarantine table each."""
+    landed = _tables(spark, folder).payout_responses
+    _set_aside(payout_source.quarantine_payout_responses(landed), "payout_responses", quarantine_path)
+    _set_aside(payout_source.quarantine_payouts(landed), "payouts", payout_quarantine_path)
+    return payout_source.read_payouts(landed)
 
 
 def quarantine_payout_responses(spark, folder, quarantine_path: str | None = None):
     rejected = payout_source.quarantine_payout_responses(_tables(spark, folder).payout_responses)
-    path = quarantine_path or f"{new_run_dir(spark, 'quarantine')}/payout_responses"
-    rejected.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return _set_aside(rejected, "payout_responses", quarantine_path)
 
 
 def read_fx_rates(spark, folder):
@@ -120,8 +136,10 @@ def order_product_categories(spark, folder):
     return orders.order_product_categories(t.shop_orders, t.shop_products)
 
 
-def order_facts(spark, folder, start=None, end=None):
+def order_facts(spark, folder, start=None, end=None, quarantine_path: str | None = None):
+    """Order records; orders that fail validation go to the quarantine table."""
     t = _tables(spark, folder)
+    _set_aside(orders.order_rejects(t.shop_orders), "order_facts", quarantine_path)
     return orders.order_facts(t.shop_orders, t.shop_products, start, end)
 
 
@@ -242,21 +260,33 @@ def join_daily_sources(spark, folder, start=None, end=None):
     return daily.join_daily_sources(*_kpi_inputs(_tables(spark, folder)), start, end)
 
 
-def validate_daily_sales(spark, folder, start=None, end=None):
+def validate_daily_sales(spark, folder, start=None, end=None, alert_path: str | None = None):
+    """The verdict on every shop day; rejected days go to the alert table."""
     t = _tables(spark, folder)
-    return daily.validate_daily_sales(t.shop_orders, t.shops, start, end)
+    judged = materialize(daily.validate_daily_sales(t.shop_orders, t.shops, start, end), "verdicts")
+    _set_aside(judged.filter(~F.col("accepted")), "rejected_days", alert_path)
+    return judged
 
 
 def daily_profit(spark, folder, start=None, end=None):
     return daily.daily_profit(*_kpi_inputs(_tables(spark, folder)), start, end)
 
 
-def daily_kpis(spark, folder, start=None, end=None):
-    return daily.daily_kpis(*_kpi_inputs(_tables(spark, folder)), start, end)
+def daily_kpis(spark, folder, start=None, end=None, table_path: str | None = None, alert_path: str | None = None, replace=False):
+    """Compute the daily KPIs, store the accepted days and put the rejected ones in the alert table.
+
+    Shop days already stored are skipped unless ``replace`` is set. Returns the
+    stored rows from ``start`` to ``end``.
+    """
+    stored = store_daily_kpis(spark, folder, table_path, alert_path, start, end, replace)
+    return orders.in_range(stored, "day", start, end)
 
 
-def platform_metrics(spark, folder, start=None, end=None):
-    return daily.platform_metrics(*_kpi_inputs(_tables(spark, folder)), start, end)
+def platform_metrics(spark, folder, start=None, end=None, table_path: str | None = None):
+    """The KPIs as long rows, appended to the metrics table, which is created when missing."""
+    metrics = materialize(daily.platform_metrics(*_kpi_inputs(_tables(spark, folder)), start, end), "metrics")
+    stores.append_metric_rows(metrics, table_path or f"{new_run_dir(spark, 'metrics')}/platform_metrics")
+    return metrics
 
 
 def store_daily_kpis(spark, folder, table_path: str | None = None, alert_path: str | None = None, start=None,
@@ -271,7 +301,7 @@ def store_daily_kpis(spark, folder, table_path: str | None = None, alert_path: s
         table_path, alert_path = table_path or f"{run}/daily_kpis", alert_path or f"{run}/alerts"
     frame = daily.daily_frame(*_kpi_inputs(_tables(spark, folder)), start, end)
     kpi_store.write_kpis(frame, table_path, alert_path, replace)
-    return spark.read.parquet(table_path).select(*daily.KPI_COLUMNS)
+    return kpi_store.read_kpis(frame, table_path)
 
 
 def replace_days(spark, folder, days: list | None = None, cutoff=DEFAULT_CUTOFF):
@@ -288,7 +318,7 @@ def replace_days(spark, folder, days: list | None = None, cutoff=DEFAULT_CUTOFF)
                                kpi_store.landed_before(t.fx_rates, cutoff, "fetched_at"))
     kpi_store.write_kpis(before, table, alerts)
     kpi_store.refresh_stale_days(daily.daily_frame(*_kpi_inputs(t)), table, alerts, days)
-    return spark.read.parquet(table).select("shop_id", "day", "shopify_sales", "shopify_orders", "profit_usd")
+    return kpi_store.read_kpis(before, table).select("shop_id", "day", "shopify_sales", "shopify_orders", "profit_usd")
 
 
 def late_order_restatement(spark, folder, cutoff=DEFAULT_CUTOFF):

@@ -14,6 +14,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
+    # An object with a repeated key is valid JSON.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
@@ -88,6 +90,11 @@ def _file_system(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the disk of finished steps: Spark deletes their shuffle files when its driver collects garbage."""
+    spark.sparkContext._jvm.System.gc()
+
+
 class Intermediate:
     """A table of one run, written once to the shared folder.
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType, TimestampType
 
+from tillroll.functions.parsing import is_json
 from tillroll.schemas import PRODUCTION_ORDERS, SHOP_ORDERS, SHOP_PRODUCTS
 
 
@@ -42,7 +43,7 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _parsed(lines: DataFrame, schema: StructType) -> DataFrame:
-    valid = F.expr("try_parse_json(line)").isNotNull()
+    valid = is_json("line")
     return lines.select("line", F.when(valid, F.from_json("line", schema)).alias("r"))
 
 
@@ -71,7 +72,7 @@ def read_production_envelopes(spark: SparkSession, path: str, shop_id=None, land
     must then be given.
     """
     lines = _lines(spark, path)
-    valid = F.expr("try_parse_json(line)").isNotNull()
+    valid = is_json("line")
     is_array = F.ltrim(F.col("line")).startswith("[")
     enveloped = F.when(valid & ~is_array, F.from_json("line", PRODUCTION_ENVELOPE))
     bare = F.when(valid & is_array, F.from_json("line", ArrayType(PRODUCTION_ITEM)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.parsing import to_instant, to_money
+from tillroll.functions.parsing import is_json, to_instant, to_money
 from tillroll.schemas import PAYOUT_BODY
 from tillroll.sources.common import latest
 
@@ -37,7 +37,7 @@ def assess_responses(payout_responses: DataFrame) -> DataFrame:
     """Each response with ``reject_reason`` ('bad_json', 'api_error' or null) and its nodes."""
     keys = F.expr("json_object_keys(body)")
     parsed = F.from_json("body", PAYOUT_BODY)
-    reason = (F.when(F.expr("try_parse_json(body)").isNull(), "bad_json")
+    reason = (F.when(~is_json("body"), "bad_json")
               .when(F.array_contains(keys, "errors"), "api_error"))
     edges = F.coalesce(parsed["data"]["shopifyPaymentsAccount"]["payouts"]["edges"],
                        F.array().cast("array<struct<node:" + PAYOUT_BODY["data"].dataType["node"]

@@ -18,6 +18,8 @@ def cents(c) -> "F.Column":
 def assess_production(rows: DataFrame) -> DataFrame:
     """Add typed columns and ``reject_reason`` (null when valid) to landed production rows."""
     created_ts = to_instant("created_at", allow_fraction=False)
+    too_large = [F.abs(F.coalesce(F.col(c), F.lit(0)).cast("decimal(20,0)")) >= 10 ** 17
+                 for c in ("total_price", "total_shipping", "total_tax")]
     return rows.select(
         "*",
         F.col("id").alias("production_id"),
@@ -25,7 +27,8 @@ def assess_production(rows: DataFrame) -> DataFrame:
         created_ts.alias("created_ts"),
         written_date("created_at").alias("written_day"),
         to_instant("sent_to_production_at", allow_fraction=False).alias("sent_ts"),
-        F.when(created_ts.isNull(), F.lit("bad_created_at")).alias("reject_reason"),
+        F.when(created_ts.isNull(), F.lit("bad_created_at"))
+        .when(too_large[0] | too_large[1] | too_large[2], F.lit("bad_amount")).alias("reject_reason"),
     )
 
 
