@@ -73,21 +73,29 @@ def _line_table(docs: DataFrame, min_words: int, window: int) -> DataFrame:
 
 
 def _extend(pairs: DataFrame) -> DataFrame:
-    """(doc_id, first, last): the lines around each match that are equal in both documents."""
+    """(doc_id, first, last): the lines around the matches of two documents that are equal in both."""
+
+    def runs(here: np.ndarray, there: np.ndarray, line: np.ndarray, other_line: np.ndarray) -> np.ndarray:
+        found = [np.zeros((0, 2), np.int64)]
+        for shift in np.unique(line - other_line):
+            low, high = max(0, shift), min(len(here), len(there) + shift)
+            differ = low + np.flatnonzero(here[low:high] != there[low - shift:high - shift])
+            marks = np.concatenate([[low - 1], differ, [high]])
+            at = np.unique(np.searchsorted(marks, line[line - other_line == shift]))
+            found.append(np.stack([marks[at - 1] + 1, marks[at] - 1], axis=1))
+        return np.concatenate(found)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs = []
-            for row in batch.to_pylist():
-                here, there, a, b = row["lines"], row["other_lines"], row["line"], row["other_line"]
-                back = on = 0
-                while back < min(a, b) and here[a - back - 1] == there[b - back - 1]:
-                    back += 1
-                while on < min(len(here) - a, len(there) - b) and here[a + on] == there[b + on]:
-                    on += 1
-                runs.append((row["doc_id"], a - back, a + on - 1))
-            columns = zip(*runs) if runs else ([], [], [])
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "first", "last"])
+            found = [np.zeros((0, 2), np.int64)]
+            for here, there, matches in zip(*(batch.column(c) for c in ("lines", "other_lines", "matches"))):
+                line, other_line = (part.to_numpy() for part in matches.values.flatten())
+                found.append(runs(here.values.to_numpy(), there.values.to_numpy(), line, other_line))
+            owner = np.repeat(np.arange(len(batch)), [len(part) for part in found[1:]])
+            first, last = np.concatenate(found).T
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(owner, pa.int64())), pa.array(first), pa.array(last)],
+                ["doc_id", "first", "last"])
 
     return pairs.mapInArrow(compute, "doc_id long, first long, last long")
 
@@ -98,7 +106,9 @@ def repeated_runs(docs: DataFrame, min_words: int = 50, window: int = 1) -> Data
     prints = table.select("doc_id", F.explode("prints").alias("p")).select("doc_id", "p.gram", "p.line").distinct()
     first = prints.groupBy("gram").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")) \
         .filter("n > 1").select("gram", F.col("first.doc_id").alias("other"), F.col("first.line").alias("other_line"))
-    pairs = prints.join(first, "gram").filter("doc_id <> other or line <> other_line").drop("gram")
+    # The lines of two documents meet once, however many grams they share.
+    pairs = prints.join(first, "gram").filter("doc_id <> other or line <> other_line").groupBy("doc_id", "other") \
+        .agg(F.collect_list(F.struct("line", "other_line")).alias("matches"))
     rows = table.select("doc_id", "lines").dropDuplicates(["doc_id"])
     other = rows.select(F.col("doc_id").alias("other"), F.col("lines").alias("other_lines"))
     runs = _extend(pairs.join(rows, "doc_id").join(other, "other"))
