@@ -70,11 +70,16 @@ def _regions(texts: Texts, length: int) -> tuple[np.ndarray, ...]:
 
     place = np.arange(len(grams))
     own = (grams == least[np.minimum(place, len(least) - 1)]) | (grams == least[np.maximum(place - width + 1, 0)])
-    seen = np.concatenate([[0], np.cumsum(own)])
+    chosen, seen = np.flatnonzero(own), np.concatenate([[0], np.cumsum(own)])
+    # Grams of the neighbouring regions lie in reach too, so only those equal to the region's own count.
+    ahead = seen[first]
+    reach = seen[first + count - 1 + width] - ahead
+    region = np.repeat(np.arange(len(first)), reach)
+    near = chosen[np.arange(len(region)) + np.repeat(ahead - (np.cumsum(reach) - reach), reach)]
+    several = np.bincount(region[grams[near] == least[first[region]]], minlength=len(first)) > 1
     content = mix((sums[first + count - 1 + length] - sums[first]) * inverse[first] + count.astype(np.uint64))
     text = np.searchsorted(offsets, first, "right") - 1
-    return (text, first - offsets[text], count, least[first], content,
-            seen[first + count - 1 + width] - seen[first] > 1)
+    return text, first - offsets[text], count, least[first], content, several & (count > 1)
 
 
 def _region_rows(docs: DataFrame, length: int) -> DataFrame:
