@@ -29,12 +29,14 @@ def test_merged_intervals_share_their_first_characters():
     pick = random.Random(2)
     strings = [bytes(pick.choice(b"ab") for _ in range(pick.randrange(40))) for _ in range(20)]
     string, start, interval = repeated_windows(strings, 6)
-    groups = {}
-    for s, a, g in zip(string, start, interval):
-        groups.setdefault(int(g), set()).add(strings[s][a:a + 6])
-    assert all(len(found) == 1 for found in groups.values())
-    assert len(groups) == len({s[a:a + 6] for s in strings for a in range(len(s) - 5)})
-    assert merge_transforms(np.zeros(1, np.int16), np.zeros(1, np.int16), 3)[0].tolist() == [False, True]
+    groups, expected = {}, {}
+    for s, a, g in zip(string.tolist(), start.tolist(), interval.tolist()):
+        groups.setdefault(g, set()).add((s, a))
+    for s, data in enumerate(strings):
+        for a in range(len(data) - 5):
+            expected.setdefault(data[a:a + 6], set()).add((s, a))
+    assert sorted(map(sorted, groups.values())) == sorted(sorted(found) for found in expected.values() if len(found) > 1)
+    assert not len(merge_transforms(np.zeros(1, np.int16), np.zeros(1, np.int16), 3)[0])
 
 
 def test_removal_matches_plain_search(spark):

@@ -26,6 +26,8 @@ from tillroll.session import Intermediate, release_shuffles
 
 GRAM = 32
 BUCKET_ROWS = 10_000
+# Small buckets of unrelated prints stay in a processor's cache.
+POOL_ROWS = 1_000
 _BASE = int(factors(1, 5)[0]) & ~7 | 5
 _BYTES = factors(256, 6)
 
@@ -127,47 +129,45 @@ def _transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return order, before[order].astype(np.int16)
 
 
+def _longer(transform: np.ndarray) -> np.ndarray:
+    """For the place of each suffix, the place of the one that starts a character earlier."""
+    places = np.empty(len(transform), np.int32)
+    places[np.argsort(transform, kind="stable")] = np.arange(len(transform))
+    return places
+
+
 def merge_transforms(old: np.ndarray, new: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Interleave two transforms by the first ``depth`` characters of their suffixes.
 
-    Returns for every place of the merged order whether it comes from ``new``,
-    and the interval it lies in: places of one interval share ``depth`` characters.
+    Returns the places, counted through both transforms, of all suffixes that share these characters
+    with another one, in merged order, and the interval each lies in. A suffix alone in its
+    interval stays alone, so later rounds leave it out.
     """
     both = np.concatenate([old, new])
-    ends_old, ends = int((old == 0).sum()), int((both == 0).sum())
-    is_new = np.arange(len(both)) >= len(old)
-    interval = np.zeros(len(both), np.int64)
+    longer = np.concatenate([_longer(old), _longer(new) + np.int32(len(old))])
+    place, interval = np.arange(len(both), dtype=np.int32), np.zeros(len(both), np.int32)
     for _ in range(depth):
-        taken = np.cumsum(is_new)
-        characters = both[np.where(is_new, len(old) + taken - 1, np.arange(len(both)) - taken)]
-        order = np.argsort(characters, kind="stable")
-        characters, origin = characters[order], interval[order]
-        starts = np.ones(len(both), bool)
-        starts[1:] = (characters[1:] != characters[:-1]) | (origin[1:] != origin[:-1])
-        # Every end mark is a character of its own; those of the old shard come first.
-        starts[:ends + 1] = True
-        is_new = is_new[order]
-        is_new[:ends] = np.arange(ends) >= ends_old
-        interval = np.cumsum(starts)
-    return is_new, interval
-
-
-def repeated_windows(strings: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For strings in order of age: string and place of each window, with an earlier one first among equals.
-
-    Returns the flat places of all windows that an earlier place also holds, as string numbers and starts.
-    """
+        characters = both[place]
+        # End marks come first in the order; nothing lies ahead of them.
+        order = np.argsort(characters, kind="stable")[np.count_nonzero(characters == 0):]
+        characters, origin, place = characters[order], interval[order], longer[place[order]]
+        starts = np.ones(len(order) + 1, bool)
+        starts[1:-1] = (characters[1:] != characters[:-1]) | (origin[1:] != origin[:-1])
+        shared = ~(starts[:-1] & starts[1:])
+        place, interval = place[shared], np.cumsum(starts[:-1], dtype=np.int32)[shared]
+    return place, interval
+
+
+def repeated_windows(strings: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """String number, start and interval of every window that occurs more than once; equal ones share an interval."""
     half = max(1, len(strings) // 2)
     shards = [strings[:half], strings[half:] or [b""]]
     (order_old, old), (order_new, new) = map(_transform, shards)
-    is_new, interval = merge_transforms(old, new, length)
-    place = np.empty(len(is_new), np.int64)
-    place[~is_new], place[is_new] = order_old, order_new + len(order_old)
+    place, interval = merge_transforms(old, new, length)
+    suffix = np.concatenate([order_old, order_new + len(order_old)])[place]
     starts = np.cumsum([0] + [len(s) + 1 for part in shards for s in part])
-    string = np.searchsorted(starts, place, "right") - 1
-    inside = place + length < starts[string + 1]
-    place, string, interval = place[inside], string[inside], interval[inside]
-    return string, place - starts[string], interval
+    string = np.searchsorted(starts, suffix, "right") - 1
+    return string, suffix - starts[string], interval
 
 
 def _bucket_repeats(length: int):
@@ -251,7 +251,7 @@ def repeated_ranges(docs: DataFrame, length: int = 100) -> DataFrame:
     wanted = classes.frame.join(differing, "print").select(
         F.col("earliest.doc_id").alias("doc_id"), "print", F.col("earliest.first").alias("first"), "windows", "shards")
     pieces = keep(_pieces(docs, wanted, length), "pieces", classes)
-    buckets = 1 + pieces.frame.count() // BUCKET_ROWS
+    buckets = 1 + pieces.frame.count() // POOL_ROWS
     own = F.pmod(F.xxhash64("doc_id", "first"), F.col("shards"))
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1), lambda other: F.xxhash64(
         "print", F.least(own, other), F.greatest(own, other)))
