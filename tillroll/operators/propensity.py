@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.parsing import written_date
+
 FEATURES = ["recency_days", "orders", "log_revenue", "tenure_days", "avg_order_value", "refund_share"]
 
 
@@ -25,10 +27,12 @@ def customer_features(orders: DataFrame, snapshot) -> DataFrame:
     """Per (shop, customer) features from orders created on or before ``snapshot`` (a date column/literal)."""
     snap = snapshot if isinstance(snapshot, F.Column) else F.lit(snapshot).cast("date")
     past = orders.filter(F.col("day") <= snap)
+    # A later refund is not known yet on the snapshot date.
+    refunded = F.coalesce(F.exists("refunds", lambda r: written_date(r["created_at"]) <= snap), F.lit(False))
     agg = past.groupBy("shop_id", "customer_id").agg(
         F.max("day").alias("last_day"), F.min("day").alias("first_day"), F.count("*").alias("orders"),
         F.sum("total_revenue").cast("double").alias("revenue"),
-        F.avg(F.col("has_refund").cast("double")).alias("refund_share"))
+        F.avg(refunded.cast("double")).alias("refund_share"))
     return agg.select(
         "shop_id", "customer_id",
         F.datediff(snap, "last_day").cast("double").alias("recency_days"),
