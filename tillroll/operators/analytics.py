@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import MONEY, month_start, money_sum, ratio, to_money
-from tillroll.operators.daily import daily_frame
+from tillroll.operators.daily import daily_frame, order_days, rate_as_of, shop_days, spend_in_usd
 from tillroll.operators.fulfillment import with_destination, with_lead_time, with_margins, with_provider
 from tillroll.operators.orders import financial_orders, with_customer_type, with_financials
 from tillroll.operators.payouts import payout_facts
 from tillroll.operators.traffic import with_attribution
+from tillroll.session import materialize
+from tillroll.sources.ads import read_ad_insights
 from tillroll.sources.catalog import read_products
 from tillroll.sources.production import valid_production
 from tillroll.sources.shop_orders import valid_orders
@@ -229,3 +231,71 @@ def approx_order_value_quantiles(shop_orders: DataFrame, accuracy: int = 10000)
     agg = valid_orders(shop_orders).groupBy("shop_id").agg(F.count("*").alias("orders"), q.alias("_q"))
     return agg.select("shop_id", "orders", *[F.col("_q")[i].cast(MONEY).alias(n)
                                              for i, n in enumerate(["p50", "p90", "p99"])])
+
+
+# Sources whose orders the ad platform may claim as its own.
+AD_PLATFORM_SOURCES = ["facebook", "instagram"]
+
+
+def ad_payback(shop_orders: DataFrame, ad_insights: DataFrame, shops: DataFrame, fx_rates: DataFrame) -> DataFrame:
+    """Per shop and month the return the ad platform reports beside that of the orders traced to it.
+
+    Everything is reduced to shop days first, so only days the shop was open
+    count and the joins stay small. Ad figures are in EUR unless named USD.
+    """
+    days = order_days(shop_orders)
+    spine = shop_days(shops, days)
+    traced = (with_attribution(financial_orders(shop_orders))
+              .filter(F.lower("source_details").isin(AD_PLATFORM_SOURCES))
+              .groupBy("shop_id", "day").agg(F.count("*").alias("traced_orders"),
+                                             F.sum("total_revenue").alias("traced_revenue")))
+    daily = (spine.join(days.select("shop_id", "day", "new_customers"), ["shop_id", "day"], "left")
+             .join(read_ad_insights(ad_insights).select("shop_id", "day", "spend", "purchase_value"),
+                   ["shop_id", "day"], "left")
+             .join(traced, ["shop_id", "day"], "left")
+             .join(rate_as_of(spine.select("day"), fx_rates).select("day", "exchange_rate"), "day", "left"))
+    count = F.lit(0).cast("bigint")
+    sums = daily.groupBy("shop_id", month_start("day").alias("month")).agg(
+        money_sum("spend").alias("ad_spend"),
+        money_sum(spend_in_usd(F.col("spend"), F.col("exchange_rate"))).alias("ad_spend_usd"),
+        money_sum("purchase_value").alias("reported_value"),
+        F.coalesce(F.sum("traced_orders"), count).alias("traced_orders"),
+        money_sum("traced_revenue").alias("traced_revenue"),
+        F.coalesce(F.sum("new_customers"), count).alias("new_customers"))
+
+    def per(value, base, base_scale=2):
+        quotient = ratio(F.col(value), F.col(base), denominator_scale=base_scale)
+        return F.when(F.col(value) > 0, quotient).otherwise(F.lit(0).cast(MONEY))
+
+    return sums.select(
+        "shop_id", "month", "ad_spend", "ad_spend_usd", "reported_value",
+        per("reported_value", "ad_spend").alias("reported_roas"), "traced_orders", "traced_revenue",
+        per("traced_revenue", "ad_spend_usd").alias("traced_roas"), "new_customers",
+        per("ad_spend_usd", "new_customers", 0).alias("cost_per_new_customer"))
+
+
+def products_bought_together(shop_orders: DataFrame, shop_products: DataFrame) -> DataFrame:
+    """Per shop the pairs of catalogue products some order holds together, with their lift.
+
+    Lift is how much more often the pair occurs than if the products were
+    bought independently. An order's pairs are made from its own list of
+    distinct products, one at a time, and counted before they are shuffled.
+    """
+    orders = valid_orders(shop_orders)
+    catalogue = shop_products.select(F.col("id").alias("product_id"))
+    baskets = materialize(
+        orders.select("shop_id", "order_id", F.explode("line_items.product_id").alias("product_id"))
+        .join(catalogue, "product_id", "left_semi")
+        .groupBy("shop_id", "order_id").agg(F.array_sort(F.collect_set("product_id")).alias("products")), "baskets")
+    holding = (baskets.select("shop_id", F.explode("products").alias("product"))
+               .groupBy("shop_id", "product").agg(F.count("*").alias("orders")))
+    pairs = (baskets.select("shop_id", "products", F.posexplode("products").alias("at", "product_a"))
+             .select("shop_id", "product_a",
+                     F.explode(F.slice("products", F.col("at") + 2, F.size("products"))).alias("product_b"))
+             .groupBy("shop_id", "product_a", "product_b").agg(F.count("*").alias("orders_together")))
+    shop_orders_count = orders.groupBy("shop_id").agg(F.count("*").alias("n"))
+    lift = F.col("orders_together").cast("double") * F.col("n") / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return (pairs.join(holding.toDF("shop_id", "product_a", "orders_a"), ["shop_id", "product_a"])
+            .join(holding.toDF("shop_id", "product_b", "orders_b"), ["shop_id", "product_b"])
+            .join(shop_orders_count, "shop_id")
+            .select("shop_id", "product_a", "product_b", "orders_a", "orders_b", "orders_together", lift.alias("lift")))

@@ -214,6 +214,20 @@ def fx_rate_as_of(fx_rates: DataFrame, start=None, end=None) -> DataFrame:
     return rate_as_of(days, fx_rates)
 
 
+def fx_rate_history(shop_orders: DataFrame, shops: DataFrame, fx_rates: DataFrame, start=None, end=None,
+                    max_age_days: int = 3) -> DataFrame:
+    """The rate used on every shop day and how old its snapshot was.
+
+    A day is stale when the snapshot is older than ``max_age_days`` or missing.
+    The default lets a Friday snapshot serve until Monday.
+    """
+    spine = shop_days(shops, order_days(shop_orders), start, end)
+    age = F.datediff("day", "rate_day")
+    return spine.join(rate_as_of(spine.select("day"), fx_rates), "day", "left").select(
+        "shop_id", "day", "rate_day", "exchange_rate", age.alias("rate_age_days"),
+        F.coalesce(age > max_age_days, F.lit(True)).alias("stale"))
+
+
 # ---------------------------------------------------------------- assembly
 
 def daily_frame(shop_orders: DataFrame, ad_insights: DataFrame, production_orders: DataFrame,
@@ -252,6 +266,11 @@ def validate_daily_sales(shop_orders: DataFrame, shops: DataFrame, start=None, e
         "shop_id", "day", "accepted", "reject_reason")
 
 
+def spend_in_usd(spend: Column, rate: Column) -> Column:
+    """EUR ad spend in USD; unconverted when there is no rate."""
+    return F.when(rate > 0, ratio(spend, rate, 2, 1, 2, 6)).otherwise(spend)
+
+
 def with_profit(df: DataFrame) -> DataFrame:
     """Ad spend in USD and profit in USD and EUR, each rounded half-up once at the end.
 
@@ -269,7 +288,7 @@ def with_profit(df: DataFrame) -> DataFrame:
         return (exact_half_up(exact, divisor.cast("decimal(38,0)")) / 100).cast(MONEY)
 
     unconverted = (sales - spend - cogs).cast(MONEY)
-    return (df.withColumn("meta_ad_spend_usd", F.when(r > 0, ratio(spend, r, 2, 1, 2, 6)).otherwise(spend))
+    return (df.withColumn("meta_ad_spend_usd", spend_in_usd(spend, r))
             .withColumn("profit_usd", F.when(r > 0, money(millionths)).otherwise(unconverted))
             .withColumn("profit_eur", F.when(r > 0, money(F.lit(1_000_000)))
                         .otherwise(unconverted)))

@@ -247,12 +247,14 @@ def order_facts(shop_orders: DataFrame, shop_products: DataFrame, start=None, en
 
 def order_rejects(shop_orders: DataFrame) -> DataFrame:
     """Every set-aside shop order with its reason, including unparseable shipping prices."""
-    assessed = latest_orders(shop_orders)
-    invalid = assessed.filter(F.col("reject_reason").isNotNull())
-    bad_shipping = (with_financials(assessed.filter(F.col("reject_reason").isNull()))
-                    .filter(~F.col("shipping_ok")).withColumn("reject_reason", F.lit("bad_shipping_price")))
-    cols = ["shop_id", "order_id", "landed_at", "created_at", "reject_reason"]
-    return invalid.select(*cols).unionByName(bad_shipping.select(*cols))
+    return rejected_orders(shop_orders).select("shop_id", "order_id", "landed_at", "created_at", "reject_reason")
+
+
+def rejected_orders(shop_orders: DataFrame) -> DataFrame:
+    """The same orders with every landed column, in one pass."""
+    reason = F.coalesce(F.col("reject_reason"), F.when(~F.col("shipping_ok"), "bad_shipping_price"))
+    return (with_financials(latest_orders(shop_orders)).withColumn("reject_reason", reason)
+            .filter(F.col("reject_reason").isNotNull()))
 
 
 def daily_order_summary(shop_orders: DataFrame, start=None, end=None) -> DataFrame:

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.orders import order_rejects
-from tillroll.sources.ads import quarantine_ad_insights
-from tillroll.sources.payouts import payout_nodes, quarantine_payout_responses, quarantine_payouts
-from tillroll.sources.production import quarantine_production
+from tillroll.operators.orders import order_rejects, rejected_orders
+from tillroll.schemas import AD_INSIGHTS, PAYOUT_RESPONSES, PRODUCTION_ORDERS, SHOP_ORDERS
+from tillroll.sources.ads import quarantine_ad_insights, rejected_insights
+from tillroll.sources.envelopes import JSON_WRITE_OPTIONS
+from tillroll.sources.payouts import (node_texts, payout_nodes, quarantine_payout_responses, quarantine_payouts,
+                                      rejected_payouts)
+from tillroll.sources.production import quarantine_production, rejected_production
 
 
 def quarantine_summary(shop_orders: DataFrame, production_orders: DataFrame, ad_insights: DataFrame,
@@ -34,3 +37,28 @@ def quarantine_summary(shop_orders: DataFrame, production_orders: DataFrame, ad_
     # Both sides hold one row per source (reason), a handful of rows.
     return set_aside.join(F.broadcast(totals), "source").select(
         "source", "reason", "quarantined", (F.col("quarantined") / F.col("records")).cast("double").alias("share"))
+
+
+def quarantine_records(shop_orders: DataFrame, production_orders: DataFrame, ad_insights: DataFrame,
+                       payout_responses: DataFrame) -> DataFrame:
+    """Every record set aside, with the reason and the whole content that was judged, for repair.
+
+    ``raw`` is the landed row as JSON with nulls kept; for a payout it is its
+    node exactly as the response had it.
+    """
+    def listed(source, df, key, raw):
+        return df.select(F.lit(source).alias("source"), key.cast("string").alias("record_key"),
+                         F.col("reject_reason").alias("reason"), "shop_id", "landed_at", raw.alias("raw"))
+
+    def row(schema):
+        return F.to_json(F.struct(*schema.fieldNames()), {**JSON_WRITE_OPTIONS, "ignoreNullFields": "false"})
+
+    ad_day = F.concat_ws("/", F.col("shop_id").cast("string"), F.date_format("day", "yyyy-MM-dd"))
+    payouts = rejected_payouts(payout_responses).join(node_texts(payout_responses), ["response_id", "position"], "left")
+    return (listed("shop_orders", rejected_orders(shop_orders), F.col("order_id"), row(SHOP_ORDERS))
+            .unionByName(listed("production_orders", rejected_production(production_orders), F.col("production_id"),
+                                row(PRODUCTION_ORDERS)))
+            .unionByName(listed("ad_insights", rejected_insights(ad_insights), ad_day, row(AD_INSIGHTS)))
+            .unionByName(listed("payout_responses", quarantine_payout_responses(payout_responses),
+                                F.col("response_id"), row(PAYOUT_RESPONSES)))
+            .unionByName(listed("payouts", payouts, F.col("payout_id"), F.col("raw"))))

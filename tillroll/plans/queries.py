@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import analytics, daily, forecast, fulfillment, identity, kpi_store, orders, pages, payouts
-from tillroll.operators import propensity, quality
-from tillroll.operators import stores, traffic
+from tillroll.operators import anomalies, propensity, quality, run_reports, stores, traffic, versions
 from tillroll.session import apply_settings, materialize, new_run_dir, shared_dir
-from tillroll.sources import ads, catalog, fx, production, shop_orders as shop_order_source
+from tillroll.sources import ads, catalog, envelopes, fx, production, shop_orders as shop_order_source
 from tillroll.sources import payouts as payout_source
 from tillroll.sources.tables import Tables
 
@@ -147,6 +146,10 @@ def daily_order_summary(spark, folder, start=None, end=None):
     return orders.daily_order_summary(_tables(spark, folder).shop_orders, start, end)
 
 
+def order_status_history(spark, folder):
+    return versions.order_status_history(_tables(spark, folder).shop_orders)
+
+
 # ---------------------------------------------------------------- traffic
 
 def utm_tags(spark, folder):
@@ -256,6 +259,11 @@ def fx_rate_as_of(spark, folder, start=None, end=None):
     return daily.fx_rate_as_of(_tables(spark, folder).fx_rates, start, end)
 
 
+def fx_rate_history(spark, folder, start=None, end=None, max_age_days: int = 3):
+    t = _tables(spark, folder)
+    return daily.fx_rate_history(t.shop_orders, t.shops, t.fx_rates, start, end, max_age_days)
+
+
 def join_daily_sources(spark, folder, start=None, end=None):
     return daily.join_daily_sources(*_kpi_inputs(_tables(spark, folder)), start, end)
 
@@ -404,12 +412,36 @@ def append_new(spark, folder, loads: int = 2, as_of=DEFAULT_AS_OF):
             .select("database", "title", F.col("_old").isNull().alias("inserted")))
 
 
+def sync_run_reports(spark, folder, report_path: str | None = None):
+    """One report per target store and loading day, written to the report table."""
+    t = _tables(spark, folder)
+    reports = run_reports.run_reports(t.shop_orders, t.production_orders, t.payout_responses, t.sink_pages)
+    path = report_path or f"{new_run_dir(spark, 'run-reports')}/reports"
+    reports.write.mode("overwrite").parquet(path)
+    return spark.read.schema(reports.schema).parquet(path)
+
+
+def audit_target_store(spark, folder):
+    t = _tables(spark, folder)
+    return versions.audit_target_store(t.sink_pages, t.shop_orders, t.production_orders, t.payout_responses)
+
+
 # ---------------------------------------------------------------- roll-ups
 
 def campaign_performance(spark, folder):
     return analytics.campaign_performance(_tables(spark, folder).shop_orders)
 
 
+def ad_payback(spark, folder):
+    t = _tables(spark, folder)
+    return analytics.ad_payback(t.shop_orders, t.ad_insights, t.shops, t.fx_rates)
+
+
+def products_bought_together(spark, folder):
+    t = _tables(spark, folder)
+    return analytics.products_bought_together(t.shop_orders, t.shop_products)
+
+
 def product_type_sales(spark, folder):
     t = _tables(spark, folder)
     return analytics.product_type_sales(t.shop_orders, t.shop_products)
@@ -478,6 +510,39 @@ def quarantine_summary(spark, folder):
     return quality.quarantine_summary(t.shop_orders, t.production_orders, t.ad_insights, t.payout_responses)
 
 
+def quarantine_records(spark, folder, quarantine_path: str | None = None):
+    """The repair list of every record set aside, as written to the quarantine table."""
+    t = _tables(spark, folder)
+    rejected = quality.quarantine_records(t.shop_orders, t.production_orders, t.ad_insights, t.payout_responses)
+    return _set_aside(rejected, "records", quarantine_path)
+
+
+def unusual_shop_days(spark, folder, start=None, end=None):
+    """Shop days whose sales, orders, ad spend or production costs stray from the shop's own pattern."""
+    return anomalies.unusual_days(daily.daily_frame(*_kpi_inputs(_tables(spark, folder)), start, end))
+
+
+# ---------------------------------------------------------------- response files
+
+def load_ad_and_rate_files(spark, insight_files: str, rate_files: str, quarantine_path: str | None = None):
+    """Daily ad insights with the day's rate, from landed response files (JSON Lines).
+
+    Lines that are not valid JSON and ad days whose numbers do not parse go to
+    quarantine tables under ``quarantine_path``.
+    """
+    apply_settings(spark)
+    aside = quarantine_path or new_run_dir(spark, "quarantine")
+    landed, bad_insights = envelopes.read_insight_envelopes(spark, insight_files)
+    rates, bad_rates = envelopes.read_rate_envelopes(spark, rate_files)
+    lines = (bad_insights.withColumn("source", F.lit("ad_insights"))
+             .unionByName(bad_rates.withColumn("source", F.lit("fx_rates"))))
+    _set_aside(lines, "lines", f"{aside}/lines")
+    _set_aside(ads.quarantine_ad_insights(landed), "ad_insights", f"{aside}/ad_insights")
+    insights = materialize(ads.read_ad_insights(landed), "insights")
+    rate = daily.rate_as_of(insights.select("day"), rates).select("day", "exchange_rate")
+    return insights.join(rate, "day").select(*insights.columns, "exchange_rate")
+
+
 # ---------------------------------------------------------------- models
 
 def daily_sales_forecast(spark, folder, horizon: int = 28):

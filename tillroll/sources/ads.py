@@ -22,7 +22,7 @@ def assess_insights(rows: DataFrame, purchase_action: str = "purchase") -> DataF
     first = F.get(F.col("data"), 0)
     purchase = F.get(F.filter(first["actions"], lambda a: a["action_type"] == purchase_action), 0)
     typed = rows.filter(F.size("data") > 0).select(
-        "shop_id", "day", "landed_at",
+        "shop_id", "day", "landed_at", "data",
         _amount_or_zero(first["spend"]).alias("spend"),
         _count_or_zero(first["impressions"]).alias("impressions"),
         _count_or_zero(first["clicks"]).alias("clicks"),
@@ -45,9 +45,12 @@ def latest_insights(ad_insights: DataFrame, purchase_action: str = "purchase") -
 def read_ad_insights(ad_insights: DataFrame, purchase_action: str = "purchase") -> DataFrame:
     """One typed insight per shop and day from the newest landing; bad numbers set aside."""
     return (latest_insights(ad_insights, purchase_action)
-            .filter(F.col("reject_reason").isNull()).drop("reject_reason", "landed_at"))
+            .filter(F.col("reject_reason").isNull()).drop("reject_reason", "landed_at", "data"))
+
+
+def rejected_insights(ad_insights: DataFrame) -> DataFrame:
+    return latest_insights(ad_insights).filter(F.col("reject_reason").isNotNull())
 
 
 def quarantine_ad_insights(ad_insights: DataFrame) -> DataFrame:
-    return latest_insights(ad_insights).filter(F.col("reject_reason").isNotNull()) \
-        .select("shop_id", "day", "landed_at", "reject_reason")
+    return rejected_insights(ad_insights).select("shop_id", "day", "landed_at", "reject_reason")

@@ -5,6 +5,8 @@ One response per line, with the landing metadata beside the payload:
 - orders: ``{"shop_id": .., "landed_at": .., "orders": [order, ...]}``
 - products: ``{"product": {..}}``
 - production orders: ``{"shop_id": .., "landed_at": .., "data": [order, ...]}``, or a bare JSON array of orders.
+- ad insights: ``{"shop_id": .., "day": .., "landed_at": .., "response": {"data": [..]}}``
+- exchange rates: ``{"day": .., "fetched_at": .., "response": {"base": .., "rates": {..}}}``
 
 Lines are read as text and parsed with a declared schema, so a corrupt line is
 kept (with its text) in a reject frame instead of failing the scan.
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType, TimestampType
 
 from tillroll.functions.parsing import is_json
-from tillroll.schemas import PRODUCTION_ORDERS, SHOP_ORDERS, SHOP_PRODUCTS
+from tillroll.schemas import AD_INSIGHTS, FX_RATES, PRODUCTION_ORDERS, SHOP_ORDERS, SHOP_PRODUCTS
 
 
 def _without(schema: StructType, *names: str) -> StructType:
@@ -36,6 +38,10 @@ PRODUCTION_ENVELOPE = StructType([
     StructField("landed_at", TimestampType()),
     StructField("data", ArrayType(PRODUCTION_ITEM)),
 ])
+INSIGHT_ENVELOPE = StructType([
+    *_without(AD_INSIGHTS, "data").fields, StructField("response", StructType([AD_INSIGHTS["data"]]))])
+RATE_ENVELOPE = StructType([
+    *_without(FX_RATES, "base", "rates").fields, StructField("response", StructType([FX_RATES["base"], FX_RATES["rates"]]))])
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
@@ -86,6 +92,23 @@ def read_production_envelopes(spark: SparkSession, path: str, shop_id=None, land
     return rows, parsed.filter(items.isNull()).select("line")
 
 
+def _read_responses(spark: SparkSession, path: str, envelope: StructType, table: StructType
+                    ) -> tuple[DataFrame, DataFrame]:
+    parsed = _parsed(_lines(spark, path).filter(~F.col("line").rlike(r"^\s*\z")), envelope)
+    rows = parsed.filter(F.col("r").isNotNull()).select("r.*").select("*", "response.*").select(*table.fieldNames())
+    return rows, parsed.filter(F.col("r").isNull()).select("line")
+
+
+def read_insight_envelopes(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """(rows in the ``ad_insights`` layout, lines that are not valid JSON); blank lines are skipped."""
+    return _read_responses(spark, path, INSIGHT_ENVELOPE, AD_INSIGHTS)
+
+
+def read_rate_envelopes(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """(rows in the ``fx_rates`` layout, lines that are not valid JSON); blank lines are skipped."""
+    return _read_responses(spark, path, RATE_ENVELOPE, FX_RATES)
+
+
 # Landing times keep microseconds when written as JSON.
 JSON_WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 

@@ -63,6 +63,16 @@ def payout_nodes(payout_responses: DataFrame) -> DataFrame:
                          F.posexplode("nodes").alias("position", "node"))
 
 
+def node_texts(payout_responses: DataFrame) -> DataFrame:
+    """(response_id, position, raw): the text of every payout node as it was sent, placed as in ``payout_nodes``."""
+    parsed = F.from_json("body", "data struct<shopifyPaymentsAccount: struct<payouts: struct<edges: "
+                                 "array<struct<node: string>>>>, node: string>")["data"]
+    edges = F.coalesce(parsed["shopifyPaymentsAccount"]["payouts"]["edges"], F.array().cast("array<struct<node:string>>"))
+    nodes = F.filter(F.concat(F.transform(edges, lambda e: e["node"]), F.array(parsed["node"])),
+                     lambda n: n.isNotNull())
+    return payout_responses.select("response_id", F.posexplode(nodes).alias("position", "raw"))
+
+
 def assess_node(nodes: DataFrame) -> DataFrame:
     """Typed payout columns with ``reject_reason`` 'bad_amount' for an unusable node."""
     node = F.col("node")
@@ -101,6 +111,9 @@ def read_payouts(payout_responses: DataFrame) -> DataFrame:
     return latest_payouts(payout_responses).filter(F.col("reject_reason").isNull()).select(*PAYOUT_COLUMNS)
 
 
+def rejected_payouts(payout_responses: DataFrame) -> DataFrame:
+    return latest_payouts(payout_responses).filter(F.col("reject_reason").isNotNull())
+
+
 def quarantine_payouts(payout_responses: DataFrame) -> DataFrame:
-    return latest_payouts(payout_responses).filter(F.col("reject_reason").isNotNull()) \
-        .select("payout_id", "shop_id", "landed_at", "reject_reason")
+    return rejected_payouts(payout_responses).select("payout_id", "shop_id", "landed_at", "reject_reason")

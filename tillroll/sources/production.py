@@ -53,9 +53,13 @@ def read_production_orders(production_orders: DataFrame) -> DataFrame:
     )
 
 
+def rejected_production(production_orders: DataFrame) -> DataFrame:
+    return latest_production(production_orders).filter(F.col("reject_reason").isNotNull())
+
+
 def quarantine_production(production_orders: DataFrame) -> DataFrame:
-    return (latest_production(production_orders).filter(F.col("reject_reason").isNotNull())
-            .select("shop_id", "production_id", "landed_at", "created_at", "reject_reason"))
+    return rejected_production(production_orders).select("shop_id", "production_id", "landed_at", "created_at",
+                                                         "reject_reason")
 
 
 def select_shop(production_orders: DataFrame, shops: DataFrame, shop: int | None = None) -> DataFrame:

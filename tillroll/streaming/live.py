@@ -1,7 +1,7 @@
 """Daily tables kept current while landings stream in, including late and superseded rows.
 
-Each stream keeps the newest landing per record id as state
-(``applyInPandasWithState``) and emits signed changes; the sink appends the
+The order and production streams keep the newest landing per record id as
+state (``applyInPandasWithState``) and emit signed changes; the sink appends the
 per-day sums of those changes as one folder per micro-batch. The current
 table is the sum of all changes, so a late or superseding landing corrects
 exactly the days it touches.
@@ -16,7 +16,10 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tillroll.functions.parsing import MONEY, ratio
 from tillroll.operators.fulfillment import with_margins
 from tillroll.operators.orders import with_financials
-from tillroll.schemas import PRODUCTION_ORDERS, SHOP_ORDERS
+from tillroll.operators.payouts import summarise_payouts
+from tillroll.schemas import PAYOUT_RESPONSES, PRODUCTION_ORDERS, SHOP_ORDERS
+from tillroll.sources.common import latest
+from tillroll.sources.payouts import assess_node, payout_nodes
 from tillroll.sources.production import assess_production
 from tillroll.sources.shop_orders import assess_orders
 from tillroll.streaming.common import landing_stream, read_batches, run_to_end, write_batch
@@ -154,3 +157,61 @@ def current_new_returning(spark: SparkSession, out_dir: str) -> DataFrame:
                                              F.sum("returning_customers").alias("returning_customers")))
     return totals.filter(F.col("new_customers") + F.col("returning_customers") > 0).select(
         "shop_id", F.date_from_unix_date("day").alias("day"), "new_customers", "returning_customers")
+
+
+# ---------------------------------------------------------------- payout totals
+
+PAYOUT_GROUP = ["shop_id", "settlement_day", "currency"]
+PAYOUT_VERSIONS = ("payout_id string, batch_id long, valid boolean, shop_id long, settlement_day date, currency string, "
+                   "gross_sales decimal(18,2), processing_fee decimal(18,2), net_amount decimal(18,2), "
+                   "refunds_gross decimal(18,2), adjustments_gross decimal(18,2)")
+PAYOUT_TOTALS = ("shop_id long, settlement_day date, currency string, batch_id long, total_payouts long, "
+                 "total_gross_sales decimal(18,2), total_processing_fees decimal(18,2), total_net_amount decimal(18,2), "
+                 "total_refunds decimal(18,2), total_adjustments decimal(18,2), average_fee_rate decimal(18,2)")
+
+
+def _of_batch(df: DataFrame, batch_id: int) -> DataFrame:
+    return df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+
+def run_payout_summary_stream(spark: SparkSession, landing_glob: str, out_dir: str, checkpoint: str,
+                              files_per_batch: int | None = 1) -> None:
+    """Keep payout totals per shop, settlement day and currency current while responses land.
+
+    The stream's state is the newest node of every payout, kept by Spark's own
+    aggregation. Each batch stores the payouts it changed and the new totals
+    of every group they were in or moved to; a group left without payouts
+    gets a total of 0. Rows of any age are accepted, in any order.
+    """
+    nodes = assess_node(payout_nodes(landing_stream(spark, landing_glob, PAYOUT_RESPONSES, files_per_batch)))
+    node = F.struct(
+        "landed_at", "response_id", (-F.col("position")).alias("_position"), F.col("reject_reason").isNull().alias("valid"),
+        "shop_id", F.to_date("issued_ts").alias("settlement_day"), "currency", F.col("charges_gross").alias("gross_sales"),
+        F.col("charges_fee").alias("processing_fee"), "net_amount", F.col("refunds_fee_gross").alias("refunds_gross"),
+        "adjustments_gross")
+    newest = nodes.groupBy("payout_id").agg(F.max(node).alias("node"))
+    versions, totals = (spark.createDataFrame([], s).schema for s in (PAYOUT_VERSIONS, PAYOUT_TOTALS))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        changed = _of_batch(batch.select("payout_id", "node.*"), batch_id).select(*versions.fieldNames())
+        write_batch(changed, f"{out_dir}/payouts", batch_id)
+        seen = read_batches(spark, f"{out_dir}/payouts/*", versions)
+        ids = seen.filter(F.col("batch_id") == batch_id).select("payout_id")
+        touched = seen.join(ids, "payout_id", "left_semi").filter("valid").select(*PAYOUT_GROUP).distinct()
+        current = latest(seen, ["payout_id"], [F.col("batch_id").desc()]).filter("valid")
+        # Currencies can be null, so groups are matched by a null-safe comparison.
+        same = [current[c].eqNullSafe(touched[c]) for c in PAYOUT_GROUP]
+        sums = summarise_payouts(current.join(touched, same, "left_semi"), PAYOUT_GROUP)
+        emptied = touched.join(sums, [touched[c].eqNullSafe(sums[c]) for c in PAYOUT_GROUP], "left_anti")
+        updated = sums.unionByName(emptied.withColumn("total_payouts", F.lit(0).cast("bigint")), allowMissingColumns=True)
+        write_batch(_of_batch(updated, batch_id).select(*totals.fieldNames()), f"{out_dir}/totals", batch_id)
+
+    run_to_end(newest.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+
+
+def current_payout_summary(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The totals as of the last processed batch: groups with at least one payout."""
+    totals = read_batches(spark, f"{out_dir}/totals/*", spark.createDataFrame([], PAYOUT_TOTALS).schema)
+    return latest(totals, PAYOUT_GROUP, [F.col("batch_id").desc()]).filter("total_payouts > 0").select(
+        *PAYOUT_GROUP, "total_payouts", "total_gross_sales", "total_processing_fees", "total_net_amount",
+        "average_fee_rate", "total_refunds", "total_adjustments")

@@ -46,8 +46,13 @@ def held_keys(spark: SparkSession, store_dir: str, initial: DataFrame, batch_id:
     return initial.select("record_key").unionByName(written.select("record_key")).distinct()
 
 
+def count_failed(bad: DataFrame, good: DataFrame, key: str) -> int:
+    """Keys of which no landing was accepted."""
+    return bad.select(key).distinct().join(good.select(key), key, "left_anti").count()
+
+
 def insert_unseen(spark: SparkSession, store_dir: str, batch_id: int, initial: DataFrame, candidates: DataFrame,
-                  failed: int, total: int, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+                  failed: int, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Write records for candidates whose ``record_key`` the store lacks, and the batch report.
 
     The unseen candidates are materialised before counting and writing, so the
@@ -57,6 +62,7 @@ def insert_unseen(spark: SparkSession, store_dir: str, batch_id: int, initial: D
                         "sync")
     successful = fresh.count()
     skipped = candidates.count() - successful
+    total = successful + skipped + failed
     write_batch(build(fresh), f"{store_dir}/records", batch_id)
     report = spark.createDataFrame([(successful, skipped, failed, total)], REPORT)
     write_batch(report, f"{store_dir}/reports", batch_id)
@@ -111,7 +117,7 @@ def run_order_sync(spark: SparkSession, landing_glob: str, store_dir: str, check
                 "written_from", "customer_type")
 
         insert_unseen(spark, store_dir, batch_id, initial, candidates,
-                      bad.select("order_id").distinct().count(), assessed.select("order_id").distinct().count(), build)
+                      count_failed(bad, assessed.filter(ok), "order_id"), build)
 
     stream = landing_stream(spark, landing_glob, SHOP_ORDERS, files_per_batch)
     return run_to_end(stream.writeStream.foreachBatch(batch_fn), checkpoint, wait)
@@ -153,7 +159,7 @@ def run_session_sync(spark: SparkSession, landing_glob: str, store_dir: str, che
                                 "source_details", "order_value", "written_from")
 
         insert_unseen(spark, store_dir, batch_id, initial, candidates,
-                      bad.select("order_id").distinct().count(), assessed.select("order_id").distinct().count(), build)
+                      count_failed(bad, assessed.filter(ok), "order_id"), build)
 
     stream = landing_stream(spark, landing_glob, SHOP_ORDERS, files_per_batch)
     return run_to_end(stream.writeStream.foreachBatch(batch_fn), checkpoint, wait)
@@ -186,8 +192,7 @@ def run_production_sync(spark: SparkSession, landing_glob: str, store_dir: str,
                 "record_key", "order_id", "shop_id", "status", "total_cogs", "written_from")
 
         insert_unseen(spark, store_dir, batch_id, initial, candidates,
-                      bad.select("production_id").distinct().count(),
-                      assessed.select("production_id").distinct().count(), build)
+                      count_failed(bad, assessed.filter(ok), "production_id"), build)
 
     stream = landing_stream(spark, landing_glob, PRODUCTION_ORDERS, files_per_batch)
     return run_to_end(stream.writeStream.foreachBatch(batch_fn), checkpoint, wait)
@@ -229,8 +234,7 @@ def run_payout_sync(spark: SparkSession, landing_glob: str, store_dir: str, chec
             ).select("record_key", "payout_id", "shop_id", "payout_status", "net_amount", "currency", "written_from")
 
         fresh = insert_unseen(spark, store_dir, batch_id, initial, candidates,
-                              bad.select("payout_id").distinct().count(),
-                              nodes.select("payout_id").distinct().count(), build)
+                              count_failed(bad, nodes.filter(F.col("reject_reason").isNull()), "payout_id"), build)
         facts = payout_records(fresh, as_of).select(*PAYOUT_FACT_COLUMNS)
         write_batch(summarise_payouts(facts, ["settlement_date_formatted", "shop_id", "currency"]),
                     f"{store_dir}/summaries", batch_id)
