@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tillroll.operators import kpi_store
+from tillroll.operators import daily, kpi_store
 from tillroll.plans import queries
 from tillroll.sources.tables import Tables
 
@@ -38,3 +38,22 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     fx = plan_text(queries.read_fx_rates(spark, sf0001))
     assert "base" not in [c.strip() for line in fx.splitlines() if "ReadSchema" in line
                           for c in line.split("ReadSchema: struct<")[1].split(">")[0].split(",")]
+
+
+@pytest.mark.parametrize("name, scans", [("order_facts", 1), ("customer_type", 0), ("order_product_categories", 0),
+                                         ("campaign_performance", 1)])
+def test_landed_orders_are_not_read_again_for_their_history(spark, sf0001, name, scans):
+    plan = plan_text(getattr(queries, name)(spark, sf0001))
+    assert len([line for line in plan.splitlines() if "FileScan" in line and "shop_orders.parquet" in line]) <= scans
+
+
+def test_a_landing_url_is_parsed_once(spark, sf0001):
+    plan = queries.traffic_sessions(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("url_decode") + plan.count("UrlCodec") <= 4
+
+
+def test_a_one_day_run_reads_one_day_of_ads(spark, sf0001):
+    t = Tables(spark, sf0001)
+    plan = plan_text(daily.daily_frame(t.shop_orders, t.ad_insights, t.production_orders, t.shops, t.fx_rates,
+                                       "2025-03-01", "2025-03-01"))
+    assert "GreaterThanOrEqual(day,2025-03-01)" in plan and "LessThanOrEqual(day,2025-03-01)" in plan

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tillroll.functions.lookups import UTM_KEYS
-from tillroll.functions.urls import utm_columns
+from tillroll.functions.urls import utm_rows
 from tillroll.operators import traffic
 
 from tests.rows import orders, shops
@@ -41,7 +41,7 @@ PIECES = st.sampled_from(["utm_source", "utm_medium", "utm_campaign", "utm_conte
 def test_utm_matches_standard_library(spark, tails):
     urls = ["/p?" + t for t in tails] + ["/p" + t for t in tails[:3]]
     df = spark.createDataFrame([(u,) for u in urls], "url string")
-    got = df.select("url", F.struct(*utm_columns(F.col("url"))).alias("t")).collect()
+    got = df.select("url", utm_rows(F.col("url"))[0].alias("t")).collect()
     for row in got:
         assert row.t.asDict() == expected_tags(row.url), row.url
 
@@ -49,7 +49,7 @@ def test_utm_matches_standard_library(spark, tails):
 def test_utm_examples(spark):
     df = spark.createDataFrame([("/p?utm_source=&utm_source=a+b%20c",), ("/p#x?utm_source=a",), (None,),
                                 ("/?fbclid=IwAR1&utm_medium=email",)], "url string")
-    got = [r.t for r in df.select(F.struct(*utm_columns(F.col("url"))).alias("t")).collect()]
+    got = [r.t for r in df.select(utm_rows(F.col("url"))[0].alias("t")).collect()]
     assert got[0].utm_source == "a b c" and got[1].utm_source == "" and got[2].utm_term == ""
     assert (got[3].utm_source, got[3].utm_medium, got[3].utm_campaign) == ("facebook", "email", "facebook_organic")
 

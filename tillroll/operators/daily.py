@@ -14,7 +14,7 @@ from tillroll.functions.lookups import METRIC_LABELS
 from tillroll.functions.parsing import exact_half_up, MONEY, half_up, ratio, to_money
 from tillroll.session import materialize
 from tillroll.operators.fulfillment import daily_cost_totals
-from tillroll.operators.orders import with_financials
+from tillroll.operators.orders import in_range, with_financials
 from tillroll.sources.ads import read_ad_insights
 from tillroll.sources.fx import read_fx_rates
 from tillroll.sources.shop_orders import valid_orders
@@ -155,7 +155,8 @@ def _ad_columns() -> list[Column]:
 def daily_ad_kpis(ad_insights: DataFrame, shop_orders: DataFrame, shops: DataFrame,
                   start=None, end=None) -> DataFrame:
     spine = shop_days(shops, order_days(shop_orders, shared=False), start, end)
-    return _fill(spine, read_ad_insights(ad_insights)).select("shop_id", "day", *_ad_columns())
+    ads = read_ad_insights(in_range(ad_insights, "day", start, end))
+    return _fill(spine, ads).select("shop_id", "day", *_ad_columns())
 
 
 # ---------------------------------------------------------------- production cost
@@ -235,7 +236,7 @@ def daily_frame(shop_orders: DataFrame, ad_insights: DataFrame, production_order
     """Every shop day with all KPI columns, the rate, profit and the validation verdict."""
     days = order_days(shop_orders, shared=start is None or end is None)
     spine = shop_days(shops, days, start, end)
-    ads = read_ad_insights(ad_insights)
+    ads = read_ad_insights(in_range(ad_insights, "day", start, end))
     costs = daily_cost_totals(production_orders)
     rates = rate_as_of(spine.select("day"), fx_rates).select("day", "exchange_rate")
     wide = (spine.join(days, ["shop_id", "day"], "left")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import MONEY, nonempty, ratio, strip_ws, to_instant, to_money
+from tillroll.session import materialize
 from tillroll.sources.catalog import read_products
 from tillroll.sources.shop_orders import latest_orders, valid_orders
 
@@ -133,6 +134,13 @@ def order_value_tier(shop_orders: DataFrame) -> DataFrame:
     return valid_orders(shop_orders).select("order_id", value_tier(F.col("total")).alias("aov_category"))
 
 
+def order_keys(valid: DataFrame) -> DataFrame:
+    """The narrow columns that customer history and product categories need, written once for all who read them."""
+    products = F.transform("line_items", lambda line: F.struct(line["product_id"].alias("product_id")))
+    return materialize(valid.select("shop_id", "order_id", "customer_id", "created_ts", "day",
+                                    products.alias("line_items")), "order-keys")
+
+
 def first_order_times(orders: DataFrame) -> DataFrame:
     """Each customer's earliest creation instant within a shop (guests excluded)."""
     return (orders.filter(F.col("customer_id").isNotNull())
@@ -160,19 +168,21 @@ def customer_types(orders: DataFrame, history: DataFrame) -> DataFrame:
     return joined.select("order_id", label.alias("customer_type"))
 
 
-def with_customer_type(orders: DataFrame, history: DataFrame) -> DataFrame:
+def with_customer_type(orders: DataFrame, history: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Attach the customer type of each of ``orders`` (one row per order id), evaluated against ``history``.
 
     Labels are computed on narrow columns and joined to the wide rows on
     their id, which is how the wide rows are already partitioned. ``history``
     may hold several landings of an order; only its first instants matter.
+    ``keys`` is a narrow copy of ``orders`` (see ``order_keys``) that saves
+    reading the wide rows again.
     """
-    return orders.join(customer_types(orders, history), "order_id", "left")
+    return orders.join(customer_types(orders if keys is None else keys, history), "order_id", "left")
 
 
 def customer_type(shop_orders: DataFrame) -> DataFrame:
-    orders = valid_orders(shop_orders)
-    return with_customer_type(orders, orders).select("order_id", "customer_type")
+    keys = order_keys(valid_orders(shop_orders))
+    return customer_types(keys, keys)
 
 
 def product_category_lists(shop_products: DataFrame) -> DataFrame:
@@ -192,15 +202,15 @@ def product_categories(orders: DataFrame, shop_products: DataFrame) -> DataFrame
             .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("values")))).alias("_cats")))
 
 
-def with_product_categories(orders: DataFrame, shop_products: DataFrame) -> DataFrame:
+def with_product_categories(orders: DataFrame, shop_products: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Sorted distinct product types and tags of the catalogue products an order contains ([] if none)."""
-    return (orders.join(product_categories(orders, shop_products), "order_id", "left")
+    return (orders.join(product_categories(orders if keys is None else keys, shop_products), "order_id", "left")
             .withColumn("product_categories", F.coalesce("_cats", F.array().cast("array<string>")))
             .drop("_cats"))
 
 
 def order_product_categories(shop_orders: DataFrame, shop_products: DataFrame) -> DataFrame:
-    return with_product_categories(valid_orders(shop_orders), shop_products) \
+    return with_product_categories(order_keys(valid_orders(shop_orders)), shop_products) \
         .select("order_id", "product_categories")
 
 
@@ -227,11 +237,12 @@ ORDER_FACT_COLUMNS = [
 ]
 
 
-def order_records(orders: DataFrame, history: DataFrame, shop_products: DataFrame) -> DataFrame:
-    """The order-store record for each of ``orders`` (valid, with money columns)."""
+def order_records(orders: DataFrame, history: DataFrame, shop_products: DataFrame,
+                  keys: DataFrame | None = None) -> DataFrame:
+    """The order-store record for each of ``orders`` (valid, with money columns; ``keys``: their narrow copy)."""
     enriched = with_attributes(with_processing_days(with_geography(with_customer_identity(orders))))
     enriched = enriched.withColumn("aov_category", value_tier(F.col("total")))
-    enriched = with_product_categories(with_customer_type(enriched, history), shop_products)
+    enriched = with_product_categories(with_customer_type(enriched, history, keys), shop_products, keys)
     return enriched.withColumn("order_id", F.col("order_id").cast("string")).select(*ORDER_FACT_COLUMNS)
 
 
@@ -242,7 +253,8 @@ def order_facts(shop_orders: DataFrame, shop_products: DataFrame, start=None, en
     """
     valid = valid_orders(shop_orders)
     orders = in_range(with_financials(valid).filter("shipping_ok"), "day", start, end)
-    return order_records(orders, valid, shop_products)
+    history = order_keys(valid)
+    return order_records(orders, history, shop_products, in_range(history, "day", start, end))
 
 
 def order_rejects(shop_orders: DataFrame) -> DataFrame:
