@@ -1,4 +1,4 @@
-"""Repeated passages of whole lines against planted copies."""
+"""Repeated passages against planted copies and a plain search."""
 
 from __future__ import annotations
 
@@ -32,3 +32,38 @@ def test_planted_passages_go_and_all_else_stays(spark):
         assert row.text in (expected[i], expected[i].replace(short + "\n", "")), i
         assert len(kept) == len(lines) - row.n_removed or row.text == ""
     assert drop_repeated_passages(docs.limit(0)).count() == 0
+
+
+def _plain(rows, size):
+    """The words left of every text when each run of ``size`` words is looked up among all before it."""
+    seen, left = set(), {}
+    for doc_id, text in rows:
+        words = text.split()
+        gone = set()
+        for i in range(len(words) - size + 1):
+            run = tuple(words[i:i + size])
+            gone |= set(range(i, i + size)) if run in seen else set()
+            seen.add(run)
+        left[doc_id] = [word for i, word in enumerate(words) if i not in gone]
+    return left
+
+
+def test_passages_inside_lines_go(spark):
+    # Made-up words.
+    pick = random.Random(3)
+    words = lambda n: [pick.choice("abcdefgh") + str(pick.randrange(10_000)) for _ in range(n)]
+    passage, long = words(50), words(130)
+    rows = [(0, " ".join(words(7) + passage[:30] + words(4))), (1, " ".join(words(9) + passage + words(5))),
+            (2, "ahead of " + " ".join(passage) + " it goes on\nlast"), (3, "one " + " ".join(passage[:49]) + " two"),
+            (4, "top\nthen " + " ".join(passage[:20]) + "\n\n" + " ".join(passage[20:]) + " rest\nend"),
+            (5, "so " + " ".join(passage) + "\nend"), (6, " ".join(passage) + " after"),
+            (7, " ".join(long)), (8, " ".join(words(3) + long[40:100] + words(3) + long[:60]))]
+    for i in range(9, 60):
+        start = pick.randrange(80)
+        rows.append((i, " ".join(words(5) + long[start:start + pick.randrange(40, 60)] + words(5))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r for r in drop_repeated_passages(docs).collect()}
+    assert {i: row.text.split() for i, row in found.items()} == _plain(rows, 50)
+    assert [found[i].text for i in (2, 4, 5, 6)] == \
+        ["ahead of it goes on\nlast", "top\nthen\nrest\nend", "so\nend", "after"]
+    assert [found[i].n_removed for i in (2, 4, 5, 6)] == [0, 1, 0, 0]

@@ -44,7 +44,7 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without passages of 50 words or more, in whole lines, that came before."""
+    """Every document without passages of 50 words or more that came before."""
     return lines.drop_repeated_passages(_table(spark, folder, "documents"))
 
 

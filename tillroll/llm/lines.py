@@ -1,10 +1,10 @@
-"""Removing passages of whole lines that came before in the corpus.
+"""Removing passages that came before in the corpus, wherever in a line they start or end.
 
-A line's gram is the shortest run of lines from there on that holds
-``min_words`` words. Winnowing selects the smallest gram hash of every few
-neighbours, so two copies of a passage select the same grams. Each selected gram
-is joined with its first place in the corpus, and the match is extended line by line
-in both directions. The later copy is deleted.
+A window is a run of ``min_words`` words; a word goes if it lies in a window that an
+earlier place also holds. Most windows are unique, so they are sieved first: the key of
+a window is the smallest hash of the shorter runs inside it. Equal windows have equal keys,
+and neighbours mostly share theirs, so there are few keys. Only windows whose key occurs in several
+texts are compared one by one.
 """
 
 from __future__ import annotations
@@ -17,127 +17,189 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.text import Texts, factors, hash_spans, mix, slices, word_spans
-from tillroll.session import materialize
-
-
-def _lines(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every line, its number of words, and how many lines come before each text's end."""
-    breaks = np.flatnonzero(texts.data == 10)
-    # Empty texts have one line, like all others; it has no bytes.
-    starts = np.sort(np.concatenate([texts.offsets[:-1], breaks + 1]), kind="stable")
-    owner = np.sort(np.concatenate([np.arange(len(texts)), np.searchsorted(texts.offsets, breaks, "right") - 1]))
-    bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
-    ends = np.append(starts[1:] - 1, len(texts.data))
-    ends[bounds[1:] - 1] = texts.offsets[1:]
-    words = word_spans(texts)[0]
-    return starts, ends, np.searchsorted(words, ends) - np.searchsorted(words, starts), bounds
-
-
-def _fingerprints(hashes: np.ndarray, words: np.ndarray, min_words: int, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Selected grams of one text and the lines at which they start."""
-    total = np.concatenate([[0], np.cumsum(words)])
-    stops = np.searchsorted(total, total[:-1] + min_words)
-    # A gram starts at a line with words, so blank lines around a passage do not matter.
-    starts = np.flatnonzero((stops < len(total)) & (words > 0))
-    if not len(starts):
-        return hashes[:0], starts
-    weights = np.cumprod(np.full(len(hashes) + 1, factors(1, 7)[0]))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * weights[:-1])])
-    back = np.cumprod(np.full(len(hashes) + 1, pow(int(factors(1, 7)[0]), -1, 2 ** 64), np.uint64))
-    grams = mix((sums[stops[starts]] - sums[starts]) * back[starts])
-    if len(grams) > window:
-        views = np.lib.stride_tricks.sliding_window_view(grams, window)
-        # Equal minima are all kept, or a passage that repeats at once would hide its copies.
-        row, column = np.nonzero(views == views.min(1)[:, None])
-        chosen = np.unique(row + column)
-        return grams[chosen], starts[chosen]
-    return grams[grams == grams.min()], starts[grams == grams.min()]
-
-
-def _line_table(docs: DataFrame, min_words: int, window: int) -> DataFrame:
+from tillroll.session import Intermediate, materialize, release_shuffles
+
+# A doc_id can come with several texts; the hash of the text tells them apart.
+TEXT_KEY = ["doc_id", "version"]
+
+
+def _run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every run of ``size`` words, from the hashes of the words."""
+    if len(words) < size:
+        return words[:0]
+    factor = factors(1, 7)[0]
+    weights = np.cumprod(np.full(len(words), factor))
+    back = np.cumprod(np.full(len(words), pow(int(factor), -1, 2 ** 64), np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * weights)])
+    return mix((sums[size:] - sums[:-size]) * back[:len(words) - size + 1])
+
+
+def _lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` neighbours."""
+    if len(values) < width:
+        return values[:0]
+    reach = 1
+    while 2 * reach <= width:
+        values = np.minimum(values[:-reach], values[reach:])
+        reach *= 2
+    return np.minimum(values[:len(values) - (width - reach)], values[width - reach:])
+
+
+def _places(bounds: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of every window inside a text, and the number of windows before each text's end."""
+    counts = np.maximum(np.diff(bounds) - min_words + 1, 0)
+    before = np.concatenate([[0], np.cumsum(counts)])
+    return np.arange(before[-1]) + np.repeat(bounds[:-1] - before[:-1], counts), before
+
+
+def _window_keys(words: np.ndarray, min_words: int) -> np.ndarray:
+    part = (min_words + 1) // 2
+    return _lowest(_run_hashes(words, part), min_words - part + 1)
+
+
+def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, and how many words come before each text's end."""
+    starts, ends, bounds = word_spans(texts)
+    return hash_spans(texts.data, starts, ends), bounds
+
+
+def _keys(docs: DataFrame, min_words: int) -> DataFrame:
+    """The keys of every text that has windows, and one row with ``whole`` for the text itself."""
+
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in slices(batches):
-            starts, ends, words, bounds = _lines(texts)
-            hashes = hash_spans(texts.data, starts, ends)
-            found = [_fingerprints(hashes[a:b], words[a:b], min_words, window) for a, b in zip(bounds, bounds[1:])]
-            cuts = pa.array(np.cumsum([0] + [len(grams) for grams, _ in found]), pa.int32())
-            grams, places = (np.concatenate(column) for column in zip(*found))
-            prints = pa.StructArray.from_arrays([pa.array(grams.view(np.int64)), pa.array(places)], ["gram", "line"])
+            words, bounds = _words(texts)
+            at, bounds = _places(bounds, min_words)
+            keys = _window_keys(words, min_words)[at]
+            owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
+            new = np.ones(len(keys), bool)
+            new[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
+            full = np.flatnonzero(np.diff(bounds))
+            versions = texts.rows.column("version").to_numpy()
+            rows = pa.array(np.concatenate([owner[new], full]))
             yield pa.RecordBatch.from_arrays(
-                [texts.rows.column("doc_id"),
-                 pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(hashes.view(np.int64))),
-                 pa.ListArray.from_arrays(cuts, prints)], ["doc_id", "lines", "prints"])
+                [*(texts.rows.column(c).take(rows) for c in TEXT_KEY),
+                 pa.array(np.concatenate([keys[new].view(np.int64), versions[full]])),
+                 pa.array(np.arange(len(rows)) >= new.sum())], [*TEXT_KEY, "gram", "whole"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        compute, "doc_id long, lines array<long>, prints array<struct<gram:long,line:long>>")
+    return docs.mapInArrow(compute, "doc_id long, version long, gram long, whole boolean")
 
 
-def _extend(pairs: DataFrame) -> DataFrame:
-    """(doc_id, first, last): the lines around the matches of two documents that are equal in both."""
-
-    def runs(here: np.ndarray, there: np.ndarray, line: np.ndarray, other_line: np.ndarray) -> np.ndarray:
-        found = [np.zeros((0, 2), np.int64)]
-        for shift in np.unique(line - other_line):
-            low, high = max(0, shift), min(len(here), len(there) + shift)
-            differ = low + np.flatnonzero(here[low:high] != there[low - shift:high - shift])
-            marks = np.concatenate([[low - 1], differ, [high]])
-            at = np.unique(np.searchsorted(marks, line[line - other_line == shift]))
-            found.append(np.stack([marks[at - 1] + 1, marks[at] - 1], axis=1))
-        return np.concatenate(found)
+def _suspects(docs: DataFrame, min_words: int) -> DataFrame:
+    """The different windows of every text whose key is among its ``keys``."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.zeros((0, 2), np.int64)]
-            for here, there, matches in zip(*(batch.column(c) for c in ("lines", "other_lines", "matches"))):
-                line, other_line = (part.to_numpy() for part in matches.values.flatten())
-                found.append(runs(here.values.to_numpy(), there.values.to_numpy(), line, other_line))
-            owner = np.repeat(np.arange(len(batch)), [len(part) for part in found[1:]])
-            first, last = np.concatenate(found).T
+        for texts in slices(batches):
+            words, bounds = _words(texts)
+            at, bounds = _places(bounds, min_words)
+            grams, keys = _run_hashes(words, min_words)[at], _window_keys(words, min_words)[at]
+            found = [np.unique(grams[a:b][np.isin(keys[a:b], shared.values.to_numpy().view(np.uint64))])
+                     for a, b, shared in zip(bounds, bounds[1:], texts.rows.column("keys"))]
+            rows = pa.array(np.repeat(np.arange(len(texts)), [len(part) for part in found]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(owner, pa.int64())), pa.array(first), pa.array(last)],
-                ["doc_id", "first", "last"])
-
-    return pairs.mapInArrow(compute, "doc_id long, first long, last long")
-
-
-def repeated_runs(docs: DataFrame, min_words: int = 50, window: int = 1) -> DataFrame:
-    """(doc_id, runs): runs of lines, first and last included, that an earlier place also holds."""
-    table = materialize(_line_table(docs.filter("doc_id is not null"), min_words, window), "lines")
-    prints = table.select("doc_id", F.explode("prints").alias("p")).select("doc_id", "p.gram", "p.line").distinct()
-    first = prints.groupBy("gram").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")) \
-        .filter("n > 1").select("gram", F.col("first.doc_id").alias("other"), F.col("first.line").alias("other_line"))
-    # The lines of two documents meet once, however many grams they share.
-    pairs = prints.join(first, "gram").filter("doc_id <> other or line <> other_line").groupBy("doc_id", "other") \
-        .agg(F.collect_list(F.struct("line", "other_line")).alias("matches"))
-    rows = table.select("doc_id", "lines").dropDuplicates(["doc_id"])
-    other = rows.select(F.col("doc_id").alias("other"), F.col("lines").alias("other_lines"))
-    runs = _extend(pairs.join(rows, "doc_id").join(other, "other"))
-    return runs.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
-
-
-def drop_repeated_passages(docs: DataFrame, min_words: int = 50, window: int = 1) -> DataFrame:
-    """Every text without the lines of passages that came before in the corpus.
-
-    A passage is a run of whole lines with at least ``min_words`` words. Its first
-    place, by doc_id and line, stays. With a ``window`` of 1 every gram is a fingerprint and no
-    copy is missed. A larger one selects fewer, and is sure to find passages that hold as many
-    grams as the window. Returns doc_id, n_lines, n_removed and text. Null and empty texts
-    become one empty line, repeated rows are cut alike, rows without a doc_id stay whole.
+                [*(texts.rows.column(c).take(rows) for c in TEXT_KEY),
+                 pa.array(np.concatenate(found).view(np.int64))], [*TEXT_KEY, "gram"])
+
+    return docs.mapInArrow(compute, "doc_id long, version long, gram long")
+
+
+def _earlier_windows(docs: DataFrame, min_words: int) -> DataFrame:
+    """(doc_id, version, copy, grams): the windows of a text that an earlier text holds; a ``copy`` equals one as a whole."""
+    keys = Intermediate(_keys(docs, min_words), "passage-keys")
+    # All windows of a copy come again and none is the first of its kind, so copies alone make no key suspect.
+    shared = keys.frame.groupBy("gram", "whole").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.min("version").alias("low"),
+        F.max("version").alias("high")).filter("if(whole, first < last, low < high)").select("gram", "whole", "first")
+    texts = materialize(keys.frame.join(shared, ["gram", "whole"]).groupBy(TEXT_KEY).agg(
+        F.max(F.expr("whole and doc_id > first")).alias("copy"),
+        F.collect_set(F.expr("if(whole, null, gram)")).alias("keys")), "passage-texts")
+    keys.drop()
+    release_shuffles(docs.sparkSession)
+
+    suspects = docs.join(texts.filter("not copy and size(keys) > 0").drop("copy"), TEXT_KEY)
+    windows = Intermediate(_suspects(suspects, min_words), "passage-windows")
+    release_shuffles(docs.sparkSession)
+    place = F.struct(*TEXT_KEY)
+    first = windows.frame.groupBy("gram").agg(F.min(place).alias("first"), F.max(place).alias("last")) \
+        .filter("first <> last").select("gram", "first")
+    again = windows.frame.join(first, "gram").filter(place > F.col("first")).groupBy(TEXT_KEY).agg(
+        F.lit(False).alias("copy"), F.collect_list("gram").alias("grams"))
+    copies = texts.filter("copy").select(*TEXT_KEY, "copy", F.array().cast("array<long>").alias("grams"))
+    earlier = materialize(again.unionByName(copies), "passage-repeats")
+    windows.drop()
+    release_shuffles(docs.sparkSession)
+    return earlier
+
+
+def _without(text: bytes, starts: np.ndarray, ends: np.ndarray, gone: np.ndarray) -> bytes:
+    """The lines of ``text``, each closed by a line feed, without the words that are ``gone``.
+
+    Lines that lose all their words go too, and so do blank lines inside a passage.
+    """
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
+    text, kept, done = text + b"\n", [], 0
+    for first, after in edges.reshape(-1, 2):
+        line, close = text.rfind(b"\n", 0, starts[first]) + 1, text.find(b"\n", ends[after - 1])
+        left = first > 0 and ends[first - 1] > line
+        right = after < len(starts) and starts[after] < close
+        if left and right:
+            broken = b"\n" in text[starts[first]:ends[after - 1]]
+            kept += [text[done:ends[first - 1]], b"\n" if broken else text[ends[first - 1]:starts[first]]]
+            done = starts[after]
+        elif left:
+            kept.append(text[done:ends[first - 1]])
+            done = close
+        else:
+            kept.append(text[done:line])
+            done = starts[after] if right else close + 1
+    return b"".join([*kept, text[done:]])
+
+
+def drop_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """Every text without the passages that came before in the corpus.
+
+    A passage is a run of at least ``min_words`` words, whatever space or line breaks part them;
+    it can start and end inside a line. Its first place, by doc_id and position, stays; of a
+    passage that repeats at once, one period stays. Returns doc_id, n_lines, n_removed (lines that
+    are gone as a whole) and text. Null and empty texts become one empty line, repeated rows are
+    cut alike, rows without a doc_id stay whole.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, totals, removed, texts = [], [], [], []
-            for doc_id, text, runs in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "runs"))):
-                lines = (text or "").split("\n")
-                gone = {i for run in runs or () for i in range(run["first"], run["last"] + 1)}
-                ids.append(doc_id)
-                totals.append(len(lines))
-                removed.append(len(gone))
-                texts.append("\n".join(line for i, line in enumerate(lines) if i not in gone))
+        for texts in slices(batches):
+            starts, ends, words = word_spans(texts)
+            at, bounds = _places(words, min_words)
+            grams = _run_hashes(hash_spans(texts.data, starts, ends), min_words)[at]
+            totals, removed, left = [], [], []
+            for i, (doc_id, copy, earlier) in enumerate(zip(*(texts.rows.column(c) for c in ("doc_id", "copy", "grams")))):
+                text, own = texts.data[texts.offsets[i]:texts.offsets[i + 1]].tobytes(), grams[bounds[i]:bounds[i + 1]]
+                totals.append(text.count(b"\n") + 1)
+                again = np.full(len(own), bool(copy.as_py()))
+                if len(own) and doc_id.is_valid and not again[0]:
+                    in_order = np.sort(own)
+                    if (in_order[1:] == in_order[:-1]).any():
+                        again[:] = True
+                        again[np.unique(own, return_index=True)[1]] = False
+                    if earlier.is_valid:
+                        again |= np.isin(own, earlier.values.to_numpy().view(np.uint64))
+                if again.any():
+                    opens = np.flatnonzero(again)
+                    change = np.zeros(words[i + 1] - words[i] + 1, np.int64)
+                    change[opens] += 1
+                    change[opens + min_words] -= 1
+                    span = slice(words[i], words[i + 1])
+                    text = _without(text, starts[span] - texts.offsets[i], ends[span] - texts.offsets[i],
+                                    np.cumsum(change)[:-1] > 0)
+                    removed.append(totals[-1] - text.count(b"\n"))
+                    text = text[:-1]
+                else:
+                    removed.append(0)
+                left.append(text)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(totals, pa.int64()), pa.array(removed, pa.int64()),
-                 pa.array(texts, pa.string())], ["doc_id", "n_lines", "n_removed", "text"])
+                [texts.rows.column("doc_id"), pa.array(totals, pa.int64()), pa.array(removed, pa.int64()),
+                 pa.array(left, pa.binary()).cast(pa.string())], ["doc_id", "n_lines", "n_removed", "text"])
 
-    return docs.select("doc_id", "text").join(repeated_runs(docs, min_words, window), "doc_id", "left").mapInArrow(
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
+    earlier = _earlier_windows(docs.filter("doc_id is not null"), min_words)
+    return docs.join(earlier, TEXT_KEY, "left").mapInArrow(
         cut, "doc_id long, n_lines long, n_removed long, text string")
