@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from tillroll.llm.mixing import keep_mixed_documents, mix_sources, share_out
+from tillroll.llm.mixing import keep_mixed_documents, mix_corpus, mix_sources, share_out
 
 
 def test_shortage_goes_to_siblings_first():
@@ -47,3 +47,15 @@ def test_same_seed_same_choice_and_all_columns(spark):
     assert first == second and 0 < len(first) < 400
     assert keep_mixed_documents(docs).columns == docs.columns
     assert keep_mixed_documents(docs.limit(0)).count() == 0
+
+
+def test_small_languages_reach_their_targets(spark):
+    rows = [(i, "x" * 40, "de" if i % 10 == 0 else "en", "web", 0) for i in range(2000)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    used = Counter()
+    for row in mix_corpus(docs).collect():
+        used[row.lang] += row.tokens
+    # German texts are a tenth of the corpus and weigh 0.2 beside 0.5 for English.
+    assert used["de"] / used.total() == pytest.approx(2 / 7, abs=0.002)
+    once = [row.doc_id for row in keep_mixed_documents(docs).collect()]
+    assert len(once) == len(set(once))

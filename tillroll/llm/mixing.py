@@ -113,13 +113,16 @@ CORPUS_WEIGHTS: dict[Path, float] = {
 }
 
 
-def mix_corpus(docs: DataFrame, budget_share: float = 0.8, max_epochs: int = 1) -> DataFrame:
-    """:func:`mix_sources` over the domain (long or short texts), language and source of ``documents``."""
+def mix_corpus(docs: DataFrame, budget_share: float = 0.8, max_epochs: int = 4) -> DataFrame:
+    """:func:`mix_sources` over the domain (long or short texts), language and source of ``documents``.
+
+    Small groups reach their targets by repeating documents, up to ``max_epochs`` times.
+    """
     domain = F.when(F.length("text") >= LONG_TEXT, "long").otherwise("short")
     return mix_sources(docs.select("doc_id", "text", "lang", "source", domain.alias("domain")), CORPUS_LEVELS,
                        CORPUS_WEIGHTS, budget_share, max_epochs)
 
 
 def keep_mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents that one pass of :func:`mix_corpus` chooses, with all their columns."""
-    return docs.join(mix_corpus(docs).select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """The documents that one pass of :func:`mix_corpus` chooses, each once and with all their columns."""
+    return docs.join(mix_corpus(docs, max_epochs=1).select("doc_id"), "doc_id", "left_semi").select(docs.columns)
