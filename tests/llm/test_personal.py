@@ -62,6 +62,23 @@ def test_credentials_are_added_and_ordinary_strings_are_not(spark):
     assert not any(found[i] for i in range(60, 160))
 
 
+def test_credentials_after_a_name_and_at_the_end_of_a_sentence(spark):
+    # Made-up credentials.
+    pick = random.Random(5)
+    key = lambda: "".join(pick.choice("0123456789abcdef") for _ in range(40))
+    forms = ["set token={} here", "API_KEY={}", "my token is {}.", "the password is {}. Then", "MY_2ND_SERVICE_TOKEN={}==\n"]
+    texts = [form.format(key()) for form in forms for _ in range(40)]
+    texts += [f"chapter-{i}-of-the-long-story.html and part-{i}-of-the-long-story went on" for i in range(100, 300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in find_personal_data(docs).collect()}
+    for i in range(200):
+        start = forms[i // 40].index("{")
+        # Digits inside a key can pass for a card number too.
+        assert [s for s in found[i].split(",") if s.startswith("secret")] == \
+            [f"secret:{start}:{start + 40 + 2 * (i >= 160)}"], texts[i]
+    assert not any(found[i] for i in range(200, 400))
+
+
 def test_reliable_labelers_outvote_a_noisy_one():
     counts = {"110": 400, "111": 420, "000": 900, "001": 880, "100": 20, "010": 20}
     chance = label_probabilities(counts)
