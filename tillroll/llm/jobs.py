@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm import classifier, exact, lines, mixing, near, personal, pieces, repeats, rules
+from tillroll.llm import classifier, divergence, exact, lines, mixing, near, personal, pieces, repeats, rules, sharding
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -62,3 +62,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A learnt quality score for every document."""
     return classifier.score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document, of eight equal ones, and its place there."""
+    return sharding.shard_documents(_table(spark, folder, "documents"))
+
+
+def source_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and the words that mark each source."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))
