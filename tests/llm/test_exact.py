@@ -37,5 +37,13 @@ def test_dropping_keeps_one_of_each_and_all_columns(spark):
     assert sorted((r.doc_id or 0, r.keep_id) for r in kept.collect()) == [(0, "z"), (2, "y"), (3, None)]
 
 
+def test_every_distinct_text_stays(spark):
+    # Made-up rows with missing and repeated ids, and columns named like those of the join.
+    schema = "doc_id long, text string, dropped_id long, text_sha256 string"
+    for rows in ([(None, "a"), (1, "a"), (None, "b")], [(5, "x"), (5, "y"), (6, "x")], [(None, "a"), (None, "b"), (None, None)]):
+        kept = drop_exact_duplicates(spark.createDataFrame([(*r, 1, "s") for r in rows], schema))
+        assert sorted(r.text or "" for r in kept.collect()) == sorted({t or "" for _, t in rows})
+
+
 def test_empty_table(spark):
     assert exact_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []

@@ -59,3 +59,8 @@ def test_small_languages_reach_their_targets(spark):
     assert used["de"] / used.total() == pytest.approx(2 / 7, abs=0.002)
     once = [row.doc_id for row in keep_mixed_documents(docs).collect()]
     assert len(once) == len(set(once))
+
+
+def test_documents_without_an_id_stay_in_the_mix(spark):
+    docs = spark.createDataFrame([(None, "word " * 9, "en", f"s{i % 4}", i) for i in range(20)], SCHEMA)
+    assert keep_mixed_documents(docs).count() == 20

@@ -48,6 +48,11 @@ def exact_duplicates(docs: DataFrame, frequent_share: float = 0.001) -> DataFram
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents that :func:`exact_duplicates` keeps, with all their columns."""
-    dropped = exact_duplicates(docs).filter("not kept").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(F.col("dropped_id")), "left_anti")
+    """The documents that :func:`exact_duplicates` keeps, with all their columns.
+
+    A document is known by its id and text together, so every distinct text stays
+    also where ids are missing or repeated. Rows that repeat both stay together.
+    """
+    dropped = exact_duplicates(docs).filter("not kept")
+    same = docs["doc_id"].eqNullSafe(dropped["doc_id"]) & (F.sha2(normalised(docs["text"]), 256) == dropped["text_sha256"])
+    return docs.join(dropped, same, "left_anti")

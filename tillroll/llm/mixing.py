@@ -124,5 +124,9 @@ def mix_corpus(docs: DataFrame, budget_share: float = 0.8, max_epochs: int = 4)
 
 
 def keep_mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents that one pass of :func:`mix_corpus` chooses, each once and with all their columns."""
-    return docs.join(mix_corpus(docs, max_epochs=1).select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """The documents that one pass of :func:`mix_corpus` chooses, each once and with all their columns.
+
+    Documents that share an id, or have none, stay together if one of them is chosen.
+    """
+    chosen = mix_corpus(docs, max_epochs=1)
+    return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["doc_id"]), "left_semi")

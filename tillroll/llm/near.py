@@ -156,7 +156,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     has one n-gram, all its words; a null text or one without words has none and is linked with
     nothing. Returns doc_id, n_shingles (size of the set) and component_id, the
     smallest doc_id reachable over links. Rows that repeat a doc_id must repeat its
-    text and come back each; rows with a null doc_id are linked with nothing.
+    text and come back each; rows with a null doc_id are linked with nothing and
+    have no component_id.
     """
     first = materialize(_first_ngrams(docs, size, percent), "near-first")
     classes = materialize(first.filter("n > 0 and doc_id is not null").groupBy("n", "sum_a", "sum_b")
@@ -189,7 +190,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     members = first.join(classes, ["n", "sum_a", "sum_b"], "left").join(
         linked, F.col("same_as") == F.col("node"), "left")
     return members.select("doc_id", F.col("n").alias("n_shingles"),
-                          F.coalesce("component", "same_as", "doc_id").alias("component_id"))
+                          F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "same_as", "doc_id")).alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
