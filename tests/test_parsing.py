@@ -16,7 +16,9 @@ def test_odd_text_is_not_accepted(spark):
 
 
 def test_json_is_one_whole_value(spark):
-    texts = {'{"a":1}': True, '{"a":1,"a":2}': True, '{"a":1} tail': False, '{"a":1},{"b":2}': False, '{"a":': False, "": False}
+    whole = ['{"a":1}', '{"a":1,"a":2}', ' {"a":1}\n', "null", "[1,2]", "[]"]
+    broken = ['{"a":1} tail', '{"a":1},{"b":2}', '{"a":', "", '{"a":1}]', '{"a":1}] x', '{"a":1},0]', '{"a":1},0', '{"a":1}}', "]", "["]
+    texts = dict.fromkeys(whole, True) | dict.fromkeys(broken, False)
     frame = spark.createDataFrame([(t,) for t in texts], "t string")
     assert {r.t: r.ok for r in frame.select("t", is_json("t").alias("ok")).collect()} == texts
     assert frame.select(is_json(F.lit(None).cast("string"))).first()[0] is False

@@ -58,10 +58,22 @@ def written_date(c) -> Column:
     return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
 
 
+def checked_json(c) -> Column:
+    """The text's one JSON value as a variant; null when the text is null, not valid JSON or holds anything more.
+
+    The parser stops at the end of the first value. The text is therefore parsed as the
+    first of two array elements, and counts only if its own digest follows as the second.
+    """
+    text = col_(c)
+    digest = F.md5(text.cast("binary"))
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
+    whole = (F.try_variant_get(pair, "$[1]", "string") == digest) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def is_json(c) -> Column:
     """Whether the text is one JSON value with nothing after it."""
-    wrapped = F.concat(F.lit("["), col_(c), F.lit("]"))
-    return F.coalesce(F.try_parse_json(wrapped).isNotNull() & (F.json_array_length(wrapped) == 1), F.lit(False))
+    return checked_json(c).isNotNull()
 
 
 def strip_ws(c) -> Column:

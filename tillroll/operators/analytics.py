@@ -165,14 +165,14 @@ def landing_duplicates_report(shop_orders: DataFrame, production_orders: DataFra
     landing tables, so whole-row distinctness is counted on those columns
     instead of shuffling entire nested rows.
     """
-    from tillroll.sources.payouts import payout_nodes
+    from tillroll.sources.payouts import node_field, payout_nodes
 
     def report(name, df, record_key, row_key):
         return df.agg(F.lit(name).alias("table_name"), F.count("*").alias("rows"),
                       F.count_distinct(*record_key).alias("records"),
                       F.count_distinct(*row_key).alias("_distinct_rows"))
 
-    nodes = payout_nodes(payout_responses).select(F.col("node.legacyResourceId").alias("payout_id"),
+    nodes = payout_nodes(payout_responses).select(node_field(F.col("node"), "legacyResourceId").alias("payout_id"),
                                                   F.to_json("node").alias("node_json"))
     parts = [report("shop_orders", shop_orders, [F.col("id")], [F.col("id"), F.col("landed_at")]),
              report("production_orders", production_orders, [F.col("id")], [F.col("id"), F.col("landed_at")]),

@@ -9,7 +9,7 @@ from tillroll.operators.orders import order_rejects, rejected_orders
 from tillroll.schemas import AD_INSIGHTS, PAYOUT_RESPONSES, PRODUCTION_ORDERS, SHOP_ORDERS
 from tillroll.sources.ads import quarantine_ad_insights, rejected_insights
 from tillroll.sources.envelopes import JSON_WRITE_OPTIONS
-from tillroll.sources.payouts import (node_texts, payout_nodes, quarantine_payout_responses, quarantine_payouts,
+from tillroll.sources.payouts import (node_field, node_texts, payout_nodes, quarantine_payout_responses, quarantine_payouts,
                                       rejected_payouts)
 from tillroll.sources.production import quarantine_production, rejected_production
 
@@ -33,7 +33,7 @@ def quarantine_summary(shop_orders: DataFrame, production_orders: DataFrame, ad_
               .unionByName(total("production_orders", production_orders, F.col("id")))
               .unionByName(total("ad_insights", ad_insights, F.col("shop_id"), F.col("day")))
               .unionByName(total("payout_responses", payout_responses, F.col("response_id")))
-              .unionByName(total("payouts", payout_nodes(payout_responses), F.col("node.legacyResourceId"))))
+              .unionByName(total("payouts", payout_nodes(payout_responses), node_field(F.col("node"), "legacyResourceId"))))
     # Both sides hold one row per source (reason), a handful of rows.
     return set_aside.join(F.broadcast(totals), "source").select(
         "source", "reason", "quarantined", (F.col("quarantined") / F.col("records")).cast("double").alias("share"))

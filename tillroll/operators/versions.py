@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.stores import DATABASES
-from tillroll.sources.payouts import payout_nodes
+from tillroll.sources.payouts import node_field, payout_nodes
 
 STATUSES = ["financial_status", "fulfillment_status"]
 
@@ -39,8 +39,8 @@ def source_versions(shop_orders: DataFrame, production_orders: DataFrame, payout
 
     return (versions(shop_orders, "orders", F.col("id"), none, none, *STATUSES)
             .unionByName(versions(production_orders, "production_orders", F.col("id"), none, none, "status"))
-            .unionByName(versions(payout_nodes(payout_responses), "payouts", F.col("node.legacyResourceId"),
-                                  F.col("response_id"), F.col("position"), F.col("node.status"))))
+            .unionByName(versions(payout_nodes(payout_responses), "payouts", node_field(F.col("node"), "legacyResourceId"),
+                                  F.col("response_id"), F.col("position"), node_field(F.col("node"), "status"))))
 
 
 def audit_target_store(sink_pages: DataFrame, shop_orders: DataFrame, production_orders: DataFrame,

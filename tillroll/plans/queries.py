@@ -381,15 +381,15 @@ def read_payout_pages(spark, folder, as_of=DEFAULT_REPORT_DATE, days_back: int =
 # ---------------------------------------------------------------- stores
 
 def _store_inputs(t: Tables):
-    return t.shop_orders, t.shop_products, t.production_orders, t.payout_responses, t.sink_pages, t.shops
+    return t.shop_orders, t.production_orders, t.payout_responses, t.sink_pages
 
 
-def new_records(spark, folder, as_of=DEFAULT_AS_OF):
-    return stores.new_records(*_store_inputs(_tables(spark, folder)), as_of)
+def new_records(spark, folder):
+    return stores.new_records(*_store_inputs(_tables(spark, folder)))
 
 
-def load_report(spark, folder, as_of=DEFAULT_AS_OF):
-    return stores.load_report(*_store_inputs(_tables(spark, folder)), as_of)
+def load_report(spark, folder):
+    return stores.load_report(*_store_inputs(_tables(spark, folder)))
 
 
 def loaded_payout_totals(spark, folder, as_of=DEFAULT_AS_OF):
@@ -404,7 +404,7 @@ def append_new(spark, folder, loads: int = 2, as_of=DEFAULT_AS_OF):
     path = f"{new_run_dir(spark, 'store')}/pages"
     stores.copy_store(spark, t.sink_pages, path)
     before = materialize(spark.read.parquet(path).select("page_id"), "job")
-    records = materialize(stores.new_records(*_store_inputs(t), as_of), "job")
+    records = materialize(stores.new_records(*_store_inputs(t)), "job")
     for _ in range(loads):
         stores.append_new(path, records, as_of)
     after = spark.read.parquet(path)
@@ -421,6 +421,14 @@ def sync_run_reports(spark, folder, report_path: str | None = None):
     return spark.read.schema(reports.schema).parquet(path)
 
 
+def payout_run_summaries(spark, folder, table_path: str | None = None):
+    """One complete summary per daily payout run, shop, settlement day and currency, written to the summary table."""
+    summaries = run_reports.payout_run_summaries(_tables(spark, folder).payout_responses)
+    path = table_path or f"{new_run_dir(spark, 'run-summaries')}/payouts"
+    summaries.write.mode("overwrite").parquet(path)
+    return spark.read.schema(summaries.schema).parquet(path)
+
+
 def audit_target_store(spark, folder):
     t = _tables(spark, folder)
     return versions.audit_target_store(t.sink_pages, t.shop_orders, t.production_orders, t.payout_responses)

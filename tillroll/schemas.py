@@ -88,21 +88,3 @@ RAW_TABLES = {
     "fx_rates": FX_RATES,
     "sink_pages": SINK_PAGES,
 }
-
-# A payout node inside a GraphQL response body. Money is {amount, currencyCode};
-# amounts stay text so a bad one can be set aside instead of failing the batch.
-MONEY = _struct(("amount", StringType()), ("currencyCode", StringType()))
-SUMMARY_FIELDS = ["chargesGross", "chargesFee", "refundsFeeGross", "refundsFee",
-                  "adjustmentsGross", "adjustmentsFee", "reservedFundsGross", "reservedFundsFee",
-                  "retriedPayoutsGross", "retriedPayoutsFee"]
-PAYOUT_NODE = _struct(
-    ("id", StringType()), ("legacyResourceId", StringType()), ("issuedAt", StringType()),
-    ("status", StringType()), ("transactionType", StringType()), ("net", MONEY),
-    ("summary", _struct(*[(name, MONEY) for name in SUMMARY_FIELDS])),
-)
-PAYOUT_BODY = _struct(
-    ("data", _struct(
-        ("shopifyPaymentsAccount", _struct(
-            ("payouts", _struct(("edges", ArrayType(_struct(("node", PAYOUT_NODE)))))))),
-        ("node", PAYOUT_NODE))),
-)

@@ -19,6 +19,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Lookups of up to this many keys are compared with the Bloom filters of Parquet files.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "500",
     # Per-record stream state (one entry per order id) can outgrow executor
     # memory; RocksDB keeps it on local disk with checkpointed snapshots.
     "spark.sql.streaming.stateStore.providerClass":

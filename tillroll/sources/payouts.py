@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.parsing import is_json, to_instant, to_money
-from tillroll.schemas import PAYOUT_BODY
+from tillroll.functions.parsing import checked_json, to_instant, to_money
 from tillroll.sources.common import latest
 
 GLOBAL_ID_PREFIX = "gid://shopify/ShopifyPaymentsPayout/"
@@ -27,27 +26,26 @@ AMOUNT_COLUMNS = [
 ]
 
 
-def _field(c, path: str):
-    for part in path.split("."):
-        c = c[part]
-    return c
+def node_field(node, path: str) -> Column:
+    """The text at ``path`` of a payout node; null when it is missing."""
+    return F.try_variant_get(node, f"$.{path}", "string")
 
 
 def assess_responses(payout_responses: DataFrame) -> DataFrame:
-    """Each response with ``reject_reason`` ('bad_json', 'api_error' or null) and its nodes."""
-    keys = F.expr("json_object_keys(body)")
-    parsed = F.from_json("body", PAYOUT_BODY)
-    reason = (F.when(~is_json("body"), "bad_json")
-              .when(F.array_contains(keys, "errors"), "api_error"))
-    edges = F.coalesce(parsed["data"]["shopifyPaymentsAccount"]["payouts"]["edges"],
-                       F.array().cast("array<struct<node:" + PAYOUT_BODY["data"].dataType["node"]
-                                      .dataType.simpleString() + ">>"))
-    single = parsed["data"]["node"]
-    nodes = F.filter(F.concat(F.transform(edges, lambda e: e["node"]), F.array(single)),
-                     lambda n: n.isNotNull())
-    return payout_responses.select("response_id", "shop_id", "landed_at", "body",
-                                   reason.alias("reject_reason"),
-                                   F.when(reason.isNull(), nodes).alias("nodes"))
+    """Each response with ``reject_reason`` ('bad_json', 'api_error' or null) and its nodes.
+
+    A body is parsed once, as a variant from which all fields are taken.
+    """
+    parsed = payout_responses.select("response_id", "shop_id", "landed_at", "body", checked_json("body").alias("json"))
+    found = lambda value, path, kind="variant": F.try_variant_get(value, path, kind)
+    reason = (F.when(F.col("json").isNull(), "bad_json")
+              .when(found(F.col("json"), "$.errors").isNotNull(), "api_error"))
+    edges = F.coalesce(found(F.col("json"), "$.data.shopifyPaymentsAccount.payouts.edges", "array<variant>"),
+                       F.array().cast("array<variant>"))
+    nodes = F.concat(F.transform(edges, lambda edge: found(edge, "$.node")), F.array(found(F.col("json"), "$.data.node")))
+    nodes = F.filter(nodes, lambda node: node.isNotNull() & ~F.is_variant_null(node))
+    return parsed.select("response_id", "shop_id", "landed_at", "body", reason.alias("reject_reason"),
+                         F.when(reason.isNull(), nodes).alias("nodes"))
 
 
 def quarantine_payout_responses(payout_responses: DataFrame) -> DataFrame:
@@ -76,14 +74,14 @@ def node_texts(payout_responses: DataFrame) -> DataFrame:
 def assess_node(nodes: DataFrame) -> DataFrame:
     """Typed payout columns with ``reject_reason`` 'bad_amount' for an unusable node."""
     node = F.col("node")
-    amounts = [to_money(_field(node, path)["amount"]).alias(name) for name, path in AMOUNT_COLUMNS]
+    amounts = [to_money(node_field(node, f"{path}.amount")).alias(name) for name, path in AMOUNT_COLUMNS]
     typed = nodes.select(
-        node["legacyResourceId"].alias("payout_id"), node["id"].alias("graphql_id"),
+        node_field(node, "legacyResourceId").alias("payout_id"), node_field(node, "id").alias("graphql_id"),
         "shop_id", "landed_at", "response_id", "position",
-        to_instant(node["issuedAt"]).alias("issued_ts"),
-        node["status"].alias("status"), node["transactionType"].alias("transaction_type"),
+        to_instant(node_field(node, "issuedAt")).alias("issued_ts"),
+        node_field(node, "status").alias("status"), node_field(node, "transactionType").alias("transaction_type"),
         *amounts,
-        node["summary"]["chargesGross"]["currencyCode"].alias("currency"),
+        node_field(node, "summary.chargesGross.currencyCode").alias("currency"),
     )
     bad = F.col("issued_ts").isNull()
     for name, _ in AMOUNT_COLUMNS:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillroll.operators.key_buckets import bucketed
+
 
 def landing_stream(spark: SparkSession, landing_glob: str, schema: StructType,
                    files_per_batch: int | None = 1) -> DataFrame:
@@ -21,17 +23,19 @@ def _committed(spark: SparkSession, folder: str) -> bool:
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> bool:
+def write_batch(df: DataFrame, folder: str, batch_id: int, key: str | None = None) -> bool:
     """Write one micro-batch's output to its own folder, exactly once.
 
     A replayed batch whose folder was already committed is skipped, so
     readers never see the same rows twice; an uncommitted partial folder is
-    overwritten. Returns whether anything was written.
+    overwritten. With ``key`` the rows are laid out for lookups by that column.
+    Returns whether anything was written.
     """
     target = f"{folder}/batch_id={batch_id}"
     if _committed(df.sparkSession, target):
         return False
-    df.write.mode("overwrite").parquet(target)
+    (df.write if key is None else bucketed(df, key)).mode("overwrite").option(
+        "partitionOverwriteMode", "static").parquet(target)
     return True
 
 

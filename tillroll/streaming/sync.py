@@ -3,33 +3,37 @@
 Each landed row is checked on its own. Within a micro-batch the earliest
 valid landing of a key is the candidate; keys already in the store (its
 initial pages plus every committed batch) are skipped, so the first write
-wins and nothing is ever updated. Every batch also writes its rejects and a
-load report (successful, skipped, failed, total). Progress lives in the
-stream checkpoint, and each batch writes into its own folder exactly once,
-so a job stopped at any point resumes without loss or duplicates.
+wins and nothing is ever updated. Records lie in buckets by key, so a batch reads
+only the stored keys that its own can meet. Progress lives in the stream
+checkpoint, and each batch writes into its own folder exactly once, so a job
+stopped at any point resumes without loss or duplicates. A run ends with one
+report over all its batches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.session import materialize
-
 from tillroll.operators.fulfillment import production_records
 from tillroll.operators.orders import order_records, with_financials
-from tillroll.operators.payouts import PAYOUT_FACT_COLUMNS, payout_records, summarise_payouts
+from tillroll.operators.payouts import payout_records, summarise_payouts
+from tillroll.operators.key_buckets import near_keys
 from tillroll.operators.stores import stored_keys
 from tillroll.operators.traffic import session_records
 from tillroll.schemas import PAYOUT_RESPONSES, PRODUCTION_ORDERS, SHOP_ORDERS
+from tillroll.session import Intermediate, materialize
+from tillroll.sources.common import latest
 from tillroll.sources.payouts import assess_node, assess_responses
 from tillroll.sources.production import assess_production
 from tillroll.sources.shop_orders import assess_orders
 from tillroll.streaming.common import landing_stream, read_batches, run_to_end, write_batch
+from tillroll.streaming.journal import note_outcomes, report_run, run_batches
 
-REPORT = "successful long, skipped long, failed long, total long"
+def _landed(assessed: DataFrame, key: str, ok: Column) -> DataFrame:
+    return assessed.select(F.col(key).cast("string").alias("record_key"), F.coalesce(ok, F.lit(False)).alias("usable"))
 
 
 def earliest(df: DataFrame, key: str, order: list) -> DataFrame:
@@ -38,45 +42,51 @@ def earliest(df: DataFrame, key: str, order: list) -> DataFrame:
     return df.withColumn("_n", F.row_number().over(w)).filter("_n = 1").drop("_n")
 
 
-def held_keys(spark: SparkSession, store_dir: str, initial: DataFrame, batch_id: int) -> DataFrame:
-    """``record_key`` of the store: its initial pages plus records of other committed batches."""
-    written = read_batches(spark, f"{store_dir}/records", spark.createDataFrame([], "record_key string").schema)
-    if "batch_id" in written.columns:
-        written = written.filter(F.col("batch_id") != batch_id)
-    return initial.select("record_key").unionByName(written.select("record_key")).distinct()
+def take_over(spark: SparkSession, store_dir: str, initial: DataFrame) -> None:
+    """Note the keys that the target store held before the first run, once."""
+    write_batch(initial.select("record_key").distinct(), f"{store_dir}/known", 0, "record_key")
 
 
-def count_failed(bad: DataFrame, good: DataFrame, key: str) -> int:
-    """Keys of which no landing was accepted."""
-    return bad.select(key).distinct().join(good.select(key), key, "left_anti").count()
+def unseen(store_dir: str, batch_id: int, candidates: DataFrame) -> DataFrame:
+    """Candidates whose ``record_key`` neither the initial store nor another batch holds."""
+    spark = candidates.sparkSession
+    keys = spark.createDataFrame([], "record_key string, batch_id long, bucket int").schema
+    for folder in ("known", "records"):
+        held = read_batches(spark, f"{store_dir}/{folder}", keys)
+        if folder == "records":
+            held = held.filter(F.col("batch_id") != batch_id)
+        candidates = candidates.join(near_keys(held, candidates, "record_key").select("record_key"), "record_key", "left_anti")
+    return candidates
 
 
-def insert_unseen(spark: SparkSession, store_dir: str, batch_id: int, initial: DataFrame, candidates: DataFrame,
-                  failed: int, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Write records for candidates whose ``record_key`` the store lacks, and the batch report.
+def insert_unseen(store_dir: str, batch_id: int, landed: DataFrame, candidates: DataFrame,
+                  build: Callable[[DataFrame], DataFrame]) -> None:
+    """Write records for candidates whose ``record_key`` the store lacks, and note what became of every landed key.
 
-    The unseen candidates are materialised before counting and writing, so the
-    report is taken before the write and a replay computes the same rows.
+    The candidates and those unseen are materialised first, so a replay computes the same rows.
     """
-    fresh = materialize(candidates.join(held_keys(spark, store_dir, initial, batch_id), "record_key", "left_anti"),
-                        "sync")
-    successful = fresh.count()
-    skipped = candidates.count() - successful
-    total = successful + skipped + failed
-    write_batch(build(fresh), f"{store_dir}/records", batch_id)
-    report = spark.createDataFrame([(successful, skipped, failed, total)], REPORT)
-    write_batch(report, f"{store_dir}/reports", batch_id)
-    return fresh
+    candidates = Intermediate(candidates, "sync-candidates")
+    fresh = Intermediate(unseen(store_dir, batch_id, candidates.frame), "sync-unseen")
+    write_batch(build(fresh.frame), f"{store_dir}/records", batch_id, "record_key")
+    note_outcomes(store_dir, batch_id, landed, fresh.frame)
+    candidates.drop()
+    fresh.drop()
 
 
-def read_store(spark: SparkSession, store_dir: str, schema: str) -> DataFrame:
-    """Records written by all committed batches (without the batch column)."""
-    records = read_batches(spark, f"{store_dir}/records", spark.createDataFrame([], schema).schema)
-    return records.drop("batch_id", "record_key")
+def run_sync(stream: DataFrame, batch_fn: Callable[[DataFrame, int], None], store_dir: str, checkpoint: str, wait: bool,
+             finish: Callable[[tuple[int, int]], None] = lambda batches: None):
+    """Drain the input and report the run; with ``wait=False`` return the running query, and the next run reports it too."""
+    query = run_to_end(stream.writeStream.foreachBatch(batch_fn), checkpoint, wait)
+    if wait and (batches := run_batches(stream.sparkSession, store_dir)):
+        finish(batches)
+        report_run(stream.sparkSession, store_dir, batches)
+    return query
 
 
-def read_reports(spark: SparkSession, store_dir: str) -> DataFrame:
-    return read_batches(spark, f"{store_dir}/reports", spark.createDataFrame([], REPORT).schema)
+def read_store(spark: SparkSession, store_dir: str, schema: str) -> DataFrame:
+    """Records written by all committed batches."""
+    schema = spark.createDataFrame([], schema).schema
+    return read_batches(spark, f"{store_dir}/records", schema).select(*schema.fieldNames()).drop("record_key")
 
 
 # ---------------------------------------------------------------- orders
@@ -95,7 +105,7 @@ def run_order_sync(spark: SparkSession, landing_glob: str, store_dir: str, check
     moves past the other days' rows); otherwise every newly landed order is.
     Customer type and categories are derived from the orders of the batch.
     """
-    initial = stored_keys(initial_pages, "orders")
+    take_over(spark, store_dir, stored_keys(initial_pages, "orders"))
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         assessed = materialize(with_financials(assess_orders(batch)), "sync")
@@ -116,11 +126,10 @@ def run_order_sync(spark: SparkSession, landing_glob: str, store_dir: str, check
                 "record_key", "shop_id", "order_id", "order_status", "fulfillment_status", "total_revenue",
                 "written_from", "customer_type")
 
-        insert_unseen(spark, store_dir, batch_id, initial, candidates,
-                      count_failed(bad, assessed.filter(ok), "order_id"), build)
+        insert_unseen(store_dir, batch_id, _landed(assessed, "order_id", ok), candidates, build)
 
     stream = landing_stream(spark, landing_glob, SHOP_ORDERS, files_per_batch)
-    return run_to_end(stream.writeStream.foreachBatch(batch_fn), checkpoint, wait)
+    return run_sync(stream, batch_fn, store_dir, checkpoint, wait)
 
 
 # ---------------------------------------------------------------- traffic sessions
@@ -136,7 +145,7 @@ def run_session_sync(spark: SparkSession, landing_glob: str, store_dir: str, che
     An order whose session is already stored is not written again, even if a
     later landing would give it another session id.
     """
-    initial = shops.sparkSession.createDataFrame([], "record_key string")
+    take_over(spark, store_dir, spark.createDataFrame([], "record_key string"))
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         assessed = materialize(assess_orders(batch), "sync")
@@ -145,24 +154,18 @@ def run_session_sync(spark: SparkSession, landing_glob: str, store_dir: str, che
         write_batch(bad.select("shop_id", "order_id", "landed_at", "created_at", "reject_reason"),
                     f"{store_dir}/quarantine", batch_id)
         first = earliest(assessed.filter(ok), "order_id", [F.col("landed_at")])
-        sessions = session_records(first, shops).join(
-            first.select("order_id", F.col("landed_at").alias("written_from")), "order_id")
-        stored_orders = read_batches(spark, f"{store_dir}/records",
-                                     spark.createDataFrame([], "order_id long").schema)
-        if "batch_id" in stored_orders.columns:
-            stored_orders = stored_orders.filter(F.col("batch_id") != batch_id)
-        candidates = (sessions.join(stored_orders.select("order_id"), "order_id", "left_anti")
-                      .withColumn("record_key", F.col("session_id")))
+        candidates = session_records(first, shops).join(
+            first.select("order_id", F.col("landed_at").alias("written_from")), "order_id") \
+            .withColumn("record_key", F.col("order_id").cast("string"))
 
         def build(fresh: DataFrame) -> DataFrame:
             return fresh.select("record_key", "session_id", "order_id", "traffic_source", "medium",
                                 "source_details", "order_value", "written_from")
 
-        insert_unseen(spark, store_dir, batch_id, initial, candidates,
-                      count_failed(bad, assessed.filter(ok), "order_id"), build)
+        insert_unseen(store_dir, batch_id, _landed(assessed, "order_id", ok), candidates, build)
 
     stream = landing_stream(spark, landing_glob, SHOP_ORDERS, files_per_batch)
-    return run_to_end(stream.writeStream.foreachBatch(batch_fn), checkpoint, wait)
+    return run_sync(stream, batch_fn, store_dir, checkpoint, wait)
 
 
 # ---------------------------------------------------------------- production orders
@@ -174,7 +177,7 @@ PRODUCTION_STORE = ("record_key string, order_id string, shop_id long, status st
 def run_production_sync(spark: SparkSession, landing_glob: str, store_dir: str, checkpoint: str,
                         initial_pages: DataFrame, shops: DataFrame, files_per_batch: int | None = 1, wait: bool = True):
     """Insert production-store records for newly landed production orders the store does not hold."""
-    initial = stored_keys(initial_pages, "production_orders")
+    take_over(spark, store_dir, stored_keys(initial_pages, "production_orders"))
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         assessed = materialize(assess_production(batch), "sync")
@@ -191,27 +194,31 @@ def run_production_sync(spark: SparkSession, landing_glob: str, store_dir: str,
             return records.join(written, F.col("order_id") == F.col("record_key")).select(
                 "record_key", "order_id", "shop_id", "status", "total_cogs", "written_from")
 
-        insert_unseen(spark, store_dir, batch_id, initial, candidates,
-                      count_failed(bad, assessed.filter(ok), "production_id"), build)
+        insert_unseen(store_dir, batch_id, _landed(assessed, "production_id", ok), candidates, build)
 
     stream = landing_stream(spark, landing_glob, PRODUCTION_ORDERS, files_per_batch)
-    return run_to_end(stream.writeStream.foreachBatch(batch_fn), checkpoint, wait)
+    return run_sync(stream, batch_fn, store_dir, checkpoint, wait)
 
 
 # ---------------------------------------------------------------- payouts
 
 PAYOUT_STORE = ("record_key string, payout_id string, shop_id long, payout_status string, "
                 "net_amount decimal(18,2), currency string, written_from timestamp")
+PAYOUT_VERSIONS = ("payout_id string, landed_at timestamp, response_id long, position int, valid boolean, shop_id long, "
+                   "settlement_day date, currency string, gross_sales decimal(18,2), processing_fee decimal(18,2), "
+                   "net_amount decimal(18,2), refunds_gross decimal(18,2), adjustments_gross decimal(18,2), batch_id long")
+SUMMARY_KEYS = ["shop_id", "settlement_day", "currency"]
 
 
 def run_payout_sync(spark: SparkSession, landing_glob: str, store_dir: str, checkpoint: str,
                     initial_pages: DataFrame, as_of, files_per_batch: int | None = 1, wait: bool = True):
     """Insert payout-store records for newly landed payout nodes the store does not hold.
 
-    Error and corrupt responses and unusable nodes are quarantined; each batch
-    also writes the payout summary of the settlement days it inserted.
+    Error and corrupt responses and unusable nodes are quarantined. A run ends with one
+    summary of every shop and settlement day for which it received a payout, over
+    all payouts known for that day.
     """
-    initial = stored_keys(initial_pages, "payouts")
+    take_over(spark, store_dir, stored_keys(initial_pages, "payouts"))
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         responses = materialize(assess_responses(batch), "sync")
@@ -219,13 +226,17 @@ def run_payout_sync(spark: SparkSession, landing_glob: str, store_dir: str, chec
         write_batch(rejected.select("response_id", "shop_id", "landed_at", "reject_reason", "body"),
                     f"{store_dir}/quarantine_responses", batch_id)
         nodes = assess_node(responses.filter(F.col("reject_reason").isNull())
-                           .select("response_id", "shop_id", "landed_at",
-                                   F.posexplode("nodes").alias("position", "node")))
-        bad = nodes.filter(F.col("reject_reason").isNotNull())
-        write_batch(bad.select("payout_id", "shop_id", "landed_at", "reject_reason"),
+                            .select("response_id", "shop_id", "landed_at", F.posexplode("nodes").alias("position", "node")))
+        ok = F.col("reject_reason").isNull()
+        write_batch(nodes.filter(~ok).select("payout_id", "shop_id", "landed_at", "reject_reason"),
                     f"{store_dir}/quarantine_payouts", batch_id)
-        candidates = earliest(nodes.filter(F.col("reject_reason").isNull()), "payout_id",
-                              [F.col("landed_at"), F.col("response_id"), F.col("position")]) \
+        versions = nodes.select(
+            "payout_id", "landed_at", "response_id", "position", ok.alias("valid"), "shop_id",
+            F.to_date("issued_ts").alias("settlement_day"), "currency", F.col("charges_gross").alias("gross_sales"),
+            F.col("charges_fee").alias("processing_fee"), "net_amount", F.col("refunds_fee_gross").alias("refunds_gross"),
+            "adjustments_gross")
+        write_batch(newest_payouts(versions), f"{store_dir}/versions", batch_id)
+        candidates = earliest(nodes.filter(ok), "payout_id", [F.col("landed_at"), F.col("response_id"), F.col("position")]) \
             .withColumn("record_key", F.col("payout_id"))
 
         def build(fresh: DataFrame) -> DataFrame:
@@ -233,13 +244,21 @@ def run_payout_sync(spark: SparkSession, landing_glob: str, store_dir: str, chec
                 fresh.select("payout_id", "record_key", F.col("landed_at").alias("written_from")), "payout_id"
             ).select("record_key", "payout_id", "shop_id", "payout_status", "net_amount", "currency", "written_from")
 
-        fresh = insert_unseen(spark, store_dir, batch_id, initial, candidates,
-                              count_failed(bad, nodes.filter(F.col("reject_reason").isNull()), "payout_id"), build)
-        facts = payout_records(fresh, as_of).select(*PAYOUT_FACT_COLUMNS)
-        write_batch(summarise_payouts(facts, ["settlement_date_formatted", "shop_id", "currency"]),
-                    f"{store_dir}/summaries", batch_id)
+        insert_unseen(store_dir, batch_id, _landed(nodes, "payout_id", ok), candidates, build)
 
     stream = landing_stream(spark, landing_glob, PAYOUT_RESPONSES, files_per_batch)
-    return run_to_end(stream.writeStream.foreachBatch(batch_fn), checkpoint, wait)
+    return run_sync(stream, batch_fn, store_dir, checkpoint, wait,
+                    lambda batches: _summarise_run(spark, store_dir, batches))
+
+
+def newest_payouts(versions: DataFrame) -> DataFrame:
+    return latest(versions, ["payout_id"], [F.desc("landed_at"), F.desc("response_id"), F.asc("position")])
 
 
+def _summarise_run(spark: SparkSession, store_dir: str, batches: tuple[int, int]) -> None:
+    """Write the totals of all shop days whose payouts a run received, each day complete."""
+    known = read_batches(spark, f"{store_dir}/versions", spark.createDataFrame([], PAYOUT_VERSIONS).schema)
+    payouts = newest_payouts(known).filter("valid")
+    days = payouts.filter(F.col("batch_id") >= batches[0]).select("shop_id", "settlement_day").distinct()
+    write_batch(summarise_payouts(payouts.join(days, ["shop_id", "settlement_day"], "left_semi"), SUMMARY_KEYS),
+                f"{store_dir}/summaries", batches[1])
