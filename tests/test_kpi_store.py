@@ -51,7 +51,7 @@ def test_chosen_day_that_is_no_longer_produced_is_cleared(spark, paths):
     later = DAY + dt.timedelta(days=1)
     kpi_store.write_kpis(_frame(spark, [(1, DAY, Decimal(5), True), (1, later, Decimal(5), True)]), *paths)
     frame = _frame(spark, [(1, DAY, Decimal(5), True)])
-    kpi_store.refresh_stale_days(frame, *paths)
+    kpi_store.write_kpis(frame, *paths, replace=True, days=[DAY, later])
     assert _stored(frame, paths[0]) == {(1, 4)}
     assert os.path.isdir(paths[0])
 

@@ -111,18 +111,14 @@ def test_identity_graph_matches_union_find(spark, sf0001):
     assert got == want
 
 
-def test_restatement_days_are_the_days_a_refresh_replaces(spark, sf0001):
-    from tillroll.operators import daily, kpi_store
+def test_restatement_days_are_among_those_an_update_replaces(spark, sf0001, tmp_path):
+    from tillroll.operators import kpi_store
+    from tillroll.operators.kpi_index import KpiIndex
     from tillroll.plans.queries import DEFAULT_CUTOFF as cutoff
-    from tillroll.session import new_run_dir
     t = Tables(spark, sf0001)
-    run = new_run_dir(spark, "restatement-test")
-    lb = kpi_store.landed_before
-    before = daily.daily_frame(lb(t.shop_orders, cutoff), lb(t.ad_insights, cutoff), lb(t.production_orders, cutoff),
-                               t.shops, lb(t.fx_rates, cutoff, "fetched_at"))
-    kpi_store.write_kpis(before, f"{run}/kpis", f"{run}/alerts")
-    replaced = kpi_store.refresh_stale_days(
-        daily.daily_frame(t.shop_orders, t.ad_insights, t.production_orders, t.shops, t.fx_rates),
-        f"{run}/kpis", f"{run}/alerts")
+    index, paths = KpiIndex(spark, f"{tmp_path}/index"), (f"{tmp_path}/kpis", f"{tmp_path}/alerts")
+    tables = t.shop_orders, t.ad_insights, t.production_orders, t.shops, t.fx_rates
+    known = set(kpi_store.update_stored_kpis(index, 0, *tables, *paths, until=cutoff))
+    replaced = set(kpi_store.update_stored_kpis(index, 1, *tables, *paths, since=cutoff))
     stale = {r.day for r in queries.late_order_restatement(spark, sf0001).select("day").distinct().collect()}
-    assert set(replaced) == stale
+    assert stale <= replaced and known - replaced

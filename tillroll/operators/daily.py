@@ -34,42 +34,45 @@ def _refunds_total() -> Column:
                         ).cast(ACC))
 
 
+ORDER_SUMS = ["valid_orders", "orders", "sales", "shipping", "discounts", "refunds", "fees", "total_revenue"]
+
+
+def order_amounts() -> list[Column]:
+    """What a valid order with money columns adds to its day; only orders whose shipping prices parse count with money."""
+    counted = F.coalesce("shipping_ok", F.lit(False))
+    fee = F.col("total") * F.lit(0.029).cast("decimal(4,3)") + F.lit(0.30).cast("decimal(3,2)")
+    return [F.lit(1).cast("bigint").alias("valid_orders"), counted.cast("bigint").alias("orders"),
+            *(F.when(counted, amount).alias(name) for name, amount in (
+                ("sales", F.col("subtotal")), ("shipping", F.col("shipping_cost")), ("discounts", F.col("discount_amount")),
+                ("refunds", _refunds_total()), ("fees", fee), ("total_revenue", F.col("total"))))]
+
+
+def total_days(groups: DataFrame) -> DataFrame:
+    """Per shop and day the sums of its (shop, customer, day) groups and the new and returning customers.
+
+    ``first_day`` of a group is the customer's first day with a valid order.
+    """
+    member = F.col("customer_id").isNotNull() & (F.col("orders") > 0)
+    return groups.groupBy("shop_id", "day").agg(
+        *(F.sum(name).alias(name) for name in ORDER_SUMS),
+        F.count_if(member & (F.col("first_day") == F.col("day"))).alias("new_customers"),
+        F.count_if(member & (F.col("first_day") < F.col("day"))).alias("returning_customers"))
+
+
 def order_days(shop_orders: DataFrame, shared: bool = True) -> DataFrame:
     """One row per shop and business day with at least one valid order, built in a single pass.
 
     Valid orders are reduced to (shop, customer, day) groups, so a frequent
     customer or the guests of a shop add at most one row per day; each
     customer's first day comes from a window over those groups, and a final
-    aggregation yields per day: valid orders, the money sums of orders whose
-    shipping prices parse (the counted orders), and new and returning
-    customers. With ``shared`` the small result is written once to the shared
-    folder, for plans where both the day spine and the joins read it.
+    aggregation yields the totals per day. With ``shared`` the small result is
+    written once to the shared folder, for plans where both the day spine and the
+    joins read it.
     """
-    orders = with_financials(valid_orders(shop_orders))
-    counted = F.col("shipping_ok")
-
-    def counted_sum(c):
-        return F.sum(F.when(counted, c))
-
-    fee = F.col("total") * F.lit(0.029).cast("decimal(4,3)") + F.lit(0.30).cast("decimal(3,2)")
-    groups = orders.groupBy("shop_id", "customer_id", "day").agg(
-        F.count("*").alias("valid_orders"),
-        F.count_if(counted).alias("orders"),
-        counted_sum(F.col("subtotal")).alias("sales"),
-        counted_sum(F.col("shipping_cost")).alias("shipping"),
-        counted_sum(F.col("discount_amount")).alias("discounts"),
-        counted_sum(_refunds_total()).alias("refunds"),
-        counted_sum(fee).alias("fees"),
-        counted_sum(F.col("total")).alias("total_revenue"))
+    orders = with_financials(valid_orders(shop_orders)).select("shop_id", "customer_id", "day", *order_amounts())
+    groups = orders.groupBy("shop_id", "customer_id", "day").agg(*(F.sum(name).alias(name) for name in ORDER_SUMS))
     first = F.min("day").over(Window.partitionBy("shop_id", "customer_id"))
-    member = F.col("customer_id").isNotNull() & (F.col("orders") > 0)
-    days = groups.withColumn("first_day", first).groupBy("shop_id", "day").agg(
-        F.sum("valid_orders").alias("valid_orders"), F.sum("orders").alias("orders"),
-        F.sum("sales").alias("sales"), F.sum("shipping").alias("shipping"),
-        F.sum("discounts").alias("discounts"), F.sum("refunds").alias("refunds"), F.sum("fees").alias("fees"),
-        F.sum("total_revenue").alias("total_revenue"),
-        F.count_if(member & (F.col("first_day") == F.col("day"))).alias("new_customers"),
-        F.count_if(member & (F.col("first_day") < F.col("day"))).alias("returning_customers"))
+    days = total_days(groups.withColumn("first_day", first))
     return materialize(days, "order-days") if shared else days
 
 
@@ -236,8 +239,12 @@ def daily_frame(shop_orders: DataFrame, ad_insights: DataFrame, production_order
     """Every shop day with all KPI columns, the rate, profit and the validation verdict."""
     days = order_days(shop_orders, shared=start is None or end is None)
     spine = shop_days(shops, days, start, end)
-    ads = read_ad_insights(in_range(ad_insights, "day", start, end))
-    costs = daily_cost_totals(production_orders)
+    return join_days(spine, days, read_ad_insights(in_range(ad_insights, "day", start, end)),
+                     daily_cost_totals(production_orders), fx_rates)
+
+
+def join_days(spine: DataFrame, days: DataFrame, ads: DataFrame, costs: DataFrame, fx_rates: DataFrame) -> DataFrame:
+    """The daily frame of the shop days in ``spine`` from each source's totals per shop and day."""
     rates = rate_as_of(spine.select("day"), fx_rates).select("day", "exchange_rate")
     wide = (spine.join(days, ["shop_id", "day"], "left")
             .join(ads, ["shop_id", "day"], "left")

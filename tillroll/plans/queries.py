@@ -1,16 +1,20 @@
 """Every job as ``job(spark, folder, **parameters) -> DataFrame`` over the landed tables in ``folder``.
 
-Parameters default to the whole history. Jobs that write (stores, the KPI
-table, metrics) do so in a fresh folder under the session's shared
-checkpoint folder and return what they wrote.
+Parameters default to the whole history. Jobs that write keep their tables (KPIs,
+alerts, metrics, quarantine) under the session's shared checkpoint folder, in one place
+for each folder of landed tables, unless they are given a path.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import analytics, daily, forecast, fulfillment, identity, kpi_store, orders, pages, payouts
+from tillroll.operators.kpi_index import KpiIndex
 from tillroll.operators import anomalies, propensity, quality, run_reports, stores, traffic, versions
 from tillroll.session import apply_settings, materialize, new_run_dir, shared_dir
 from tillroll.sources import ads, catalog, envelopes, fx, production, shop_orders as shop_order_source
@@ -35,11 +39,22 @@ def _kpi_inputs(t: Tables):
     return t.shop_orders, t.ad_insights, t.production_orders, t.shops, t.fx_rates
 
 
-def _set_aside(rejected: DataFrame, name: str, path: str | None) -> DataFrame:
-    """Write rejected records to their quarantine table and return what it holds."""
-    path = path or f"{new_run_dir(rejected.sparkSession, 'quarantine')}/{name}"
+def _own_table(spark: SparkSession, folder: str, name: str) -> str:
+    """The place of a table that jobs over ``folder`` keep from run to run, under the shared folder."""
+    landed = folder.rstrip("/")
+    label = f"{landed.rsplit('/', 1)[-1]}-{hashlib.md5(landed.encode()).hexdigest()[:8]}"
+    return f"{shared_dir(spark)}/tables/{label}/{name}"
+
+
+def _set_aside(folder: str, rejected: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write rejected records to their quarantine table and return what this run wrote.
+
+    By default the table keeps the rejects of every run, each in a folder of its own.
+    """
+    spark = rejected.sparkSession
+    path = path or f"{_own_table(spark, folder, 'quarantine')}/{name}/run={uuid.uuid4().hex[:12]}"
     rejected.write.mode("overwrite").parquet(path)
-    return rejected.sparkSession.read.schema(rejected.schema).parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 # ---------------------------------------------------------------- sources
@@ -47,13 +62,13 @@ def _set_aside(rejected: DataFrame, name: str, path: str | None) -> DataFrame:
 def read_shop_orders(spark, folder, quarantine_path: str | None = None):
     """Valid orders; those that cannot be used go to the quarantine table."""
     landed = _tables(spark, folder).shop_orders
-    _set_aside(shop_order_source.quarantine_shop_orders(landed), "shop_orders", quarantine_path)
+    _set_aside(folder, shop_order_source.quarantine_shop_orders(landed), "shop_orders", quarantine_path)
     return shop_order_source.read_shop_orders(landed)
 
 
 def quarantine_shop_orders(spark, folder, quarantine_path: str | None = None):
     rejected = shop_order_source.quarantine_shop_orders(_tables(spark, folder).shop_orders)
-    return _set_aside(rejected, "shop_orders", quarantine_path)
+    return _set_aside(folder, rejected, "shop_orders", quarantine_path)
 
 
 def read_products(spark, folder):
@@ -63,14 +78,14 @@ def read_products(spark, folder):
 def read_ad_insights(spark, folder, quarantine_path: str | None = None):
     """One insight per shop and day; days whose numbers do not parse go to the quarantine table."""
     landed = _tables(spark, folder).ad_insights
-    _set_aside(ads.quarantine_ad_insights(landed), "ad_insights", quarantine_path)
+    _set_aside(folder, ads.quarantine_ad_insights(landed), "ad_insights", quarantine_path)
     return ads.read_ad_insights(landed)
 
 
 def read_production_orders(spark, folder, quarantine_path: str | None = None):
     """Valid production orders; those that cannot be used go to the quarantine table."""
     landed = _tables(spark, folder).production_orders
-    _set_aside(production.quarantine_production(landed), "production_orders", quarantine_path)
+    _set_aside(folder, production.quarantine_production(landed), "production_orders", quarantine_path)
     return production.read_production_orders(landed)
 
 
@@ -82,14 +97,14 @@ def select_shop(spark, folder, shop: int | None = None):
 def read_payouts(spark, folder, quarantine_path: str | None = None, payout_quarantine_path: str | None = None):
     """Latest payouts; unusable responses and payouts go to a quarantine table each."""
     landed = _tables(spark, folder).payout_responses
-    _set_aside(payout_source.quarantine_payout_responses(landed), "payout_responses", quarantine_path)
-    _set_aside(payout_source.quarantine_payouts(landed), "payouts", payout_quarantine_path)
+    _set_aside(folder, payout_source.quarantine_payout_responses(landed), "payout_responses", quarantine_path)
+    _set_aside(folder, payout_source.quarantine_payouts(landed), "payouts", payout_quarantine_path)
     return payout_source.read_payouts(landed)
 
 
 def quarantine_payout_responses(spark, folder, quarantine_path: str | None = None):
     rejected = payout_source.quarantine_payout_responses(_tables(spark, folder).payout_responses)
-    return _set_aside(rejected, "payout_responses", quarantine_path)
+    return _set_aside(folder, rejected, "payout_responses", quarantine_path)
 
 
 def read_fx_rates(spark, folder):
@@ -138,7 +153,7 @@ def order_product_categories(spark, folder):
 def order_facts(spark, folder, start=None, end=None, quarantine_path: str | None = None):
     """Order records; orders that fail validation go to the quarantine table."""
     t = _tables(spark, folder)
-    _set_aside(orders.order_rejects(t.shop_orders), "order_facts", quarantine_path)
+    _set_aside(folder, orders.order_rejects(t.shop_orders), "order_facts", quarantine_path)
     return orders.order_facts(t.shop_orders, t.shop_products, start, end)
 
 
@@ -272,7 +287,7 @@ def validate_daily_sales(spark, folder, start=None, end=None, alert_path: str |
     """The verdict on every shop day; rejected days go to the alert table."""
     t = _tables(spark, folder)
     judged = materialize(daily.validate_daily_sales(t.shop_orders, t.shops, start, end), "verdicts")
-    _set_aside(judged.filter(~F.col("accepted")), "rejected_days", alert_path)
+    _set_aside(folder, judged.filter(~F.col("accepted")), "rejected_days", alert_path)
     return judged
 
 
@@ -293,40 +308,53 @@ def daily_kpis(spark, folder, start=None, end=None, table_path: str | None = Non
 def platform_metrics(spark, folder, start=None, end=None, table_path: str | None = None):
     """The KPIs as long rows, appended to the metrics table, which is created when missing."""
     metrics = materialize(daily.platform_metrics(*_kpi_inputs(_tables(spark, folder)), start, end), "metrics")
-    stores.append_metric_rows(metrics, table_path or f"{new_run_dir(spark, 'metrics')}/platform_metrics")
+    stores.append_metric_rows(metrics, table_path or _own_table(spark, folder, "platform_metrics"))
     return metrics
 
 
+def _kpi_tables(spark, folder, table_path: str | None, alert_path: str | None) -> tuple[str, str]:
+    return (table_path or _own_table(spark, folder, "daily_kpis"),
+            alert_path or _own_table(spark, folder, "rejected_days"))
+
+
+def refresh_daily_kpis(spark, folder, until=None, table_path: str | None = None, alert_path: str | None = None,
+                       index_path: str | None = None):
+    """The scheduled KPI run: take in what landed since the last run and restate the days that it can have changed.
+
+    ``until`` leaves rows landed at or after it to later runs. Returns the KPI table after the run.
+    """
+    inputs = _kpi_inputs(_tables(spark, folder))
+    table_path, alert_path = (table_path or _own_table(spark, folder, "refreshed_kpis"),
+                              alert_path or _own_table(spark, folder, "refreshed_alerts"))
+    index = KpiIndex(spark, index_path or _own_table(spark, folder, "kpi_index"))
+    kpi_store.run_updates(index, *inputs, table_path, alert_path, until)
+    return kpi_store.read_kpis(daily.daily_frame(*inputs, "2000-01-01", "2000-01-01"), table_path)
+
+
 def store_daily_kpis(spark, folder, table_path: str | None = None, alert_path: str | None = None, start=None,
                      end=None, replace=False):
     """The daily KPI job: accepted days to the KPI table (partitioned by day), rejected days to the alert table.
 
     Days already stored are skipped unless ``replace`` is set. Returns the KPI table after the run.
     """
-    shared_dir(spark)
-    if table_path is None or alert_path is None:
-        run = new_run_dir(spark, "kpis")
-        table_path, alert_path = table_path or f"{run}/daily_kpis", alert_path or f"{run}/alerts"
+    table_path, alert_path = _kpi_tables(spark, folder, table_path, alert_path)
     frame = daily.daily_frame(*_kpi_inputs(_tables(spark, folder)), start, end)
     kpi_store.write_kpis(frame, table_path, alert_path, replace)
     return kpi_store.read_kpis(frame, table_path)
 
 
 def replace_days(spark, folder, days: list | None = None, cutoff=DEFAULT_CUTOFF):
-    """Store KPIs as known at ``cutoff``, then recompute and replace the chosen days on all input.
+    """Store KPIs as known at ``cutoff``, then take in the rows landed since and replace the days they can have changed.
 
-    By default the chosen days are those the restatement check finds stale.
+    With ``days`` only those are replaced, whatever has landed.
     """
-    shared_dir(spark)
-    t = _tables(spark, folder)
+    inputs = _kpi_inputs(_tables(spark, folder))
     run = new_run_dir(spark, "kpis")
-    table, alerts = f"{run}/daily_kpis", f"{run}/alerts"
-    before = daily.daily_frame(kpi_store.landed_before(t.shop_orders, cutoff), kpi_store.landed_before(t.ad_insights, cutoff),
-                               kpi_store.landed_before(t.production_orders, cutoff), t.shops,
-                               kpi_store.landed_before(t.fx_rates, cutoff, "fetched_at"))
-    kpi_store.write_kpis(before, table, alerts)
-    kpi_store.refresh_stale_days(daily.daily_frame(*_kpi_inputs(t)), table, alerts, days)
-    return kpi_store.read_kpis(before, table).select("shop_id", "day", "shopify_sales", "shopify_orders", "profit_usd")
+    table, alerts, index = f"{run}/daily_kpis", f"{run}/alerts", KpiIndex(spark, f"{run}/index")
+    kpi_store.update_stored_kpis(index, 0, *inputs, table, alerts, until=cutoff)
+    kpi_store.update_stored_kpis(index, 1, *inputs, table, alerts, since=cutoff, only=days)
+    return kpi_store.read_table(spark, table, "shop_id bigint, day date, shopify_sales decimal(18,2), "
+                                              "shopify_orders bigint, profit_usd decimal(18,2)")
 
 
 def late_order_restatement(spark, folder, cutoff=DEFAULT_CUTOFF):
@@ -522,7 +550,7 @@ def quarantine_records(spark, folder, quarantine_path: str | None = None):
     """The repair list of every record set aside, as written to the quarantine table."""
     t = _tables(spark, folder)
     rejected = quality.quarantine_records(t.shop_orders, t.production_orders, t.ad_insights, t.payout_responses)
-    return _set_aside(rejected, "records", quarantine_path)
+    return _set_aside(folder, rejected, "records", quarantine_path)
 
 
 def unusual_shop_days(spark, folder, start=None, end=None):
@@ -544,8 +572,8 @@ def load_ad_and_rate_files(spark, insight_files: str, rate_files: str, quarantin
     rates, bad_rates = envelopes.read_rate_envelopes(spark, rate_files)
     lines = (bad_insights.withColumn("source", F.lit("ad_insights"))
              .unionByName(bad_rates.withColumn("source", F.lit("fx_rates"))))
-    _set_aside(lines, "lines", f"{aside}/lines")
-    _set_aside(ads.quarantine_ad_insights(landed), "ad_insights", f"{aside}/ad_insights")
+    _set_aside(aside, lines, "lines", f"{aside}/lines")
+    _set_aside(aside, ads.quarantine_ad_insights(landed), "ad_insights", f"{aside}/ad_insights")
     insights = materialize(ads.read_ad_insights(landed), "insights")
     rate = daily.rate_as_of(insights.select("day"), rates).select("day", "exchange_rate")
     return insights.join(rate, "day").select(*insights.columns, "exchange_rate")
