@@ -83,3 +83,11 @@ def test_reliable_labelers_outvote_a_noisy_one():
     counts = {"110": 400, "111": 420, "000": 900, "001": 880, "100": 20, "010": 20}
     chance = label_probabilities(counts)
     assert chance["110"] > 0.9 and chance["001"] < 0.1
+
+
+def test_long_lists_of_matches_keep_their_places(spark):
+    # Made-up addresses, more than are placed in one go, with a character outside ASCII before each.
+    for count in (63, 64, 65, 200):
+        text = " ".join(f"é user{i}@example.org" for i in range(count))
+        found = find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+        assert found.spans.split(",") == [f"email:{m.start()}:{m.end()}" for m in re.finditer(r"user\d+@example\.org", text)]

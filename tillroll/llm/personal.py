@@ -32,6 +32,8 @@ KINDS = ("email", "ip", "card", "phone")
 # Words that announce a credential.
 CREDENTIAL_WORDS = "token|secret|password|passwd|pwd|api[_ -]?key|access[_ -]?key|private[_ -]?key|credential|bearer"
 CONTEXT = 24
+# Matches that are placed in one go.
+RUN = 64
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -40,13 +42,23 @@ def _matches(text: Column, pattern: str) -> Column:
     pairs = F.zip_with(F.split(text, pattern, -1), found, lambda gap, value: F.struct(
         F.length(gap).alias("gap"), value.alias("value")))
     none = F.array().cast("array<struct<start:int,value:string>>")
+
+    def place(done: Column, x: Column) -> Column:
+        start = done["at"] + x["gap"]
+        return F.struct((start + F.coalesce(F.length(x["value"]), F.lit(0))).alias("at"), F.when(
+            x["value"].isNull(), done["found"]).otherwise(
+                F.concat(done["found"], F.array(F.struct(start.alias("start"), x["value"].alias("value"))))).alias("found"))
+
+    # Every step copies the list it adds to, so lists are kept short and joined at the end. The pairs
+    # are passed on as the only element of an array, as they would be searched anew for each run otherwise.
+    runs = F.flatten(F.transform(F.array(pairs), lambda whole: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(whole) - 1) / RUN).cast("int")),
+        lambda run: F.slice(whole, run * RUN + 1, F.lit(RUN)))))
     placed = F.aggregate(
-        pairs, F.struct(F.lit(0).alias("at"), none.alias("found")),
-        lambda done, x: F.struct(
-            (done["at"] + x["gap"] + F.coalesce(F.length(x["value"]), F.lit(0))).alias("at"),
-            F.when(x["value"].isNull(), done["found"]).otherwise(F.concat(done["found"], F.array(F.struct(
-                (done["at"] + x["gap"]).alias("start"), x["value"].alias("value"))))).alias("found")),
-        lambda done: done["found"])
+        runs, F.array(F.struct(F.lit(0).alias("at"), none.alias("found"))),
+        lambda done, run: F.concat(done, F.array(F.aggregate(
+            run, F.struct(F.element_at(done, -1)["at"].alias("at"), none.alias("found")), place))),
+        lambda done: F.flatten(F.transform(done, lambda run: run["found"])))
     return F.when(F.size(found) > 0, placed).otherwise(none)
 
 
