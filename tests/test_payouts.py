@@ -94,3 +94,12 @@ def test_payout_pages_round_trip(spark):
     decoded = pages.read_payout_pages(encoded, "2025-08-06", 7).first()
     assert (decoded.notion_id, decoded.payout_id, decoded.gross_sales, decoded.currency) == \
         ("1", "1", Decimal("100.00"), "USD")
+
+
+def test_positions_over_all_of_history(spark):
+    bodies = [page(*(node(1000 * i + j, issued=f"2025-08-{1 + j % 9:02}T00:00:00Z") for j in range(40))) for i in range(10)]
+    found = payouts.recent_payouts(responses(spark, bodies).repartition(4), "1970-01-01").collect()
+    expected = sorted(found, key=lambda r: (r.settlement_date_formatted, -int(r.payout_id)), reverse=True)
+    assert len(found) == 400 and [r.position for r in expected] == list(range(1, 401))
+    plan = payouts.recent_payouts(responses(spark, bodies), "1970-01-01")._jdf.queryExecution().optimizedPlan().toString()
+    assert "issued_ts" not in "".join(line for line in plan.splitlines() if "Window [" in line)

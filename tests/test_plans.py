@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tillroll.operators import daily, kpi_store
@@ -40,11 +42,31 @@ def test_scans_read_only_needed_columns(spark, sf0001):
                           for c in line.split("ReadSchema: struct<")[1].split(">")[0].split(",")]
 
 
-@pytest.mark.parametrize("name, scans", [("order_facts", 1), ("customer_type", 0), ("order_product_categories", 0),
-                                         ("campaign_performance", 1)])
-def test_landed_orders_are_not_read_again_for_their_history(spark, sf0001, name, scans):
-    plan = plan_text(getattr(queries, name)(spark, sf0001))
-    assert len([line for line in plan.splitlines() if "FileScan" in line and "shop_orders.parquet" in line]) <= scans
+def _executions(spark):
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    found = spark._jsparkSession.sharedState().statusStore().executionsList()
+    return {found.apply(i).executionId(): found.apply(i).physicalPlanDescription() for i in range(found.size())}
+
+
+def scans_of(spark, run, table: str) -> int:
+    """How often all the Spark jobs that ``run`` starts read a landed table."""
+    before = _executions(spark)
+    run().write.format("noop").mode("overwrite").save()
+    count = 0
+    for key, plan in _executions(spark).items():
+        if key not in before:
+            # An adaptive plan is followed by the one it started from.
+            final = set(re.findall(r"Scan parquet\s+\((\d+)\)", plan.split("== Initial Plan ==")[0]))
+            places = dict(re.findall(r"\((\d+)\) Scan parquet.*?\nLocation: ([^\n]*)", plan, re.S))
+            count += sum(f"{table}.parquet" in places.get(scan, "") for scan in final)
+    return count
+
+
+@pytest.mark.parametrize("name, table", [
+    ("read_shop_orders", "shop_orders"), ("order_facts", "shop_orders"), ("customer_type", "shop_orders"),
+    ("campaign_performance", "shop_orders"), ("read_production_orders", "production_orders"), ("read_payouts", "payout_responses")])
+def test_a_job_reads_its_source_once(spark, sf0001, name, table):
+    assert scans_of(spark, lambda: getattr(queries, name)(spark, sf0001), table) == 1
 
 
 def test_a_landing_url_is_parsed_once(spark, sf0001):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.parsing import MONEY, month_start, money_sum, ratio, to_money
 from tillroll.operators.daily import daily_frame, order_days, rate_as_of, shop_days, spend_in_usd
 from tillroll.operators.fulfillment import with_destination, with_lead_time, with_margins, with_provider
-from tillroll.operators.orders import financial_orders, order_keys, with_customer_type, with_financials
+from tillroll.operators.orders import financial_orders, with_customer_type, with_financials
 from tillroll.operators.payouts import payout_facts
 from tillroll.operators.traffic import with_attribution
 from tillroll.session import materialize
@@ -19,9 +19,11 @@ from tillroll.sources.shop_orders import valid_orders
 
 
 def campaign_performance(shop_orders: DataFrame) -> DataFrame:
-    valid = valid_orders(shop_orders)
-    keys = order_keys(valid)
-    orders = with_customer_type(with_attribution(with_financials(valid).filter("shipping_ok")), keys, keys)
+    # History counts every valid order, the sums only those whose shipping prices parse.
+    valid = materialize(with_attribution(with_financials(valid_orders(shop_orders))).select(
+        "shop_id", "order_id", "customer_id", "created_ts", "day", "shipping_ok", "traffic_source", "medium", "utm_campaign",
+        "total_revenue", "net_revenue"), "attributed-orders")
+    orders = with_customer_type(valid.filter("shipping_ok"), valid)
     return (orders.withColumn("month", month_start("day"))
             .groupBy("shop_id", "month", "traffic_source", "medium", "utm_campaign")
             .agg(F.count("*").alias("orders"), money_sum("total_revenue").alias("revenue"),

@@ -246,27 +246,41 @@ def order_records(orders: DataFrame, history: DataFrame, shop_products: DataFram
     return enriched.withColumn("order_id", F.col("order_id").cast("string")).select(*ORDER_FACT_COLUMNS)
 
 
+def judged_orders(shop_orders: DataFrame) -> DataFrame:
+    """The newest landing of every order with its money columns, usable or not.
+
+    Jobs that need both the records and the rejects write this once and take both from it.
+    """
+    return with_financials(latest_orders(shop_orders))
+
+
 def order_facts(shop_orders: DataFrame, shop_products: DataFrame, start=None, end=None) -> DataFrame:
     """The 25-column order record for valid orders whose business day is in range.
 
     Customer type is assessed over all history, not only the range.
     """
-    valid = valid_orders(shop_orders)
-    orders = in_range(with_financials(valid).filter("shipping_ok"), "day", start, end)
-    history = order_keys(valid)
-    return order_records(orders, history, shop_products, in_range(history, "day", start, end))
+    return judged_order_facts(materialize(judged_orders(shop_orders), "judged-orders"), shop_products, start, end)
+
+
+def judged_order_facts(judged: DataFrame, shop_products: DataFrame, start=None, end=None) -> DataFrame:
+    """:func:`order_facts` from the written result of :func:`judged_orders`."""
+    valid = judged.filter(F.col("reject_reason").isNull())
+    orders = in_range(valid.filter("shipping_ok"), "day", start, end)
+    return order_records(orders, valid, shop_products, in_range(valid, "day", start, end))
 
 
 def order_rejects(shop_orders: DataFrame) -> DataFrame:
     """Every set-aside shop order with its reason, including unparseable shipping prices."""
-    return rejected_orders(shop_orders).select("shop_id", "order_id", "landed_at", "created_at", "reject_reason")
+    return rejected_orders(judged_orders(shop_orders)).select(*REJECT_COLUMNS)
+
+
+REJECT_COLUMNS = ["shop_id", "order_id", "landed_at", "created_at", "reject_reason"]
 
 
-def rejected_orders(shop_orders: DataFrame) -> DataFrame:
-    """The same orders with every landed column, in one pass."""
+def rejected_orders(judged: DataFrame) -> DataFrame:
+    """The orders among :func:`judged_orders` that can't be used, with every landed column and the reason."""
     reason = F.coalesce(F.col("reject_reason"), F.when(~F.col("shipping_ok"), "bad_shipping_price"))
-    return (with_financials(latest_orders(shop_orders)).withColumn("reject_reason", reason)
-            .filter(F.col("reject_reason").isNotNull()))
+    return judged.withColumn("reject_reason", reason).filter(F.col("reject_reason").isNotNull())
 
 
 def daily_order_summary(shop_orders: DataFrame, start=None, end=None) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import MONEY, money_sum, ratio
+from tillroll.operators.numbering import numbered
 from tillroll.sources.payouts import GLOBAL_ID_PREFIX, read_payouts
 
 PAYOUT_FACT_COLUMNS = [
@@ -110,14 +111,12 @@ def payout_summary(payout_responses: DataFrame, shops: DataFrame, as_of, start=N
 def recent_payouts(payout_responses: DataFrame, as_of, days_back: int = 7) -> DataFrame:
     """Payouts settled on or after ``as_of`` − ``days_back`` days, newest first, numbered.
 
-    The numbering is one ordered pass over the recent slice only; its size is
-    bounded by ``days_back`` days of payouts.
+    Any number of payouts can be recent, as when ``as_of`` lies far back.
     """
     since = F.date_sub(F.lit(as_of).cast("date"), days_back)
     facts = payout_records(read_payouts(payout_responses), as_of) \
         .filter(F.col("settlement_date_formatted").cast("date") >= since)
-    order = Window.orderBy(F.col("issued_ts").desc(), F.col("payout_id").try_cast("decimal(38,0)").asc(),
-                           F.col("payout_id").asc())
-    return facts.select(F.row_number().over(order).cast("bigint").alias("position"), "payout_id",
-                        "settlement_date_formatted", "gross_sales", "net_amount", "currency", "payout_status",
-                        "transaction_type")
+    order = [F.desc("issued_ts"), F.col("payout_id").try_cast("decimal(38,0)").asc(), F.asc("payout_id")]
+    return numbered(facts, order, "position").select(
+        "position", "payout_id", "settlement_date_formatted", "gross_sales", "net_amount", "currency", "payout_status",
+        "transaction_type")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.orders import order_rejects, rejected_orders
+from tillroll.operators.orders import judged_orders, order_rejects, rejected_orders
 from tillroll.schemas import AD_INSIGHTS, PAYOUT_RESPONSES, PRODUCTION_ORDERS, SHOP_ORDERS
 from tillroll.sources.ads import quarantine_ad_insights, rejected_insights
 from tillroll.sources.envelopes import JSON_WRITE_OPTIONS
@@ -55,7 +55,7 @@ def quarantine_records(shop_orders: DataFrame, production_orders: DataFrame, ad_
 
     ad_day = F.concat_ws("/", F.col("shop_id").cast("string"), F.date_format("day", "yyyy-MM-dd"))
     payouts = rejected_payouts(payout_responses).join(node_texts(payout_responses), ["response_id", "position"], "left")
-    return (listed("shop_orders", rejected_orders(shop_orders), F.col("order_id"), row(SHOP_ORDERS))
+    return (listed("shop_orders", rejected_orders(judged_orders(shop_orders)), F.col("order_id"), row(SHOP_ORDERS))
             .unionByName(listed("production_orders", rejected_production(production_orders), F.col("production_id"),
                                 row(PRODUCTION_ORDERS)))
             .unionByName(listed("ad_insights", rejected_insights(ad_insights), ad_day, row(AD_INSIGHTS)))

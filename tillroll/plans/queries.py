@@ -59,11 +59,21 @@ def _set_aside(folder: str, rejected: DataFrame, name: str, path: str | None = N
 
 # ---------------------------------------------------------------- sources
 
+def _usable(judged: DataFrame) -> DataFrame:
+    return judged.filter(F.col("reject_reason").isNull())
+
+
+def _rejected(judged: DataFrame) -> DataFrame:
+    return judged.filter(F.col("reject_reason").isNotNull())
+
+
 def read_shop_orders(spark, folder, quarantine_path: str | None = None):
     """Valid orders; those that cannot be used go to the quarantine table."""
-    landed = _tables(spark, folder).shop_orders
-    _set_aside(folder, shop_order_source.quarantine_shop_orders(landed), "shop_orders", quarantine_path)
-    return shop_order_source.read_shop_orders(landed)
+    source = shop_order_source
+    judged = materialize(source.latest_orders(_tables(spark, folder).shop_orders).select(
+        *dict.fromkeys(source.READ_COLUMNS + source.REJECT_COLUMNS)), "judged-orders")
+    _set_aside(folder, _rejected(judged).select(*source.REJECT_COLUMNS), "shop_orders", quarantine_path)
+    return _usable(judged).select(*source.READ_COLUMNS)
 
 
 def quarantine_shop_orders(spark, folder, quarantine_path: str | None = None):
@@ -84,9 +94,10 @@ def read_ad_insights(spark, folder, quarantine_path: str | None = None):
 
 def read_production_orders(spark, folder, quarantine_path: str | None = None):
     """Valid production orders; those that cannot be used go to the quarantine table."""
-    landed = _tables(spark, folder).production_orders
-    _set_aside(folder, production.quarantine_production(landed), "production_orders", quarantine_path)
-    return production.read_production_orders(landed)
+    judged = materialize(production.judged_production(_tables(spark, folder).production_orders), "judged-production")
+    rejected = _rejected(judged).select("shop_id", "production_id", *production.JUDGED_ONLY)
+    _set_aside(folder, rejected, "production_orders", quarantine_path)
+    return _usable(judged).drop(*production.JUDGED_ONLY)
 
 
 def select_shop(spark, folder, shop: int | None = None):
@@ -96,10 +107,14 @@ def select_shop(spark, folder, shop: int | None = None):
 
 def read_payouts(spark, folder, quarantine_path: str | None = None, payout_quarantine_path: str | None = None):
     """Latest payouts; unusable responses and payouts go to a quarantine table each."""
-    landed = _tables(spark, folder).payout_responses
-    _set_aside(folder, payout_source.quarantine_payout_responses(landed), "payout_responses", quarantine_path)
-    _set_aside(folder, payout_source.quarantine_payouts(landed), "payouts", payout_quarantine_path)
-    return payout_source.read_payouts(landed)
+    source = payout_source
+    responses = materialize(source.assess_responses(_tables(spark, folder).payout_responses), "judged-responses")
+    _set_aside(folder, _rejected(responses).select("response_id", "shop_id", "landed_at", "reject_reason", "body"),
+               "payout_responses", quarantine_path)
+    newest = materialize(source.newest_payouts(source.nodes_of(responses)), "judged-payouts")
+    _set_aside(folder, _rejected(newest).select("payout_id", "shop_id", "landed_at", "reject_reason"), "payouts",
+               payout_quarantine_path)
+    return _usable(newest).select(*source.PAYOUT_COLUMNS)
 
 
 def quarantine_payout_responses(spark, folder, quarantine_path: str | None = None):
@@ -153,8 +168,9 @@ def order_product_categories(spark, folder):
 def order_facts(spark, folder, start=None, end=None, quarantine_path: str | None = None):
     """Order records; orders that fail validation go to the quarantine table."""
     t = _tables(spark, folder)
-    _set_aside(folder, orders.order_rejects(t.shop_orders), "order_facts", quarantine_path)
-    return orders.order_facts(t.shop_orders, t.shop_products, start, end)
+    judged = materialize(orders.judged_orders(t.shop_orders), "judged-orders")
+    _set_aside(folder, orders.rejected_orders(judged).select(*orders.REJECT_COLUMNS), "order_facts", quarantine_path)
+    return orders.judged_order_facts(judged, t.shop_products, start, end)
 
 
 def daily_order_summary(spark, folder, start=None, end=None):

@@ -56,9 +56,13 @@ def quarantine_payout_responses(payout_responses: DataFrame) -> DataFrame:
 
 def payout_nodes(payout_responses: DataFrame) -> DataFrame:
     """One row per payout node occurrence in a usable response."""
-    assessed = assess_responses(payout_responses).filter(F.col("reject_reason").isNull())
-    return assessed.select("response_id", "shop_id", "landed_at",
-                         F.posexplode("nodes").alias("position", "node"))
+    return nodes_of(assess_responses(payout_responses))
+
+
+def nodes_of(assessed: DataFrame) -> DataFrame:
+    """The payout nodes of responses that :func:`assess_responses` has judged."""
+    return assessed.filter(F.col("reject_reason").isNull()).select(
+        "response_id", "shop_id", "landed_at", F.posexplode("nodes").alias("position", "node"))
 
 
 def node_texts(payout_responses: DataFrame) -> DataFrame:
@@ -95,9 +99,11 @@ def latest_payouts(payout_responses: DataFrame) -> DataFrame:
     Nodes are typed into flat columns first, so the de-duplication shuffles
     only the fields the record needs.
     """
-    assessed = assess_node(payout_nodes(payout_responses))
-    return latest(assessed, ["payout_id"], [F.col("landed_at").desc(), F.col("response_id").desc(),
-                                          F.col("position").asc()])
+    return newest_payouts(payout_nodes(payout_responses))
+
+
+def newest_payouts(nodes: DataFrame) -> DataFrame:
+    return latest(assess_node(nodes), ["payout_id"], [F.desc("landed_at"), F.desc("response_id"), F.asc("position")])
 
 
 PAYOUT_COLUMNS = ["payout_id", "graphql_id", "shop_id", "issued_ts", "status", "transaction_type",

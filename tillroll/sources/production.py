@@ -43,14 +43,20 @@ def valid_production(production_orders: DataFrame) -> DataFrame:
 
 
 def read_production_orders(production_orders: DataFrame) -> DataFrame:
-    return valid_production(production_orders).select(
+    return judged_production(production_orders).filter(F.col("reject_reason").isNull()).drop(*JUDGED_ONLY)
+
+
+# What judged production orders have besides the columns of the usable ones.
+JUDGED_ONLY = ["landed_at", "created_at", "reject_reason"]
+
+
+def judged_production(production_orders: DataFrame) -> DataFrame:
+    """The typed newest landing of every production order, usable or not."""
+    return latest_production(production_orders).select(
         "production_id", "shop_id", "shop_order_id", "created_ts", "written_day", "sent_ts",
         F.coalesce("status", F.lit("unknown")).alias("status"),
-        cents("total_price").alias("total_price"),
-        cents("total_shipping").alias("total_shipping"),
-        cents("total_tax").alias("total_tax"),
-        F.size("line_items").cast("bigint").alias("line_count"),
-    )
+        *(F.when(F.col("reject_reason").isNull(), cents(name)).alias(name) for name in ("total_price", "total_shipping", "total_tax")),
+        F.size("line_items").cast("bigint").alias("line_count"), *JUDGED_ONLY)
 
 
 def rejected_production(production_orders: DataFrame) -> DataFrame:

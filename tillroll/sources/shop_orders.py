@@ -58,6 +58,9 @@ READ_COLUMNS = ["shop_id", "order_id", "order_number", "created_ts", "day", "sub
                 "tax", "discount", "customer_id", "landed_at"]
 
 
+REJECT_COLUMNS = ["shop_id", "order_id", "landed_at", "created_at", "reject_reason"]
+
+
 def read_shop_orders(shop_orders: DataFrame) -> DataFrame:
     """Typed valid orders: one row per order id whose newest landing is usable."""
     return valid_orders(shop_orders).select(*READ_COLUMNS)
@@ -65,6 +68,4 @@ def read_shop_orders(shop_orders: DataFrame) -> DataFrame:
 
 def quarantine_shop_orders(shop_orders: DataFrame) -> DataFrame:
     """Orders whose newest landing is unusable, with the first failing test."""
-    return (latest_orders(shop_orders)
-            .filter(F.col("reject_reason").isNotNull())
-            .select("shop_id", "order_id", "landed_at", "created_at", "reject_reason"))
+    return latest_orders(shop_orders).filter(F.col("reject_reason").isNotNull()).select(*REJECT_COLUMNS)
