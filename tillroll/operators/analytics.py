@@ -139,16 +139,51 @@ def production_by_shop_order(production_orders: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("production_orders"), F.sum("total_cogs").alias("cogs")))
 
 
-def order_margin(shop_orders: DataFrame, production_orders: DataFrame) -> DataFrame:
+def _costed_orders(shop_orders: DataFrame, production_orders: DataFrame) -> DataFrame:
+    """Orders with the number and the cost of their production orders, and their lines."""
     orders = financial_orders(shop_orders).withColumn("shop_order_id", F.col("order_id").cast("string"))
     joined = orders.join(production_by_shop_order(production_orders), ["shop_id", "shop_order_id"], "left")
-    out = joined.select("shop_id", "order_id",
-                        F.coalesce("production_orders", F.lit(0)).cast("bigint").alias("production_orders"),
-                        "total_revenue", F.coalesce("cogs", F.lit(0)).cast(MONEY).alias("cogs"))
+    return joined.select("shop_id", "order_id",
+                         F.coalesce("production_orders", F.lit(0)).cast("bigint").alias("production_orders"),
+                         "total_revenue", F.coalesce("cogs", F.lit(0)).cast(MONEY).alias("cogs"), "line_items")
+
+
+def order_margin(shop_orders: DataFrame, production_orders: DataFrame) -> DataFrame:
+    out = _costed_orders(shop_orders, production_orders).drop("line_items")
     out = out.withColumn("margin", (F.col("total_revenue") - F.col("cogs")).cast(MONEY))
     return out.withColumn("margin_percent", ratio(F.col("margin"), F.col("total_revenue"), 1, 100))
 
 
+def product_profit(shop_orders: DataFrame, production_orders: DataFrame, shop_products: DataFrame) -> DataFrame:
+    """Revenue, production cost and profit of every catalogue product.
+
+    An order's revenue and cost are shared among its lines by their value, or equally
+    when they have none. Lines without a catalogue product, and orders without lines, are
+    summed under a null product. ``uncosted_revenue`` comes from orders without production orders.
+    """
+    units = lambda line: F.coalesce(line["quantity"], F.lit(1)).cast("bigint")
+    value = lambda line: F.coalesce(to_money(line["price"]), F.lit(0).cast(MONEY)).cast("double") * units(line)
+    orders = _costed_orders(shop_orders, production_orders).withColumn(
+        "value", F.aggregate("line_items", F.lit(0.0), lambda total, line: total + value(line)))
+    lines = orders.select("*", F.size("line_items").alias("lines"), F.explode_outer("line_items").alias("line")).select(
+        "shop_id", "order_id", "production_orders", "total_revenue", "cogs", F.col("line.product_id").alias("line_product"),
+        F.when(F.col("lines") == 0, 0).otherwise(units(F.col("line"))).alias("units"),
+        F.when(F.col("lines") == 0, 1.0).when(F.col("value") > 0, F.try_divide(value(F.col("line")), F.col("value")))
+        .otherwise(F.try_divide(F.lit(1.0), F.col("lines"))).alias("share"))
+    catalogue = shop_products.select(F.col("id").alias("product_id"), "title")
+    per_order = (lines.join(catalogue, F.col("line_product") == F.col("product_id"), "left")
+                 .groupBy("shop_id", "product_id", "order_id")
+                 .agg(F.first("title").alias("title"), F.sum("units").alias("units"),
+                      F.sum(F.col("share") * F.col("total_revenue").cast("double")).alias("revenue"),
+                      F.sum(F.col("share") * F.col("cogs").cast("double")).alias("cogs"),
+                      F.first("production_orders").alias("production_orders")))
+    uncosted = F.when(F.col("production_orders") == 0, F.col("revenue")).otherwise(0.0)
+    return per_order.groupBy("shop_id", "product_id").agg(
+        F.first("title").alias("title"), F.count("*").alias("orders"), F.sum("units").alias("units"),
+        F.sum("revenue").alias("revenue"), F.sum("cogs").alias("cogs"), (F.sum("revenue") - F.sum("cogs")).alias("profit"),
+        F.sum(uncosted).alias("uncosted_revenue"))
+
+
 def orphan_production_orders(shop_orders: DataFrame, production_orders: DataFrame) -> DataFrame:
     """Valid production orders not attached to any usable shop order, with the reason."""
     production = with_margins(valid_production(production_orders))
@@ -202,6 +237,31 @@ def customer_summary(shop_orders: DataFrame) -> DataFrame:
     return agg.withColumn("repeat", F.col("orders") > 1)
 
 
+def acquired_customer_value(shop_orders: DataFrame, days: int = 90) -> DataFrame:
+    """What the customers that each source and campaign won spend in their first ``days`` days.
+
+    A customer belongs to the source of the first order. Customers whose period isn't
+    over by the latest order of any shop are left out.
+    """
+    source = ["traffic_source", "medium", "utm_campaign"]
+    valid = materialize(with_attribution(with_financials(valid_orders(shop_orders))).select(
+        "shop_id", "customer_id", "order_id", F.unix_micros("created_ts").alias("at"), "shipping_ok", *source, "total_revenue"),
+        "attributed-orders")
+    latest = valid.agg(F.max("at")).first()[0]
+    orders = valid.filter("shipping_ok AND customer_id IS NOT NULL")
+    first = F.min_by(F.struct(*source, F.col("total_revenue").alias("first_revenue"), (F.col("at") + days * 86_400_000_000).alias("end")),
+                     F.struct("at", "order_id"))
+    won = orders.groupBy("shop_id", "customer_id").agg(first.alias("first")).select("shop_id", "customer_id", "first.*") \
+        .filter(F.col("end") <= F.lit(latest))
+    spent = (orders.select("shop_id", "customer_id", "at", "total_revenue").join(won, ["shop_id", "customer_id"])
+             .filter(F.col("at") < F.col("end")).groupBy("shop_id", "customer_id", *source, "first_revenue")
+             .agg(F.count("*").alias("orders"), F.sum("total_revenue").alias("revenue")))
+    return spent.groupBy("shop_id", *source).agg(
+        F.count("*").alias("customers"), F.count_if(F.col("orders") > 1).alias("repeat_customers"),
+        money_sum("first_revenue").alias("first_revenue"), money_sum("revenue").alias("revenue")).withColumn(
+        "revenue_per_customer", ratio(F.col("revenue"), F.col("customers"), denominator_scale=0))
+
+
 def customer_cohorts(shop_orders: DataFrame) -> DataFrame:
     """Active customers and revenue per first-order month and months since.
 

@@ -526,6 +526,15 @@ def order_margin(spark, folder):
     return analytics.order_margin(t.shop_orders, t.production_orders)
 
 
+def product_profit(spark, folder):
+    t = _tables(spark, folder)
+    return analytics.product_profit(t.shop_orders, t.production_orders, t.shop_products)
+
+
+def acquired_customer_value(spark, folder, days: int = 90):
+    return analytics.acquired_customer_value(_tables(spark, folder).shop_orders, days)
+
+
 def orphan_production_orders(spark, folder):
     t = _tables(spark, folder)
     return analytics.orphan_production_orders(t.shop_orders, t.production_orders)
