@@ -370,7 +370,8 @@ def replace_days(spark, folder, days: list | None = None, cutoff=DEFAULT_CUTOFF)
     kpi_store.update_stored_kpis(index, 0, *inputs, table, alerts, until=cutoff)
     kpi_store.update_stored_kpis(index, 1, *inputs, table, alerts, since=cutoff, only=days)
     return kpi_store.read_table(spark, table, "shop_id bigint, day date, shopify_sales decimal(18,2), "
-                                              "shopify_orders bigint, profit_usd decimal(18,2)")
+                                              "shopify_orders bigint, profit_usd decimal(18,2)").select(
+        "shop_id", "day", "shopify_sales", "shopify_orders", "profit_usd")
 
 
 def late_order_restatement(spark, folder, cutoff=DEFAULT_CUTOFF):
