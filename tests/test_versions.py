@@ -9,6 +9,7 @@ from tillroll import schemas
 from tillroll.operators import run_reports, versions
 from tillroll.sources.tables import Tables
 
+from tests.test_payouts import MONEY_FIELDS
 from tests.rows import frame, orders, production
 
 
@@ -19,7 +20,7 @@ def at(day, hour=0):
 def _body(*nodes):
     """A made-up payout response with nodes of (id, status)."""
     amount = {"amount": "1.00", "currencyCode": "EUR"}
-    summary = dict.fromkeys(schemas.SUMMARY_FIELDS, amount)
+    summary = dict.fromkeys(MONEY_FIELDS, amount)
     return json.dumps({"data": {"shopifyPaymentsAccount": {"payouts": {"edges": [
         {"node": {"id": f"g/{i}", "legacyResourceId": i, "issuedAt": "2025-08-01T00:00:00Z", "status": status,
                   "net": amount, "summary": summary}} for i, status in nodes]}}}})
