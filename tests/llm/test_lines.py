@@ -67,3 +67,19 @@ def test_passages_inside_lines_go(spark):
     assert [found[i].text for i in (2, 4, 5, 6)] == \
         ["ahead of it goes on\nlast", "top\nthen\nrest\nend", "so\nend", "after"]
     assert [found[i].n_removed for i in (2, 4, 5, 6)] == [0, 1, 0, 0]
+
+
+def test_a_common_sentence_with_many_surroundings(spark):
+    # Made-up words. The sentence is too short to go alone; only whole passages around it do, whichever place came first.
+    pick = random.Random(5)
+    words = lambda n: [pick.choice("abcdefgh") + str(pick.randrange(10_000)) for _ in range(n)]
+    common, before, after = words(32), [words(25) for _ in range(6)], [words(25) for _ in range(6)]
+    rows = []
+    for i in range(150):
+        ahead, behind = pick.choice(before), pick.choice(after)
+        body = ahead[pick.randrange(25):] + common + behind[:pick.randrange(25)]
+        rows.append((i, " ".join(words(3) + body + words(3) + (body if i % 9 == 0 else []))))
+    rows += [(200, "again " * 5000), (201, "again " * 70), (202, " ".join(common * 4))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.text.split() for r in drop_repeated_passages(docs).collect()}
+    assert found == _plain(rows, 50)

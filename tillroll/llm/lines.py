@@ -1,10 +1,10 @@
 """Removing passages that came before in the corpus, wherever in a line they start or end.
 
-A window is a run of ``min_words`` words; a word goes if it lies in a window that an
-earlier place also holds. Most windows are unique, so they are sieved first: the key of
-a window is the smallest hash of the shorter runs inside it. Equal windows have equal keys,
-and neighbours mostly share theirs, so there are few keys. Only windows whose key occurs in several
-texts are compared one by one.
+A passage is found by winnowing. Every run of ``min_words`` words marks the lowest hash of the
+shorter runs inside it, so two places with the same passage mark the same short run at the same
+distance. Marks that several texts hold are joined with the first place of the mark, and the match is extended
+word by word to both sides. Passages around a mark that its first place lacks can still come
+from another earlier place; these few are compared among each other.
 """
 
 from __future__ import annotations
@@ -58,9 +58,9 @@ def _window_keys(words: np.ndarray, min_words: int) -> np.ndarray:
 
 
 def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word, and how many words come before each text's end."""
+    """Half of the hash of every word, never 0, and how many words come before each text's end."""
     starts, ends, bounds = word_spans(texts)
-    return hash_spans(texts.data, starts, ends), bounds
+    return hash_spans(texts.data, starts, ends) >> np.uint64(32) | np.uint64(1), bounds
 
 
 def _keys(docs: DataFrame, min_words: int) -> DataFrame:
@@ -75,58 +75,144 @@ def _keys(docs: DataFrame, min_words: int) -> DataFrame:
             new = np.ones(len(keys), bool)
             new[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
             full = np.flatnonzero(np.diff(bounds))
-            versions = texts.rows.column("version").to_numpy()
+            whole = texts.rows.column("whole_hash").to_numpy()
             rows = pa.array(np.concatenate([owner[new], full]))
             yield pa.RecordBatch.from_arrays(
                 [*(texts.rows.column(c).take(rows) for c in TEXT_KEY),
-                 pa.array(np.concatenate([keys[new].view(np.int64), versions[full]])),
+                 pa.array(np.concatenate([keys[new].view(np.int64), whole[full]])),
                  pa.array(np.arange(len(rows)) >= new.sum())], [*TEXT_KEY, "gram", "whole"])
 
     return docs.mapInArrow(compute, "doc_id long, version long, gram long, whole boolean")
 
 
-def _suspects(docs: DataFrame, min_words: int) -> DataFrame:
-    """The different windows of every text whose key is among its ``keys``."""
+def _marks(words: np.ndarray, bounds: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Place and hash of the short runs that are the lowest of a window.
+
+    Windows that their own text held before mark nothing, so a text that repeats itself has few marks.
+    """
+    part = (min_words + 1) // 2
+    at, before = _places(bounds, min_words)
+    if not len(at):
+        return at, words[:0]
+    owner = np.repeat(np.arange(1, len(bounds)), np.diff(before))
+    new = np.unique(_run_hashes(words, min_words)[at] ^ mix(owner), return_index=True)[1]
+    shorter = _run_hashes(words, part)
+    reach = min_words - part
+    lowest = np.zeros(len(shorter) + reach, np.uint64)
+    lowest[at[new] + reach] = _window_keys(words, min_words)[at[new]]
+    # No window's lowest run is above any run inside it, so a marked run equals the highest of these.
+    marked = np.flatnonzero((~_lowest(~lowest, reach + 1) == shorter) & (shorter > 0))
+    return marked, shorter[marked]
+
+
+def _contexts(docs: DataFrame, min_words: int) -> DataFrame:
+    """The marks of every text that are among its ``keys``, with the words that a passage around them can hold."""
+    part = (min_words + 1) // 2
+    reach = min_words - part
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in slices(batches):
             words, bounds = _words(texts)
-            at, bounds = _places(bounds, min_words)
-            grams, keys = _run_hashes(words, min_words)[at], _window_keys(words, min_words)[at]
-            found = [np.unique(grams[a:b][np.isin(keys[a:b], shared.values.to_numpy().view(np.uint64))])
-                     for a, b, shared in zip(bounds, bounds[1:], texts.rows.column("keys"))]
-            rows = pa.array(np.repeat(np.arange(len(texts)), [len(part) for part in found]))
+            marked, grams = _marks(words, bounds, min_words)
+            cuts = np.searchsorted(marked, bounds)
+            wanted = np.concatenate([np.isin(grams[a:b], shared.values.to_numpy().view(np.uint64))
+                                     for a, b, shared in zip(cuts, cuts[1:], texts.rows.column("keys"))])
+            marked, grams = marked[wanted], grams[wanted]
+            owner = np.searchsorted(bounds, marked, "right") - 1
+            for block in range(0, len(marked), 10_000):
+                at, text = marked[block:block + 10_000], owner[block:block + 10_000]
+                place = at[:, None] + np.arange(-reach, part + reach)
+                inside = (place >= bounds[text][:, None]) & (place < bounds[text + 1][:, None])
+                around = np.where(inside, words[np.clip(place, 0, len(words) - 1)], 0).astype(np.uint32)
+                yield pa.RecordBatch.from_arrays(
+                    [*(texts.rows.column(c).take(pa.array(text)) for c in TEXT_KEY),
+                     pa.array(grams[block:block + 10_000].view(np.int64)),
+                     pa.array((at - bounds[text]).astype(np.int32)),
+                     pa.array([row.tobytes() for row in around], pa.binary())], [*TEXT_KEY, "gram", "at", "around"])
+
+    return docs.mapInArrow(compute, "doc_id long, version long, gram long, at int, around binary")
+
+
+def _extend(pairs: DataFrame, min_words: int) -> DataFrame:
+    """The run of words around each mark that its first place has too, and the passages it lacks.
+
+    A run that is long enough has no ``passage``. Every passage around the mark that is not in
+    the run comes as a row of its own, with its hash.
+    """
+    part = (min_words + 1) // 2
+    reach = min_words - part
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, part + 2 * reach)
+                          for c in ("around", "first_around"))
+            if not len(own):
+                continue
+            at, grams = batch.column("at").to_numpy(), batch.column("gram").to_numpy()
+            same, there = (own == other) & (own > 0), own > 0
+            length = lambda flags: np.logical_and.accumulate(flags, axis=1).sum(1)
+            left, right = length(same[:, :reach][:, ::-1]), length(same[:, reach + part:])
+            match = same[:, reach:reach + part].all(1)
+            runs = np.flatnonzero(match & (left + right >= reach))
+
+            # A passage that starts ``offset`` words into the context holds as many words behind the mark.
+            offset = np.arange(reach + 1)
+            within = lambda before, after: (reach - offset <= before[:, None]) & (offset <= after[:, None])
+            open_ = within(there[:, :reach].sum(1), there[:, reach + part:].sum(1)) & ~(within(left, right) & match[:, None])
+            row, offset = np.nonzero(open_)
+            flat, place = own.ravel().astype(np.uint64), row * own.shape[1] + offset
+            lowest = _window_keys(flat, min_words)[place].view(np.int64) == grams[row]
+            row, offset, place = row[lowest], offset[lowest], place[lowest]
+            passages = _run_hashes(flat, min_words)[place].view(np.int64)
+
+            begin = np.concatenate([at[runs] - left[runs], at[row] - reach + offset])
+            end = np.concatenate([at[runs] + part + right[runs], at[row] - reach + offset + min_words])
+            rows = pa.array(np.concatenate([runs, row]))
             yield pa.RecordBatch.from_arrays(
-                [*(texts.rows.column(c).take(rows) for c in TEXT_KEY),
-                 pa.array(np.concatenate(found).view(np.int64))], [*TEXT_KEY, "gram"])
+                [*(batch.column(c).take(rows) for c in [*TEXT_KEY, "gram"]),
+                 pa.array(np.concatenate([np.zeros(len(runs), np.int64), passages]), mask=np.arange(len(rows)) < len(runs)),
+                 pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32))],
+                [*TEXT_KEY, "gram", "passage", "begin", "end"])
 
-    return docs.mapInArrow(compute, "doc_id long, version long, gram long")
+    return pairs.mapInArrow(compute, "doc_id long, version long, gram long, passage long, begin int, end int")
 
 
-def _earlier_windows(docs: DataFrame, min_words: int) -> DataFrame:
-    """(doc_id, version, copy, grams): the windows of a text that an earlier text holds; a ``copy`` equals one as a whole."""
+def _earlier_runs(docs: DataFrame, min_words: int) -> DataFrame:
+    """(doc_id, version, copy, runs): the runs of words that an earlier text holds; a ``copy`` equals one as a whole."""
     keys = Intermediate(_keys(docs, min_words), "passage-keys")
-    # All windows of a copy come again and none is the first of its kind, so copies alone make no key suspect.
-    shared = keys.frame.groupBy("gram", "whole").agg(
+    # Copies have the same two hashes. All windows of a copy come again and none is the first of its kind, so copies
+    # alone make no key suspect.
+    same = ["gram", "whole", "twin"]
+    every = keys.frame.withColumn("twin", F.expr("if(whole, version, 0)"))
+    shared = every.groupBy(same).agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.min("version").alias("low"),
-        F.max("version").alias("high")).filter("if(whole, first < last, low < high)").select("gram", "whole", "first")
-    texts = materialize(keys.frame.join(shared, ["gram", "whole"]).groupBy(TEXT_KEY).agg(
+        F.max("version").alias("high")).filter("if(whole, first < last, low < high)").select(*same, "first")
+    texts = materialize(every.join(shared, same).groupBy(TEXT_KEY).agg(
         F.max(F.expr("whole and doc_id > first")).alias("copy"),
         F.collect_set(F.expr("if(whole, null, gram)")).alias("keys")), "passage-texts")
     keys.drop()
     release_shuffles(docs.sparkSession)
 
     suspects = docs.join(texts.filter("not copy and size(keys) > 0").drop("copy"), TEXT_KEY)
-    windows = Intermediate(_suspects(suspects, min_words), "passage-windows")
+    marks = Intermediate(_contexts(suspects, min_words), "passage-marks")
     release_shuffles(docs.sparkSession)
-    place = F.struct(*TEXT_KEY)
-    first = windows.frame.groupBy("gram").agg(F.min(place).alias("first"), F.max(place).alias("last")) \
-        .filter("first <> last").select("gram", "first")
-    again = windows.frame.join(first, "gram").filter(place > F.col("first")).groupBy(TEXT_KEY).agg(
-        F.lit(False).alias("copy"), F.collect_list("gram").alias("grams"))
-    copies = texts.filter("copy").select(*TEXT_KEY, "copy", F.array().cast("array<long>").alias("grams"))
-    earlier = materialize(again.unionByName(copies), "passage-repeats")
-    windows.drop()
+    place = F.struct(*TEXT_KEY, "at")
+    first = marks.frame.groupBy("gram").agg(F.min(F.struct(*TEXT_KEY, "at", "around")).alias("first"))
+    later = marks.frame.join(first, "gram").filter(place > F.struct("first.doc_id", "first.version", "first.at"))
+    found = Intermediate(_extend(later.select("*", F.col("first.around").alias("first_around")).drop("first"), min_words),
+                         "passage-runs")
+    marks.drop()
+    release_shuffles(docs.sparkSession)
+
+    rest, place = found.frame.filter("passage is not null"), F.struct(*TEXT_KEY, "begin")
+    first = rest.groupBy("gram", "passage").agg(F.min(place).alias("first"), F.max(place).alias("last")) \
+        .filter("first <> last").drop("last")
+    again = rest.join(first, ["gram", "passage"]).filter(place > F.col("first")).drop("first")
+    runs = found.frame.filter("passage is null").unionByName(again).groupBy(TEXT_KEY).agg(
+        F.lit(False).alias("copy"), F.collect_list(F.struct("begin", "end")).alias("runs"))
+    copies = texts.filter("copy").select(*TEXT_KEY, "copy", F.array().cast("array<struct<begin: int, end: int>>").alias("runs"))
+    earlier = materialize(runs.unionByName(copies), "passage-repeats")
+    found.drop()
     release_shuffles(docs.sparkSession)
     return earlier
 
@@ -167,29 +253,29 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in slices(batches):
-            starts, ends, words = word_spans(texts)
-            at, bounds = _places(words, min_words)
-            grams = _run_hashes(hash_spans(texts.data, starts, ends), min_words)[at]
+            starts, ends, _ = word_spans(texts)
+            words, bounds = _words(texts)
+            at, before = _places(bounds, min_words)
+            grams = _run_hashes(words, min_words)[at]
             totals, removed, left = [], [], []
-            for i, (doc_id, copy, earlier) in enumerate(zip(*(texts.rows.column(c) for c in ("doc_id", "copy", "grams")))):
-                text, own = texts.data[texts.offsets[i]:texts.offsets[i + 1]].tobytes(), grams[bounds[i]:bounds[i + 1]]
+            for i, (doc_id, copy, runs) in enumerate(zip(*(texts.rows.column(c) for c in ("doc_id", "copy", "runs")))):
+                text, own = texts.data[texts.offsets[i]:texts.offsets[i + 1]].tobytes(), grams[before[i]:before[i + 1]]
                 totals.append(text.count(b"\n") + 1)
-                again = np.full(len(own), bool(copy.as_py()))
-                if len(own) and doc_id.is_valid and not again[0]:
-                    in_order = np.sort(own)
-                    if (in_order[1:] == in_order[:-1]).any():
-                        again[:] = True
+                change = np.zeros(bounds[i + 1] - bounds[i] + 1, np.int64)
+                if doc_id.is_valid and len(own):
+                    again = np.full(len(own), True)
+                    if not copy.as_py():
                         again[np.unique(own, return_index=True)[1]] = False
-                    if earlier.is_valid:
-                        again |= np.isin(own, earlier.values.to_numpy().view(np.uint64))
-                if again.any():
                     opens = np.flatnonzero(again)
-                    change = np.zeros(words[i + 1] - words[i] + 1, np.int64)
                     change[opens] += 1
                     change[opens + min_words] -= 1
-                    span = slice(words[i], words[i + 1])
-                    text = _without(text, starts[span] - texts.offsets[i], ends[span] - texts.offsets[i],
-                                    np.cumsum(change)[:-1] > 0)
+                    if runs.is_valid:
+                        np.add.at(change, runs.values.field("begin").to_numpy(), 1)
+                        np.add.at(change, runs.values.field("end").to_numpy(), -1)
+                gone = np.cumsum(change)[:-1] > 0
+                if gone.any():
+                    span = slice(bounds[i], bounds[i + 1])
+                    text = _without(text, starts[span] - texts.offsets[i], ends[span] - texts.offsets[i], gone)
                     removed.append(totals[-1] - text.count(b"\n"))
                     text = text[:-1]
                 else:
@@ -200,6 +286,6 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
                  pa.array(left, pa.binary()).cast(pa.string())], ["doc_id", "n_lines", "n_removed", "text"])
 
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
-    earlier = _earlier_windows(docs.filter("doc_id is not null"), min_words)
-    return docs.join(earlier, TEXT_KEY, "left").mapInArrow(
+    known = docs.filter("doc_id is not null").withColumn("whole_hash", F.xxhash64(F.lit(1), "text"))
+    return docs.join(_earlier_runs(known, min_words), TEXT_KEY, "left").mapInArrow(
         cut, "doc_id long, n_lines long, n_removed long, text string")
