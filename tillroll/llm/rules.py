@@ -41,10 +41,10 @@ def _only(texts: Texts, wanted: np.ndarray) -> Texts:
                  np.concatenate([[0], np.cumsum(lengths[wanted])]))
 
 
-def passes(texts: Texts, rules: list[Rule]) -> np.ndarray:
-    """Which texts no rule rejects; later rules see only what earlier ones left."""
-    alive = np.arange(len(texts))
-    measures = Measures(texts)
+def passes(measures: Measures, rules: list[Rule]) -> np.ndarray:
+    """Which of the measured texts no rule rejects; later rules see only what earlier ones left."""
+    count = len(measures.n_words)
+    alive = np.arange(count)
     for rule in rules:
         good = ~rule(measures)
         alive = alive[good]
@@ -55,7 +55,7 @@ def passes(texts: Texts, rules: list[Rule]) -> np.ndarray:
         elif not good.all():
             # Few were rejected: counting on is cheaper than cutting the texts anew.
             measures = _Masked(measures, good)
-    kept = np.zeros(len(texts), bool)
+    kept = np.zeros(count, bool)
     kept[alive] = True
     return kept
 
@@ -75,7 +75,8 @@ class _Masked(Measures):
 
 
 def order_rules(docs: DataFrame, rules: dict[str, Rule] = RULES, sample_rows: int = 2000) -> list[str]:
-    """Rule names by rejections per second, measured on up to ``sample_rows`` documents."""
+    """Rule names by rejections per second, measured on about ``sample_rows`` documents spread over the table."""
+    share = min(1.0, sample_rows / max(1, docs.count()))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in slices(batches):
@@ -85,7 +86,7 @@ def order_rules(docs: DataFrame, rules: dict[str, Rule] = RULES, sample_rows: in
                 yield pa.RecordBatch.from_pydict(
                     {"name": [name], "rejected": [rejected], "seconds": [time.perf_counter() - began]})
 
-    found = (docs.select("text").limit(sample_rows)
+    found = (docs.select("text").sample(share, seed=1)
              .mapInArrow(measure, "name string, rejected long, seconds double")
              .groupBy("name").agg((F.sum("rejected") / (F.sum("seconds") + 1e-9)).alias("worth")).collect())
     worth = {row["name"]: row["worth"] for row in found}
@@ -102,7 +103,7 @@ def keep_good_documents(docs: DataFrame, rules: dict[str, Rule] = RULES) -> Data
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in slices(batches):
-            yield texts.rows.filter(pa.array(passes(texts, ordered)))
+            yield texts.rows.filter(pa.array(passes(Measures(texts), ordered)))
 
     return docs.mapInArrow(keep, docs.schema)
 
@@ -118,11 +119,12 @@ def quality_report(docs: DataFrame, rules: dict[str, Rule] = RULES) -> DataFrame
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in slices(batches):
+            # The report shows these counts for every text, so the other rules use them too.
             measures = Measures(texts)
             failed = np.logical_or.reduce([rule(measures) for rule in BASE_RULES.values()])
             kept = np.zeros(len(texts), bool)
             if not failed.all():
-                kept[~failed] = passes(_only(texts, ~failed), ordered)
+                kept[~failed] = passes(_Masked(measures, ~failed), ordered)
             yield pa.RecordBatch.from_arrays(
                 [texts.rows.column("doc_id"), *(pa.array(getattr(measures, name).astype(np.int64)) for name in counts),
                  pa.array(failed), pa.array(kept)], ["doc_id", *counts, "base_failed", "kept"])
