@@ -73,6 +73,14 @@ def test_pair_table_learns_what_single_features_cannot():
     assert ((fit(x, y).score(x) > 0.5) == y).mean() > 0.85
 
 
+def test_a_bounded_sample_has_the_lowest_hashes(spark):
+    # Made-up texts: good ones are sentences, bad ones are symbols. Only 200 of 6,000 labelled rows are learnt from.
+    docs = spark.range(6000).selectExpr("id as doc_id", "if(id % 2 = 0, repeat('some plain words here ', 5), repeat('# $ ', 9)) as text")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 = 0 as int) as quality")
+    scored = score_quality(docs, labels, max_training_rows=200)
+    assert scored.filter("predicted <> cast(doc_id % 2 = 0 as int)").count() == 0 and scored.count() == 6000
+
+
 def test_without_labels(spark):
     docs = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, None)], "doc_id long, quality int")

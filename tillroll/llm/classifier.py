@@ -156,8 +156,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3,
     features = materialize(text_features(docs), "features")
     known = (labels.filter("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
              .filter(~held_out(F.col("doc_id"))))
-    sample = (features.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows)
-              .select("quality", *FEATURES).toPandas())
+    training, place = features.join(known, "doc_id"), F.xxhash64("doc_id")
+    # Only rows near the lowest hashes can be picked, so tasks send little more than the sample.
+    share = (1.1 * max_training_rows + 1000) / max(1, training.count())
+    if share < 1:
+        training = training.filter(place < int(share * 2 ** 64) - 2 ** 63)
+    sample = training.orderBy(place, "doc_id").limit(max_training_rows).select("quality", *FEATURES).toPandas()
     model = fit(sample[FEATURES].to_numpy(float), sample["quality"].to_numpy(float))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
