@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pytest
@@ -21,6 +22,29 @@ def test_family_shortage_goes_to_the_next_family():
     assert given == {("a", "x"): 10, ("a", "y"): 20, ("b", "z"): 370, ("b", "off"): 0}
 
 
+def _plain_shares(budget, supply, weights):
+    """Pour the budget drop by drop: each goes down the tree to the open group furthest below its weight."""
+    used = Counter()
+    is_open = lambda group: any(leaf[:len(group)] == group and used[leaf] < supply[leaf] for leaf in supply)
+    for _ in range(budget):
+        group = ()
+        while group not in supply:
+            children = {leaf[:len(group) + 1] for leaf in supply if leaf[:len(group)] == group}
+            group = min(filter(is_open, sorted(children)), key=lambda child: used[child] / weights.get(child, 1))
+            used[group] += 1
+    return {leaf: used[leaf] for leaf in supply}
+
+
+def test_shares_match_pouring_drop_by_drop():
+    pick = random.Random(4)
+    for _ in range(20):
+        supply = {(a, b, c): pick.choice([5, 40, 300]) for a in "xy" for b in "pqr" for c in "mn"[:pick.randint(1, 2)]}
+        weights = {group[:n]: pick.choice([1, 2, 3]) for group in supply for n in (1, 2, 3)}
+        budget = sum(supply.values()) * 2 // 3
+        plain = _plain_shares(budget, supply, weights)
+        assert share_out(budget, supply, weights) == pytest.approx(plain, abs=6)
+
+
 SCHEMA = "doc_id long, text string, lang string, source string, tokens int"
 
 

@@ -18,6 +18,9 @@ from tillroll.session import materialize
 
 Path = tuple[str, ...]
 
+# Plans of up to this many leaves, some 10 MB, go to every executor.
+BROADCAST_LEAVES = 100_000
+
 
 def share_out(budget: float, supply: Mapping[Path, float], weights: Mapping[Path, float]) -> dict[Path, float]:
     """Tokens for every leaf of ``supply``, which maps the path of each leaf to what it can give.
@@ -27,16 +30,18 @@ def share_out(budget: float, supply: Mapping[Path, float], weights: Mapping[Path
     """
     depth = len(next(iter(supply), ()))
     given: dict[Path, float] = {}
+    # What every group can give, by the group above it.
+    below: dict[Path, dict[Path, float]] = {}
+    for leaf, tokens in supply.items():
+        for level in range(depth):
+            rooms = below.setdefault(leaf[:level], {})
+            rooms[leaf[:level + 1]] = rooms.get(leaf[:level + 1], 0) + tokens
 
     def fill(prefix: Path, amount: float) -> None:
         if len(prefix) == depth:
             given[prefix] = amount
             return
-        room: dict[Path, float] = {}
-        for leaf, tokens in supply.items():
-            if leaf[:len(prefix)] == prefix:
-                child = leaf[:len(prefix) + 1]
-                room[child] = room.get(child, 0) + tokens
+        room = below[prefix]
         open_children = {child: weights.get(child, 1.0) for child in room}
         parts = dict.fromkeys(room, 0.0)
         while open_children and (total := sum(open_children.values())) > 0:
@@ -81,8 +86,12 @@ def mix_sources(docs: DataFrame, levels: Sequence[str], weights: Mapping[Path, f
     for path, amount in given.items():
         passes = int(amount // supply[path]) if supply[path] else int(amount == 0 and weights.get(path, 1.0) > 0)
         plan.append((*path, passes, float(amount - passes * supply[path])))
+    small = len(plan) <= BROADCAST_LEAVES
     plan = docs.sparkSession.createDataFrame(
         plan, ", ".join(f"{level} string" for level in levels) + ", passes int, rest double")
+    if small:
+        # Documents stay where they are, so a leaf with a third of them is no hot key.
+        plan = F.broadcast(plan)
 
     # The last pass is cut into parts by ranges of a seeded hash. Sums over parts show which parts are
     # taken whole, so only the one part in which a leaf reaches its budget is put in order row by row.
