@@ -57,10 +57,15 @@ def _window_keys(words: np.ndarray, min_words: int) -> np.ndarray:
     return _lowest(_run_hashes(words, part), min_words - part + 1)
 
 
+def _short_hashes(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Half of the hash of every word, never 0."""
+    return hash_spans(texts.data, starts, ends) >> np.uint64(32) | np.uint64(1)
+
+
 def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Half of the hash of every word, never 0, and how many words come before each text's end."""
+    """The short hash of every word, and how many words come before each text's end."""
     starts, ends, bounds = word_spans(texts)
-    return hash_spans(texts.data, starts, ends) >> np.uint64(32) | np.uint64(1), bounds
+    return _short_hashes(texts, starts, ends), bounds
 
 
 def _keys(docs: DataFrame, min_words: int) -> DataFrame:
@@ -253,18 +258,19 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in slices(batches):
-            starts, ends, _ = word_spans(texts)
-            words, bounds = _words(texts)
+            starts, ends, bounds = word_spans(texts)
             at, before = _places(bounds, min_words)
-            grams = _run_hashes(words, min_words)[at]
+            grams = _run_hashes(_short_hashes(texts, starts, ends), min_words)[at]
             totals, removed, left = [], [], []
             for i, (doc_id, copy, runs) in enumerate(zip(*(texts.rows.column(c) for c in ("doc_id", "copy", "runs")))):
                 text, own = texts.data[texts.offsets[i]:texts.offsets[i + 1]].tobytes(), grams[before[i]:before[i + 1]]
                 totals.append(text.count(b"\n") + 1)
                 change = np.zeros(bounds[i + 1] - bounds[i] + 1, np.int64)
                 if doc_id.is_valid and len(own):
-                    again = np.full(len(own), True)
-                    if not copy.as_py():
+                    again = np.full(len(own), bool(copy.as_py()))
+                    in_order = np.sort(own)
+                    if not again[0] and (in_order[1:] == in_order[:-1]).any():
+                        again[:] = True
                         again[np.unique(own, return_index=True)[1]] = False
                     opens = np.flatnonzero(again)
                     change[opens] += 1
@@ -272,8 +278,8 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
                     if runs.is_valid:
                         np.add.at(change, runs.values.field("begin").to_numpy(), 1)
                         np.add.at(change, runs.values.field("end").to_numpy(), -1)
-                gone = np.cumsum(change)[:-1] > 0
-                if gone.any():
+                if change.any():
+                    gone = np.cumsum(change)[:-1] > 0
                     span = slice(bounds[i], bounds[i + 1])
                     text = _without(text, starts[span] - texts.offsets[i], ends[span] - texts.offsets[i], gone)
                     removed.append(totals[-1] - text.count(b"\n"))
