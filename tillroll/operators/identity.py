@@ -1,8 +1,9 @@
 """Linking a shop's orders that belong to one person (connected components).
 
 Orders are linked through shared keys: the customer id and the normalised
-e-mail. Components are found on the key graph, which has one edge per order
-that has both keys.
+e-mail. Each key is represented by its first order, so the graph has an edge
+only where a customer and an e-mail first appear in different orders, and the
+smallest node of a component is the identity itself.
 """
 
 from __future__ import annotations
@@ -12,39 +13,49 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.components import connected_components
 from tillroll.operators.orders import with_customer_identity
-from tillroll.sources.shop_orders import valid_orders
+from tillroll.session import materialize
+from tillroll.sources.common import latest
+from tillroll.sources.shop_orders import assess_orders
 
+PERSON = ["shop_id", "customer_id", "email"]
+HAS_KEY = "customer_id <> 0 OR email <> ''"
 
-def _order_keys(orders: DataFrame) -> DataFrame:
-    """(shop_id, order_id, customer_id, key) with one row per identity key of an order."""
+
+def _order_keys(shop_orders: DataFrame) -> DataFrame:
+    """Shop, id, customer (0: none) and e-mail ('': none) of every valid order.
+
+    Landings are cut down to these columns before the newest is chosen.
+    """
     email = F.lower(F.regexp_replace(F.col("customer_email"), r"(?U)^\s+|\s+$", ""))
-    keyed = orders.select("shop_id", "order_id", "customer_id",
-                          F.when(F.col("customer_id").isNotNull(),
-                                 F.concat(F.lit("c:"), F.col("customer_id").cast("string"))).alias("ck"),
-                          F.when(email != "", F.concat(F.lit("e:"), email)).alias("ek"))
-    return keyed
+    landings = with_customer_identity(assess_orders(shop_orders)).select(
+        "shop_id", "order_id", "landed_at", F.col("reject_reason").isNull().alias("valid"),
+        F.coalesce("customer_id", F.lit(0)).alias("customer_id"), email.alias("email"))
+    return latest(landings, ["order_id"], [F.col("landed_at").desc()]).filter("valid").select("order_id", *PERSON)
+
+
+def _first_orders(people: DataFrame, key: str, name: str) -> DataFrame:
+    """The first order of every customer or e-mail of a shop."""
+    return people.groupBy("shop_id", key).agg(F.min("first_order").alias(name))
 
 
 def customer_identity_graph(shop_orders: DataFrame) -> DataFrame:
-    orders = with_customer_identity(valid_orders(shop_orders))
-    keyed = _order_keys(orders)
-    key_rows = (keyed.select("shop_id", "order_id", F.col("ck").alias("key"))
-                .unionByName(keyed.select("shop_id", "order_id", F.col("ek").alias("key")))
-                .filter(F.col("key").isNotNull()))
-    in_shop = lambda key: F.concat_ws("/", F.col("shop_id").cast("string"), key)
-    linked = connected_components(keyed.filter(F.col("ck").isNotNull() & F.col("ek").isNotNull())
-                                  .select(in_shop("ck").alias("a"), in_shop("ek").alias("b")).distinct())
-    grouped = (key_rows.groupBy("shop_id", "key").agg(F.min("order_id").alias("first_order"))
-               .join(linked, in_shop("key") == F.col("node"), "left")
-               .withColumn("component", F.coalesce("component", in_shop("key"))))
-    least = grouped.groupBy("component").agg(F.min("first_order").alias("label"))
-    final = grouped.join(least, "component").select("shop_id", "key", "label")
-    # Each order takes the label of its keys (all keys of an order share a component).
-    order_label = (key_rows.join(final, ["shop_id", "key"]).groupBy("shop_id", "order_id")
-                   .agg(F.min("label").alias("identity_id")))
-    assigned = (keyed.select("shop_id", "order_id", "customer_id").join(order_label, ["shop_id", "order_id"], "left")
-                .withColumn("identity_id", F.coalesce("identity_id", "order_id")))
-    sizes = assigned.groupBy("shop_id", "identity_id").agg(
-        F.count("*").alias("identity_orders"), F.count_distinct("customer_id").alias("identity_customers"))
-    return assigned.join(sizes, ["shop_id", "identity_id"]).select(
-        "shop_id", "order_id", "identity_id", "identity_orders", "identity_customers")
+    orders = materialize(_order_keys(shop_orders), "identity-orders")
+    people = orders.filter(HAS_KEY).groupBy(*PERSON).agg(F.min("order_id").alias("first_order"), F.count("*").alias("orders"))
+    people = materialize(people, "identity-people")
+    by_customer = _first_orders(people.filter("customer_id <> 0"), "customer_id", "of_customer")
+    by_email = _first_orders(people.filter("email <> ''"), "email", "of_email")
+    people = materialize(people.join(by_customer, ["shop_id", "customer_id"], "left")
+                         .join(by_email, ["shop_id", "email"], "left")
+                         .select(*PERSON, "orders", "of_customer", "of_email"), "identity-people")
+    linked = connected_components(people.select(F.col("of_customer").alias("a"), F.col("of_email").alias("b")))
+    identified = (people.withColumn("node", F.coalesce("of_customer", "of_email")).join(linked, "node", "left")
+                  .select(*PERSON, "orders", F.coalesce("component", "node").alias("identity_id")))
+    sizes = identified.groupBy("identity_id").agg(
+        F.sum("orders").alias("identity_orders"),
+        F.count_distinct(F.when(F.col("customer_id") != 0, F.col("customer_id"))).alias("identity_customers"))
+    members = orders.filter(HAS_KEY).join(identified.drop("orders").join(sizes, "identity_id"), PERSON)
+    alone = orders.filter(f"NOT ({HAS_KEY})").withColumns({
+        "identity_id": F.col("order_id"), "identity_orders": F.lit(1).cast("bigint"),
+        "identity_customers": F.lit(0).cast("bigint")})
+    columns = ["shop_id", "order_id", "identity_id", "identity_orders", "identity_customers"]
+    return members.select(*columns).union(alone.select(*columns))
