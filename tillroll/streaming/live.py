@@ -1,10 +1,10 @@
 """Daily tables kept current while landings stream in, including late and superseded rows.
 
-The order and production streams keep the newest landing per record id as
-state (``applyInPandasWithState``) and emit signed changes; the sink appends the
-per-day sums of those changes as one folder per micro-batch. The current
-table is the sum of all changes, so a late or superseding landing corrects
-exactly the days it touches.
+The order and production streams keep the landings of each record id as state
+(Spark's own aggregation) and compare the newest one before and after a
+micro-batch. The sink appends what that changes per day as one folder per
+micro-batch. The current table is the sum of all changes, so a late or
+superseding landing corrects exactly the days it touches.
 """
 
 from __future__ import annotations
@@ -35,6 +35,11 @@ def _cents(c) -> F.Column:
     return F.coalesce((F.col(c) * 100).cast("bigint"), F.lit(0).cast("bigint"))
 
 
+def _arrival() -> F.Column:
+    """The time of the micro-batch in microseconds: equal for all its rows, and the same when it is replayed."""
+    return F.unix_micros(F.current_timestamp())
+
+
 def _signed(value_columns: list[str], group_columns: list[str], group_types: list[str]) -> tuple[str, str]:
     groups = ", ".join(f"{c} {t}" for c, t in zip(group_columns, group_types))
     values = ", ".join(f"{c} long" for c in value_columns)
@@ -48,6 +53,31 @@ def _latest_per_key(rows: DataFrame, key: str, value_columns: list[str], group_c
         latest_version_deltas(value_columns, group_columns), output, state, "append", GroupStateTimeout.NoTimeout)
 
 
+def newest_landing_changes(rows: DataFrame, key: str) -> DataFrame:
+    """The record versions that a micro-batch replaces (``sign`` -1) and puts in their place (``sign`` 1).
+
+    ``rows``: the key, ``landed_us`` (landing time), ``contributes`` and any other columns, which are
+    returned. A record counts with its newest landing, if that contributes. Landings that are older than
+    the newest known one change nothing, so late rows of any age are safe. Copies within a batch are kept once.
+    """
+    values = [c for c in rows.columns if c not in (key, "landed_us", "contributes")]
+    # Of equal landing times the first arrival stays.
+    landing = F.struct("landed_us", (-F.col("arrived")).alias("_order"), "arrived", "contributes", *values)
+    known = rows.withColumn("arrived", _arrival()).groupBy(key).agg(F.collect_set(landing).alias("landings")) \
+        .withColumn("now", _arrival())
+    earlier = F.filter("landings", lambda landing: landing["arrived"] != F.col("now"))
+    changed = known.select("now", F.array_max(earlier).alias("old"), F.array_max("landings").alias("new")) \
+        .filter("new.arrived = now")
+    signed = F.array(F.struct(F.lit(-1).alias("sign"), F.col("old").alias("version")),
+                     F.struct(F.lit(1).alias("sign"), F.col("new").alias("version")))
+    return changed.select(F.inline(signed)).filter("version.contributes").select(
+        "sign", *(F.col(f"version.{c}").alias(c) for c in values))
+
+
+def _summed(changes: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    return changes.groupBy(*keys).agg(*(F.sum(F.col("sign") * F.col(c)).alias(c) for c in values))
+
+
 # ---------------------------------------------------------------- daily sales
 
 def run_daily_sales_stream(spark: SparkSession, landing_glob: str, out_dir: str, checkpoint: str,
@@ -59,15 +89,13 @@ def run_daily_sales_stream(spark: SparkSession, landing_glob: str, out_dir: str,
         (F.col("reject_reason").isNull() & F.coalesce(F.col("shipping_ok"), F.lit(False))).alias("contributes"),
         "shop_id", F.unix_date("day").alias("day"), F.lit(1).cast("bigint").alias("orders"),
         _cents("subtotal").alias("sales_cents"), _cents("shipping_cost").alias("shipping_cents"))
-    deltas = _latest_per_key(compact, "order_id", ["orders", "sales_cents", "shipping_cents"],
-                             ["shop_id", "day"], ["long", "int"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy("shop_id", "day").agg(*[F.sum(c).alias(c) for c in
-                                                     ["orders", "sales_cents", "shipping_cents"]])
-        write_batch(sums, f"{out_dir}/changes", batch_id)
+        write_batch(_summed(batch, ["shop_id", "day"], ["orders", "sales_cents", "shipping_cents"]),
+                    f"{out_dir}/changes", batch_id)
 
-    run_to_end(deltas.writeStream.foreachBatch(sink), checkpoint)
+    changes = newest_landing_changes(compact, "order_id")
+    run_to_end(changes.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
 
 
 def current_daily_sales(spark: SparkSession, out_dir: str) -> DataFrame:
