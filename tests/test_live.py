@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from tests.rows import orders
+from tests.rows import orders, production
 from tillroll.streaming import live
 
 
@@ -46,3 +46,16 @@ def test_daily_sales_follow_late_and_superseding_orders(spark, tmp_path):
     assert tables == [[(5, 40, 1), (6, 80, 2)], [(4, 40, 1), (5, 30, 1), (6, 80, 2)], [(4, 40, 1), (5, 30, 1), (6, 40, 1)]]
     # Spark's own aggregation keeps the state: a Python call per order would take hours over millions of orders.
     assert _state_operators(spark, f"{tmp_path}/checkpoint") == {"stateStoreSave"}
+
+
+def test_production_costs_follow_superseding_orders(spark, tmp_path):
+    def landing(id_, landed, price, created="2025-08-05 10:00:00+00:00"):
+        return {"id": id_, "landed_at": _landed(landed), "total_tax": price, "created_at": created}
+
+    runs = [[landing("a", 10, 500), landing("b", 10, 700)],
+            [landing("a", 11, 600, "2025-08-06 10:00:00+00:00"), landing("b", 9, 100)], [landing("b", 12, 700, "unreadable")]]
+    tables = _tables_after_runs(lambda rows: production(spark, rows), runs, tmp_path,
+                                lambda *paths: live.run_production_cost_stream(spark, *paths),
+                                lambda out: live.current_production_costs(spark, out))
+    assert tables == [[(5, 12)], [(5, 7), (6, 6)], [(6, 6)]]
+    assert _state_operators(spark, f"{tmp_path}/checkpoint") == {"stateStoreSave"}

@@ -120,15 +120,14 @@ def run_production_cost_stream(spark: SparkSession, landing_glob: str, out_dir:
     compact = assessed.select(
         F.col("id").alias("production_id"), F.unix_micros("landed_at").alias("landed_us"),
         F.col("reject_reason").isNull().alias("contributes"), "shop_id",
-        F.unix_date("written_day").alias("day"), _cents("total_cogs").alias("cogs_cents"))
-    deltas = _latest_per_key(compact, "production_id", ["cogs_cents"], ["shop_id", "day"], ["long", "int"])
+        F.unix_date("written_day").alias("day"), _cents("total_cogs").alias("cogs_cents"),
+        F.lit(1).cast("bigint").alias("orders"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.groupBy("shop_id", "day").agg(F.sum("cogs_cents").alias("cogs_cents"),
-                                                        F.sum("sign").alias("orders")),
-                    f"{out_dir}/changes", batch_id)
+        write_batch(_summed(batch, ["shop_id", "day"], ["cogs_cents", "orders"]), f"{out_dir}/changes", batch_id)
 
-    run_to_end(deltas.writeStream.foreachBatch(sink), checkpoint)
+    changes = newest_landing_changes(compact, "production_id")
+    run_to_end(changes.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
 
 
 def current_production_costs(spark: SparkSession, out_dir: str) -> DataFrame:
