@@ -59,3 +59,12 @@ def test_production_costs_follow_superseding_orders(spark, tmp_path):
                                 lambda out: live.current_production_costs(spark, out))
     assert tables == [[(5, 12)], [(5, 7), (6, 6)], [(6, 6)]]
     assert _state_operators(spark, f"{tmp_path}/checkpoint") == {"stateStoreSave"}
+
+
+def test_late_first_order_makes_later_days_returning(spark, tmp_path):
+    tables = _tables_after_runs(lambda rows: orders(spark, rows), RUNS, tmp_path,
+                                lambda *paths: live.run_new_returning_streams(spark, *paths),
+                                lambda out: live.current_new_returning(spark, out))
+    assert tables == [[(5, 1, 0), (6, 0, 1)], [(4, 1, 0), (5, 0, 1), (6, 0, 1)], [(4, 1, 0), (5, 0, 1)]]
+    for stream in ("orders", "customers"):
+        assert _state_operators(spark, f"{tmp_path}/checkpoint/{stream}") == {"stateStoreSave"}

@@ -9,9 +9,8 @@ superseding landing corrects exactly the days it touches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tillroll.functions.parsing import MONEY, ratio
 from tillroll.operators.fulfillment import with_margins
@@ -23,7 +22,6 @@ from tillroll.sources.payouts import assess_node, payout_nodes
 from tillroll.sources.production import assess_production
 from tillroll.sources.shop_orders import assess_orders
 from tillroll.streaming.common import landing_stream, read_batches, run_to_end, write_batch
-from tillroll.streaming.state import customer_day_label_deltas, latest_version_deltas
 
 SALES_DELTAS = "shop_id long, day int, orders long, sales_cents long, shipping_cents long"
 COST_DELTAS = "shop_id long, day int, cogs_cents long"
@@ -40,19 +38,6 @@ def _arrival() -> F.Column:
     return F.unix_micros(F.current_timestamp())
 
 
-def _signed(value_columns: list[str], group_columns: list[str], group_types: list[str]) -> tuple[str, str]:
-    groups = ", ".join(f"{c} {t}" for c, t in zip(group_columns, group_types))
-    values = ", ".join(f"{c} long" for c in value_columns)
-    return (f"sign int, {groups}, {values}", f"landed long, contributes boolean, {groups}, {values}")
-
-
-def _latest_per_key(rows: DataFrame, key: str, value_columns: list[str], group_columns: list[str],
-                    group_types: list[str]) -> DataFrame:
-    output, state = _signed(value_columns, group_columns, group_types)
-    return rows.groupBy(key).applyInPandasWithState(
-        latest_version_deltas(value_columns, group_columns), output, state, "append", GroupStateTimeout.NoTimeout)
-
-
 def newest_landing_changes(rows: DataFrame, key: str) -> DataFrame:
     """The record versions that a micro-batch replaces (``sign`` -1) and puts in their place (``sign`` 1).
 
@@ -140,14 +125,43 @@ def current_production_costs(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- new and returning customers
 
+# The most that one micro-batch of customers reads.
+CUSTOMER_BATCH_BYTES = 1 << 30
+
+
+def customer_label_changes(days: DataFrame) -> DataFrame:
+    """Changes of the new and returning customers per shop and day.
+
+    ``days``: shop_id, customer_id, day, valid, counted and ``fresh``; the sums over a customer's rows are
+    the day's orders, without the fresh rows those before the change. A customer is new on the first
+    day with a valid order and returning on later days with a counted one.
+    """
+    customer = ["shop_id", "customer_id"]
+    known = lambda c: F.sum(F.when(F.col("fresh"), 0).otherwise(F.col(c)))
+    sums = days.repartition(*customer).groupBy(*customer, "day").agg(
+        known("valid").alias("valid_before"), known("counted").alias("counted_before"),
+        F.sum("valid").alias("valid_after"), F.sum("counted").alias("counted_after"))
+    first = lambda when: F.min(F.when(F.col(f"valid_{when}") > 0, F.col("day"))).over(Window.partitionBy(*customer))
+    firsts = sums.withColumns({f"first_{when}": first(when) for when in ("before", "after")})
+
+    def change(is_label) -> F.Column:
+        labelled = lambda when: F.count_if((F.col(f"counted_{when}") > 0) & is_label(F.col("day"), F.col(f"first_{when}")))
+        return labelled("after") - labelled("before")
+
+    return firsts.groupBy("shop_id", "day").agg(
+        change(lambda day, first_day: day == first_day).alias("new_customers"),
+        change(lambda day, first_day: day != first_day).alias("returning_customers")) \
+        .filter("new_customers <> 0 OR returning_customers <> 0")
+
+
 def run_new_returning_streams(spark: SparkSession, landing_glob: str, out_dir: str, checkpoint_dir: str,
                               files_per_batch: int | None = 1) -> None:
     """Two chained streams: newest version per order, then per-customer day labels.
 
-    The first keeps each order's newest landing and emits signed membership
-    changes (shop, customer, day, valid, counted); the second keeps, per
-    customer, counts per day, and emits changes of new and returning counts,
-    revising later days when an earlier order arrives late.
+    The first finds each order's newest landing and writes what changes in the
+    orders per customer and day (valid, counted); the second keeps those changes per
+    customer, and emits changes of new and returning counts, revising later
+    days when an earlier order arrives late.
     """
     assessed = with_financials(assess_orders(landing_stream(spark, landing_glob, SHOP_ORDERS, files_per_batch)))
     valid = F.col("reject_reason").isNull()
@@ -156,26 +170,25 @@ def run_new_returning_streams(spark: SparkSession, landing_glob: str, out_dir: s
         (valid & F.col("customer_id").isNotNull()).alias("contributes"), "shop_id", "customer_id",
         F.unix_date("day").alias("day"), F.lit(1).cast("bigint").alias("valid"),
         F.coalesce(F.col("shipping_ok"), F.lit(False)).cast("bigint").alias("counted"))
-    membership = _latest_per_key(compact, "order_id", ["valid", "counted"], ["shop_id", "customer_id", "day"],
-                                 ["long", "long", "int"])
 
     def membership_sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.drop("sign"), f"{out_dir}/membership", batch_id)
+        changed = _summed(batch, ["shop_id", "customer_id", "day"], ["valid", "counted"])
+        write_batch(changed.filter("valid <> 0 OR counted <> 0"), f"{out_dir}/membership", batch_id)
 
-    run_to_end(membership.writeStream.foreachBatch(membership_sink), f"{checkpoint_dir}/orders")
+    membership = newest_landing_changes(compact, "order_id")
+    run_to_end(membership.writeStream.outputMode("update").foreachBatch(membership_sink), f"{checkpoint_dir}/orders")
 
     changes = spark.readStream.schema(spark.createDataFrame([], MEMBERSHIP).schema) \
-        .option("maxFilesPerTrigger", 64).parquet(f"{out_dir}/membership/*")
-    labels = changes.groupBy("shop_id", "customer_id").applyInPandasWithState(
-        customer_day_label_deltas(), LABELS, "days array<int>, valid array<long>, counted array<long>",
-        "append", GroupStateTimeout.NoTimeout)
+        .option("maxBytesPerTrigger", CUSTOMER_BATCH_BYTES).parquet(f"{out_dir}/membership/*")
+    customers = changes.withColumn("arrived", _arrival()).groupBy("shop_id", "customer_id").agg(
+        F.collect_list(F.struct("day", "valid", "counted", "arrived")).alias("days"))
+    days = customers.select("shop_id", "customer_id", F.inline("days")).withColumn("now", _arrival()) \
+        .select("shop_id", "customer_id", "day", "valid", "counted", (F.col("arrived") == F.col("now")).alias("fresh"))
 
     def label_sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.groupBy("shop_id", "day").agg(F.sum("new_customers").alias("new_customers"),
-                                                        F.sum("returning_customers").alias("returning_customers")),
-                    f"{out_dir}/labels", batch_id)
+        write_batch(customer_label_changes(batch), f"{out_dir}/labels", batch_id)
 
-    run_to_end(labels.writeStream.foreachBatch(label_sink), f"{checkpoint_dir}/customers")
+    run_to_end(days.writeStream.outputMode("update").foreachBatch(label_sink), f"{checkpoint_dir}/customers")
 
 
 def current_new_returning(spark: SparkSession, out_dir: str) -> DataFrame:
