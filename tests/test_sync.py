@@ -110,3 +110,21 @@ def test_few_keys_read_few_rows(spark, tmp_path):
     assert _rows_scanned(near_keys(table, batch.filter("record_key <> '10'"), "record_key")) == 0
     many = spark.range(3000).selectExpr("cast(id as string) AS record_key")
     assert near_keys(table, many, "record_key").join(many, "record_key").count() == 1500
+
+
+def test_only_keys_are_kept_between_the_steps_of_a_batch(spark, tmp_path, monkeypatch):
+    kept = []
+
+    class Noted(sync.Intermediate):
+        def __init__(self, df, name):
+            kept.append(df.columns)
+            super().__init__(df, name)
+
+    monkeypatch.setattr(sync, "Intermediate", Noted)
+    store = str(tmp_path / "store")
+    sync.take_over(spark, store, spark.createDataFrame([("1",)], "record_key string"))
+    rows = spark.createDataFrame([("1", "a wide row"), ("2", "another")], "record_key string, content string")
+    sync.insert_unseen(store, 0, rows.selectExpr("record_key", "true AS usable"), rows, lambda fresh: fresh)
+    found = sync.read_batches(spark, f"{store}/records", rows.schema)
+    assert [tuple(r) for r in found.select("record_key", "content").collect()] == [("2", "another")]
+    assert kept == [["record_key"], ["record_key"]]

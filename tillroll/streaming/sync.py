@@ -63,13 +63,13 @@ def insert_unseen(store_dir: str, batch_id: int, landed: DataFrame, candidates:
                   build: Callable[[DataFrame], DataFrame]) -> None:
     """Write records for candidates whose ``record_key`` the store lacks, and note what became of every landed key.
 
-    The candidates and those unseen are materialised first, so a replay computes the same rows.
+    Only keys are compared and kept in between; the candidates' other columns are read when their records are built.
     """
-    candidates = Intermediate(candidates, "sync-candidates")
-    fresh = Intermediate(unseen(store_dir, batch_id, candidates.frame), "sync-unseen")
-    write_batch(build(fresh.frame), f"{store_dir}/records", batch_id, "record_key")
+    keys = Intermediate(candidates.select("record_key"), "sync-candidates")
+    fresh = Intermediate(unseen(store_dir, batch_id, keys.frame), "sync-unseen")
+    write_batch(build(candidates.join(fresh.frame, "record_key", "left_semi")), f"{store_dir}/records", batch_id, "record_key")
     note_outcomes(store_dir, batch_id, landed, fresh.frame)
-    candidates.drop()
+    keys.drop()
     fresh.drop()
 
 
